@@ -39,8 +39,9 @@ def is_blank(c: Column) -> Column:
 
 def unquote(cell: Column) -> Column:
     """Strip the quotes of a quoted CSV cell and undouble inner quotes."""
-    quoted = cell.rlike(r'(?s)^".*"$') & (F.length(cell) >= 2)
-    inner = F.regexp_replace(F.regexp_replace(cell, r'(?s)^"|"$', ""), '""', '"')
+    n = F.length(cell)
+    quoted = cell.startswith('"') & cell.endswith('"') & (n >= 2)
+    inner = F.replace(F.substring(cell, F.lit(2), n - 2), F.lit('""'), F.lit('"'))
     return F.when(quoted, inner).otherwise(cell)
 
 

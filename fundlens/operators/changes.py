@@ -152,9 +152,10 @@ def rank_changes(labelled: DataFrame, group: list[str] | None = None,
     ranks = counts.withColumn(
         "rank", (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("int")).drop("_n")
     keys = [*group, "shares_change"]
-    cond = [labelled[k].eqNullSafe(ranks[k]) for k in keys]
-    return labelled.join(ranks, cond, "inner").select(
-        *[labelled[c] for c in labelled.columns], ranks["rank"])
+    left, right = labelled.alias("_l"), ranks.alias("_r")
+    cond = [F.col(f"_l.{k}").eqNullSafe(F.col(f"_r.{k}")) for k in keys]
+    return left.join(right, cond, "inner").select(
+        *[F.col(f"_l.{c}") for c in labelled.columns], F.col("_r.rank"))
 
 
 def top_k_per_fund(labelled: DataFrame, k: int = 5, group: list[str] | None = None,
@@ -177,9 +178,10 @@ def top_k_per_fund(labelled: DataFrame, k: int = 5, group: list[str] | None = No
     moved = labelled.where(change.isNotNull() & (change != 0))
     w = Window.partitionBy(*group).orderBy(change.desc())
     local = moved.withColumn("_r", F.rank().over(w)).where(F.col("_r") <= k)
-    cond = [local[g].eqNullSafe(ahead[g]) for g in group]
-    joined = local.join(ahead, cond, "left").select(
-        *[local[c] for c in local.columns], ahead["_nulls"], ahead["_zeros"])
+    left, right = local.alias("_l"), ahead.alias("_a")
+    cond = [F.col(f"_l.{g}").eqNullSafe(F.col(f"_a.{g}")) for g in group]
+    joined = left.join(right, cond, "left").select(
+        *[F.col(f"_l.{c}") for c in local.columns], F.col("_a._nulls"), F.col("_a._zeros"))
     rank = (F.col("_r")
             + F.when(change < 0, F.coalesce(F.col("_zeros"), F.lit(0))).otherwise(0)
             + (F.coalesce(F.col("_nulls"), F.lit(0)) if nulls_first else F.lit(0)))

@@ -63,6 +63,20 @@ def _parsed_lines(body: F.Column) -> F.Column:
         x["line_no"].alias("line_no"), T.csv_cells(x["text"]).alias("cells")))
 
 
+def spread(files: DataFrame) -> DataFrame:
+    """Spread file records over at least one task per core.
+
+    Each file is parsed inside one task; a landing table stored in few
+    Parquet row groups would otherwise parse on a handful of cores.  Only
+    tables with fewer input partitions than the default parallelism are
+    redistributed (round robin, no key skew).
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        return files.repartition(cores)
+    return files
+
+
 def with_header(files: DataFrame) -> DataFrame:
     """Per file: its parsed lines, header line number and column positions.
 
@@ -102,14 +116,13 @@ def scan_lines(files: DataFrame, keep: list[str] | None = None,
     Columns listed in ``keep`` are carried along.
     """
     keep = keep or []
-    parsed = with_header(files.select("file_id", "body", *keep))
-    data = F.filter(F.col("_lines"), lambda x: x["line_no"] > F.col("_header_no"))
-    if every_file:
-        data = F.when(F.col("header_ok"), data)
-        explode = F.explode_outer(data)
-    else:
-        parsed = parsed.where(F.col("header_ok"))
-        explode = F.explode(data)
+    parsed = with_header(spread(files.select("file_id", "body", *keep)))
+    # The header check gates the explode itself rather than a filter: a
+    # filter on ``header_ok`` would be pushed below the projection and
+    # re-evaluate the whole parse once per reference.
+    data = F.when(F.col("header_ok"),
+                  F.filter(F.col("_lines"), lambda x: x["line_no"] > F.col("_header_no")))
+    explode = F.explode_outer(data) if every_file else F.explode(data)
     exploded = parsed.select(
         "file_id", *keep, "header_ok", *[f"_pos_{k}" for k in REQUIRED_COLUMNS],
         explode.alias("_line"))
