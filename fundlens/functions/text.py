@@ -150,14 +150,19 @@ def anchor_text(anchor: Column) -> Column:
 
 
 def anchor_href(anchor: Column) -> Column:
+    """The href attribute of an anchor; NULL when the anchor is NULL."""
     parts = [F.regexp_extract(anchor, _HREF, i) for i in (1, 2, 3)]
-    return F.coalesce(*[null_if_empty(p) for p in parts], F.lit(""))
+    value = F.coalesce(*[null_if_empty(p) for p in parts], F.lit(""))
+    return F.when(anchor.isNotNull(), value)
 
 
 def first_link_with_text(html: Column, text: str) -> Column:
-    """href of the first anchor whose visible text contains ``text``."""
+    """href of the first anchor with an href whose visible text contains ``text``.
+
+    NULL when the page has no such anchor.
+    """
     anchors = F.regexp_extract_all(html, F.lit(_ANCHOR), 0)
-    hits = F.filter(anchors, lambda a: anchor_text(a).contains(text))
+    hits = F.filter(anchors, lambda a: a.rlike(_HREF) & anchor_text(a).contains(text))
     return anchor_href(F.get(hits, 0))
 
 

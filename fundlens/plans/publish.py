@@ -42,3 +42,39 @@ def read_latest(spark: SparkSession, root: str, schema) -> DataFrame:
     if path is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
+
+
+class LayeredTable:
+    """An append-only table: an optional stored base plus appended batches.
+
+    Each append is first written to its own batch folder, then added to
+    ``appended``, and the rows returned are read back from the batch
+    folder, so callers see exactly what was written.
+    """
+
+    def __init__(self, schema, appended: str, base: str | None = None):
+        self.schema = schema
+        self.appended = appended
+        self.base = base
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        parts = []
+        if self.base:
+            parts.append(spark.read.schema(self.schema).parquet(self.base))
+        if fs.exists(spark, self.appended):
+            parts.append(spark.read.schema(self.schema).parquet(self.appended))
+        if not parts:
+            return spark.createDataFrame([], self.schema)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def append(self, spark: SparkSession, rows: DataFrame) -> DataFrame:
+        cols = [f.name for f in self.schema.fields]
+        batch = os.path.join(os.path.dirname(self.appended.rstrip("/")), "_batches",
+                             uuid.uuid4().hex)
+        rows.select(*cols).write.mode("error").parquet(batch)
+        written = spark.read.schema(self.schema).parquet(batch)
+        written.write.mode("append").parquet(self.appended)
+        return written
