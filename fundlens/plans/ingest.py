@@ -240,6 +240,11 @@ class HoldingsStore:
             return spark.createDataFrame([], "dt date, loaded_at timestamp, batch string")
         return spark.read.parquet(self.loaded_dates)
 
+    def rejected_files(self, spark: SparkSession) -> DataFrame:
+        if not fs.exists(spark, self.quarantine):
+            return spark.createDataFrame([], FILE_OUTCOME)
+        return spark.read.parquet(self.quarantine)
+
 
 def load_holdings(spark: SparkSession, store: HoldingsStore, files: DataFrame,
                   securities: DataFrame, ignore: DataFrame,
@@ -253,17 +258,18 @@ def load_holdings(spark: SparkSession, store: HoldingsStore, files: DataFrame,
     """
     staged = stage_files_once(files, securities, ignore)
     outcomes = file_outcomes(staged, securities)
-    outcomes.where(~F.col("accepted")).withColumn("batch", F.lit(batch)) \
-        .write.mode("append").parquet(store.quarantine)
+    # Per-batch records are written to their own folder and overwritten,
+    # so replaying a batch after a failure records it once.
+    outcomes.where(~F.col("accepted")).write.mode("overwrite").parquet(
+        os.path.join(store.quarantine, f"batch={batch}"))
     fresh = rows_to_append(accepted_positions(staged, outcomes), store.holdings(spark))
     rows = with_holding_ids(fresh, store.holdings(spark))
     batch_dir = os.path.join(store.root, "_batches", batch)
     rows.write.mode("overwrite").parquet(batch_dir)
     written = spark.read.schema(HOLDINGS).parquet(batch_dir)
     written.write.mode("append").partitionBy("dt").parquet(store.appended)
-    (written.select("dt").distinct()
-     .withColumns({"loaded_at": F.current_timestamp(), "batch": F.lit(batch)})
-     .write.mode("append").parquet(store.loaded_dates))
+    (written.select("dt").distinct().withColumn("loaded_at", F.current_timestamp())
+     .write.mode("overwrite").parquet(os.path.join(store.loaded_dates, f"batch={batch}")))
     return written
 
 
