@@ -95,3 +95,42 @@ def test_look_through_matches_python(spark):
     assert set(got) == set(want)
     for k, v in want.items():
         assert math.isclose(got[k], v, rel_tol=1e-9, abs_tol=1e-15)
+
+
+@pytest.mark.parametrize("max_len", [1, 2, 3, 4, 5, 6, 7])
+def test_look_through_cycles_every_length(spark, max_len):
+    import datetime as dt
+    from decimal import Decimal
+
+    from fundlens.operators.analytics import look_through_exposure
+    from fundlens.schemas import HOLDINGS
+
+    # Made-up holdings: funds 1 and 2 hold each other (a cycle), fund 3
+    # holds fund 1; 10, 11 and 12 are ordinary securities; one NULL weight.
+    day = dt.date(2026, 1, 2)
+    edges = [(1, 2, "0.5"), (1, 10, "0.3"), (2, 1, "0.25"), (2, 11, "0.75"),
+             (3, 1, "0.6"), (3, 12, None)]
+    rows = [(i, f, s, day, Decimal(1), None if w is None else Decimal(w), Decimal(1), Decimal(1))
+            for i, (f, s, w) in enumerate(edges)]
+    holdings = spark.createDataFrame(rows, HOLDINGS)
+    out = {(r.etf_id, r.stock_id): r.exposure
+           for r in look_through_exposure(holdings, day, max_length=max_len).collect()}
+    graph = defaultdict(list)
+    for f, s, w in edges:
+        graph[f].append((s, float(w) if w else 0.0))
+    want = defaultdict(float)
+    for f in graph:
+        frontier = {f: 1.0}
+        for _ in range(max_len):
+            nxt = defaultdict(float)
+            for node, w in frontier.items():
+                for s, ew in graph.get(node, ()):
+                    if s in graph:
+                        nxt[s] += w * ew
+                    else:
+                        want[(f, s)] += w * ew
+            frontier = nxt
+    want = {k: v for k, v in want.items() if v != 0}
+    assert set(out) == set(want)
+    for k, v in want.items():
+        assert math.isclose(out[k], v, rel_tol=1e-12)
