@@ -11,7 +11,7 @@ OUT = ["ticker", "name", "shares", "weight_pct", "market_value", "price"]
 
 def parse_body(body: str):
     """(header_ok, [(line_no, cells...)]) following the landed-file rules."""
-    if body.startswith("﻿"):
+    if body.startswith("\ufeff"):
         body = body[1:]
     lines = []
     for i, line in enumerate(body.split("\n"), start=1):
