@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundlens.session import checkpoint
+
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                   last: bool = False) -> DataFrame:
@@ -48,7 +50,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], start: int = 0,
     gives its offset (a table with one row per partition, which is safe to
     broadcast), and rows are numbered inside their partition.
     """
-    ordered = df.orderBy(*order).checkpoint(eager=True)
+    ordered = checkpoint(df.orderBy(*order))
     with_pos = (ordered.withColumn("_pos", F.monotonically_increasing_id())
                 .withColumn("_part", F.shiftright(F.col("_pos"), 33)))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from fundlens.operators import lines as L
 from fundlens.operators.keys import first_per_key, max_value, number_rows
 from fundlens.schemas import FILE_OUTCOME, HOLDINGS
-from fundlens.session import new_run_dir
+from fundlens.session import checkpoint, new_run_dir
 from fundlens.sources import fs
 from fundlens.sources.landing import scan_landing_dir, scan_lines
 from fundlens.sources.tables import read_table
@@ -86,7 +87,7 @@ def stage_files_once(files: DataFrame, securities: DataFrame,
     the checkpoint each would parse the bodies again.  The checkpoint goes
     to the shared checkpoint folder and survives executor loss.
     """
-    return stage_files(files, securities, ignore, run_date).checkpoint(eager=True)
+    return checkpoint(stage_files(files, securities, ignore, run_date))
 
 
 def file_outcomes(staged: DataFrame, securities: DataFrame) -> DataFrame:
@@ -140,12 +141,11 @@ def with_holding_ids(rows: DataFrame, holdings: DataFrame) -> DataFrame:
     return numbered.select(*HOLDING_COLUMNS)
 
 
-def upsert_holdings(positions: DataFrame, holdings: DataFrame) -> DataFrame:
-    """The whole table after applying landed rows as corrections.
+def corrected_dates(positions: DataFrame, holdings: DataFrame):
+    """Merged rows of the dates the landed files touch, and those dates.
 
     Per key the latest landed file wins.  Stored keys keep their
-    ``holding_id``; new keys get new ids above every stored one.  Only the
-    dates the landed files touch are joined; other dates pass through.
+    ``holding_id``; new keys get new ids above every stored one.
     """
     winners = first_per_key(positions, KEY, [F.col("landed_at"), F.col("file_id")],
                             last=True).drop("file_id", "landed_at")
@@ -161,8 +161,39 @@ def upsert_holdings(positions: DataFrame, holdings: DataFrame) -> DataFrame:
     new_keys = merged.where(F.col("holding_id").isNull()).drop("holding_id")
     kept = merged.where(F.col("holding_id").isNotNull()).select(*HOLDING_COLUMNS)
     fresh = with_holding_ids(new_keys, holdings)
-    return holdings.where(~touched).select(*HOLDING_COLUMNS) \
-        .unionByName(kept).unionByName(fresh)
+    return kept.unionByName(fresh), dates
+
+
+def upsert_holdings(positions: DataFrame, holdings: DataFrame) -> DataFrame:
+    """The whole table after applying landed rows as corrections.
+
+    Only the dates the landed files touch are joined; other dates pass
+    through unchanged.
+    """
+    merged, dates = corrected_dates(positions, holdings)
+    touched = F.col("dt").isin(dates) if dates else F.lit(False)
+    return holdings.where(~touched).select(*HOLDING_COLUMNS).unionByName(merged)
+
+
+def apply_corrections(spark: SparkSession, table: str, positions: DataFrame) -> list:
+    """Rewrite, in a ``dt``-partitioned table, only the dates that change.
+
+    The merged rows are staged in a folder beside the table first (the
+    merge reads the partitions it replaces), then the touched ``dt``
+    partitions are overwritten from the staged copy; other dates are not
+    rewritten.  Rerunning with the same files writes the same rows.
+    """
+    holdings = spark.read.schema(HOLDINGS).parquet(table).select(*HOLDING_COLUMNS)
+    merged, dates = corrected_dates(positions, holdings)
+    if not dates:
+        return []
+    staged = os.path.join(os.path.dirname(table.rstrip("/")), "_staged_corrections",
+                          uuid.uuid4().hex)
+    merged.write.mode("error").parquet(staged)
+    (spark.read.schema(HOLDINGS).parquet(staged).select(*HOLDING_COLUMNS).write
+     .mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("dt").parquet(table))
+    return dates
 
 
 def unresolved_tickers(files: DataFrame, securities: DataFrame) -> DataFrame:

@@ -81,3 +81,9 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared folder for one job run."""
     return shared_dir(spark, "fundlens", f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def checkpoint(df):
+    """Reliable checkpoint of ``df`` in the shared folder (never local)."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
