@@ -61,7 +61,7 @@ def null_if_empty(c: Column) -> Column:
 
 
 def flag_cash(name: Column) -> Column:
-    """Cash or currency line, judged from the security name.
+    """Cash or currency line, decided from the security name.
 
     After stripping white space: eight characters containing ``CASH``
     (``USD CASH``), or seven characters with ``/`` fourth (``CAD/USD``).

@@ -175,27 +175,6 @@ def upsert_holdings(positions: DataFrame, holdings: DataFrame) -> DataFrame:
     return holdings.where(~touched).select(*HOLDING_COLUMNS).unionByName(merged)
 
 
-def apply_corrections(spark: SparkSession, table: str, positions: DataFrame) -> list:
-    """Rewrite, in a ``dt``-partitioned table, only the dates that change.
-
-    The merged rows are staged in a folder beside the table first (the
-    merge reads the partitions it replaces), then the touched ``dt``
-    partitions are overwritten from the staged copy; other dates are not
-    rewritten.  Rerunning with the same files writes the same rows.
-    """
-    holdings = spark.read.schema(HOLDINGS).parquet(table).select(*HOLDING_COLUMNS)
-    merged, dates = corrected_dates(positions, holdings)
-    if not dates:
-        return []
-    staged = os.path.join(os.path.dirname(table.rstrip("/")), "_staged_corrections",
-                          uuid.uuid4().hex)
-    merged.write.mode("error").parquet(staged)
-    (spark.read.schema(HOLDINGS).parquet(staged).select(*HOLDING_COLUMNS).write
-     .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("dt").parquet(table))
-    return dates
-
-
 def unresolved_tickers(files: DataFrame, securities: DataFrame) -> DataFrame:
     """Tickers in landed files that match no security (cash lines aside)."""
     lines = scan_lines(files)
@@ -289,21 +268,28 @@ def load_holdings(spark: SparkSession, store: HoldingsStore, files: DataFrame,
     """
     staged = stage_files_once(files, securities, ignore)
     outcomes = file_outcomes(staged, securities)
-    # Per-batch records are written to their own folder and overwritten,
-    # so replaying a batch after a failure records it once.
-    outcomes.where(~F.col("accepted")).write.mode("overwrite").parquet(
-        os.path.join(store.quarantine, f"batch={batch}"))
+    # Per-batch records go to their own folder and are written once: a
+    # batch replayed after a failure finds them committed and skips them.
+    _write_once(spark, outcomes.where(~F.col("accepted")),
+                os.path.join(store.quarantine, f"batch={batch}"))
     fresh = rows_to_append(accepted_positions(staged, outcomes), store.holdings(spark))
     rows = with_holding_ids(fresh, store.holdings(spark))
-    batch_dir = os.path.join(store.root, "_batches", batch)
-    rows.write.mode("overwrite").parquet(batch_dir)
+    batch_dir = os.path.join(store.root, "_batches", f"{batch}-{uuid.uuid4().hex[:8]}")
+    rows.write.mode("error").parquet(batch_dir)
     written = spark.read.schema(HOLDINGS).parquet(batch_dir)
     written.write.mode("append").partitionBy("dt").parquet(store.appended)
-    (written.select("dt").distinct().withColumn("loaded_at", F.current_timestamp())
-     .write.mode("overwrite").parquet(os.path.join(store.loaded_dates, f"batch={batch}")))
+    _write_once(spark, written.select("dt").distinct()
+                .withColumn("loaded_at", F.current_timestamp()),
+                os.path.join(store.loaded_dates, f"batch={batch}"))
     return written
 
 
+def _write_once(spark: SparkSession, df: DataFrame, path: str) -> None:
+    """Write ``df`` to ``path`` unless a committed write is already there."""
+    if not fs.has_data(spark, path):
+        df.write.mode("append").parquet(path)
+
+
 # --- jobs over a folder of stored tables ------------------------------------
 
 def _tables(spark: SparkSession, tables_dir: str, *names: str):

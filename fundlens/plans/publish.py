@@ -21,10 +21,10 @@ def _versions(spark: SparkSession, root: str) -> list[str]:
     return [d for d in fs.list_dirs(spark, root) if d.startswith("v=")]
 
 
-def publish(spark: SparkSession, df: DataFrame, root: str) -> str:
-    """Write ``df`` as the new version of the table at ``root``."""
+def publish(spark: SparkSession, df: DataFrame, root: str, fmt: str = "parquet") -> str:
+    """Write ``df`` as the new version of the table at ``root``; its path."""
     staging = os.path.join(root, "_staging", uuid.uuid4().hex)
-    df.write.mode("error").parquet(staging)
+    df.write.mode("error").format(fmt).save(staging)
     version = f"v={time.time_ns():020d}"
     final = os.path.join(root, version)
     fs.rename(spark, staging, final)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fundlens.functions import text as T
 from fundlens.operators import registry as R
-from fundlens.plans.publish import LayeredTable
+from fundlens.plans.publish import LayeredTable, publish
 from fundlens.schemas import FUND_URLS
 from fundlens.session import new_run_dir
 from fundlens.sources.tables import read_table, table_path
@@ -40,9 +40,14 @@ TICKER_FROM_URL_SQL = DOWNLOAD_MANIFEST_SQL.replace("_holding'", "_holdings'").r
     " AS symbol,\n       CAST(etf_id AS VARCHAR) || '.csv' AS file_name", " AS ticker")
 
 
-def write_url_pairs(links: DataFrame, path: str) -> None:
-    """Replace the folder at ``path`` with headerless ``base_url,csv_url`` lines."""
-    R.url_pair_lines(links).write.mode("overwrite").text(path)
+def write_url_pairs(links: DataFrame, root: str) -> str:
+    """Publish headerless ``base_url,csv_url`` lines as the new version at ``root``.
+
+    The new folder replaces the previous one for readers (see
+    :func:`fundlens.plans.publish.latest_version`) in one rename; earlier
+    versions are left in place.
+    """
+    return publish(links.sparkSession, R.url_pair_lines(links), root, fmt="text")
 
 
 def build_url_registry(spark: SparkSession, registry: LayeredTable, pages: DataFrame,
@@ -76,8 +81,8 @@ def extract_download_links_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def write_url_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = os.path.join(new_run_dir(spark, "url-pairs"), "url_pairs")
-    write_url_pairs(R.extract_download_links(_pages(spark, tables_dir)), path)
+    root = os.path.join(new_run_dir(spark, "url-pairs"), "url_pairs")
+    path = write_url_pairs(R.extract_download_links(_pages(spark, tables_dir)), root)
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 

@@ -22,7 +22,7 @@ from fundlens.sources.tables import read_table
 
 REPORT_COLUMNS = [f.name for f in REPORT.fields]
 
-# Reference SQL for the top-changes report (DuckDB dialect); the rank
+# Expected-result SQL for the top-changes report (DuckDB dialect); the rank
 # direction for new positions is written out as NULLS FIRST.
 TOP_CHANGES_SQL = """
 WITH d1 AS (SELECT max(dt) AS d1 FROM holdings),
@@ -49,7 +49,7 @@ FROM rk WHERE rnk <= 5 AND shares_change <> 0
 
 TOP_CHANGES_NULLS_LAST_SQL = TOP_CHANGES_SQL.replace("DESC NULLS FIRST", "DESC NULLS LAST")
 
-# Reference SQL for the report backfilled over every snapshot date.
+# Expected-result SQL for the report backfilled over every snapshot date.
 TOP_CHANGES_HISTORY_SQL = """
 WITH cal AS (SELECT dt, lag(dt) OVER (ORDER BY dt) AS prev_dt
              FROM (SELECT DISTINCT dt FROM holdings)),

@@ -119,7 +119,7 @@ def scan_lines(files: DataFrame, keep: list[str] | None = None,
     parsed = with_header(spread(files.select("file_id", "body", *keep)))
     # The header check gates the explode itself rather than a filter: a
     # filter on ``header_ok`` would be pushed below the projection and
-    # re-evaluate the whole parse once per reference.
+    # re-evaluate the whole parse once per use.
     data = F.when(F.col("header_ok"),
                   F.filter(F.col("_lines"), lambda x: x["line_no"] > F.col("_header_no")))
     explode = F.explode_outer(data) if every_file else F.explode(data)

@@ -129,7 +129,9 @@ def test_registry_second_run_adds_nothing(spark, tmp_path):
     assert first.count() > 0
     again = registry.build_url_registry(spark, table, pages, secs, str(tmp_path / "pairs"))
     assert again.count() == 0
-    lines = spark.read.text(str(tmp_path / "pairs")).collect()
+    from fundlens.plans.publish import latest_version
+
+    lines = spark.read.text(latest_version(spark, str(tmp_path / "pairs"))).collect()
     assert lines and all("," in r.value and not r.value.startswith('"') for r in lines)
     reg = table.read(spark)
     assert reg.count() == reg.select("etf_id").distinct().count()
