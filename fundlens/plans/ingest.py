@@ -31,6 +31,7 @@ from fundlens.schemas import FILE_OUTCOME, HOLDINGS
 from fundlens.session import checkpoint, new_run_dir
 from fundlens.sources import fs
 from fundlens.sources.landing import scan_landing_dir, scan_lines
+from fundlens.plans.staging import SCAN_LANDING_DIR_SQL
 from fundlens.sources.tables import read_table
 
 KEY = L.POSITION_KEY
@@ -360,3 +361,12 @@ def exclude_ignored_funds_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 __all__ = ["FILE_OUTCOME", "stage_files", "file_outcomes", "load_holdings"]
+
+
+EXCLUDE_IGNORED_FUNDS_SQL = """
+WITH landed AS (SELECT * FROM (""" + SCAN_LANDING_DIR_SQL + """))
+SELECT file_id, etf_id, dt FROM landed
+WHERE etf_id IS NULL OR (
+  etf_id NOT IN (SELECT etf_id FROM ignore_list WHERE etf_id IS NOT NULL)
+  AND etf_id NOT IN (SELECT s.id FROM securities s JOIN ignore_list i ON i.symbol = s.symbol))
+"""

@@ -107,3 +107,22 @@ def dotted_ticker_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def download_manifest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.download_manifest(read_table(spark, tables_dir, "fund_urls"))
+
+
+DOTTED_TICKER_SQL = """
+SELECT etf_id, ticker,
+       CASE WHEN length(ticker) = 0 THEN ''
+            ELSE substr(ticker, 1, length(ticker) - 1) || '.' || substr(ticker, length(ticker))
+       END AS dotted
+FROM (""" + TICKER_FROM_URL_SQL + """)
+"""
+
+BUILD_PAGE_URLS_SQL = r"""
+SELECT page_id, path,
+       'https://www.fundhouse.example' || path || '?switchLocale=y&siteEntryPassthrough=true'
+       AS page_url
+FROM (SELECT page_id,
+             regexp_replace(regexp_replace(url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*', ''),
+                            '\?[\s\S]*$', '') AS path
+      FROM fund_pages)
+"""

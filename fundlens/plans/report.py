@@ -215,3 +215,76 @@ def top_k_per_fund_job(spark: SparkSession, tables_dir: str, k: int = 5) -> Data
 
 
 __all__ = ["top_changes", "top_changes_history", "funds_with_changes", "CHANGE"]
+
+
+# Expected-result SQL (DuckDB dialect) for the report's building blocks.
+_DATES_CTE = """
+d1 AS (SELECT max(dt) AS d1 FROM holdings),
+d0 AS (SELECT max(h.dt) AS d0 FROM holdings h, d1 WHERE h.dt < d1.d1)"""
+
+SNAPSHOT_DATES_SQL = """
+WITH""" + _DATES_CTE + """
+SELECT d1.d1 AS latest_dt, d0.d0 AS previous_dt FROM d1, d0
+"""
+
+LATEST_TWO_SNAPSHOTS_SQL = """
+WITH""" + _DATES_CTE + """
+SELECT h.* FROM holdings h, d1, d0 WHERE h.dt = d1.d1 OR h.dt = d0.d0
+"""
+
+LAG_POSITIONS_SQL = """
+WITH two AS (""" + LATEST_TWO_SNAPSHOTS_SQL + """)
+SELECT etf_id, stock_id, dt, num_shares, market_value,
+       lag(num_shares) OVER w AS prev_shares, lag(market_value) OVER w AS prev_market_value
+FROM two WINDOW w AS (PARTITION BY etf_id, stock_id ORDER BY dt)
+"""
+
+POSITION_DELTAS_SQL = """
+WITH lagged AS (""" + LAG_POSITIONS_SQL + """)
+SELECT etf_id, stock_id, dt,
+       CAST(num_shares - prev_shares AS DECIMAL(25,2)) AS shares_change,
+       CAST(market_value - prev_market_value AS DECIMAL(25,2)) AS market_val_change
+FROM lagged WHERE dt = (SELECT max(dt) FROM holdings)
+"""
+
+LABEL_HOLDINGS_SQL = """
+SELECT h.etf_id, h.stock_id, h.dt, f.symbol AS etf, f.name AS etf_name,
+       s.symbol AS stock, s.name AS stock_name, h.num_shares, h.market_value
+FROM holdings h LEFT JOIN securities f ON f.id = h.etf_id
+                LEFT JOIN securities s ON s.id = h.stock_id
+"""
+
+POSITION_CHANGE_HISTORY_SQL = """
+WITH cal AS (SELECT dt, lag(dt) OVER (ORDER BY dt) AS prev_dt
+             FROM (SELECT DISTINCT dt FROM holdings WHERE dt IS NOT NULL))
+SELECT c.etf_id, c.stock_id, c.dt, cal.prev_dt,
+       CAST(c.num_shares - p.num_shares AS DECIMAL(25,2)) AS shares_change,
+       CAST(c.market_value - p.market_value AS DECIMAL(25,2)) AS market_val_change
+FROM holdings c JOIN cal ON c.dt = cal.dt AND cal.prev_dt IS NOT NULL
+LEFT JOIN holdings p ON p.etf_id = c.etf_id AND p.stock_id = c.stock_id AND p.dt = cal.prev_dt
+"""
+
+RANK_CHANGES_SQL = """
+WITH deltas AS (""" + POSITION_DELTAS_SQL + """)
+SELECT f.symbol AS etf, s.symbol AS stock, d.shares_change,
+       CAST(rank() OVER (PARTITION BY f.symbol ORDER BY d.shares_change DESC NULLS FIRST)
+            AS INTEGER) AS rank
+FROM deltas d LEFT JOIN securities f ON f.id = d.etf_id
+              LEFT JOIN securities s ON s.id = d.stock_id
+"""
+
+TOP_K_PER_FUND_SQL = """
+SELECT * FROM (""" + RANK_CHANGES_SQL + """) WHERE rank <= 5 AND shares_change <> 0
+"""
+
+FUNDS_WITH_CHANGES_SQL = """
+SELECT etf, CAST(row_number() OVER (ORDER BY etf) AS INTEGER) AS position
+FROM (SELECT DISTINCT etf FROM (""" + TOP_CHANGES_SQL + """) WHERE etf IS NOT NULL)
+"""
+
+ORDER_BY_MAGNITUDE_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY etf ASC NULLS LAST, abs(shares_change) DESC,
+                                        stock ASC NULLS LAST) AS INTEGER) AS position,
+       etf, stock, shares_change, market_val_change
+FROM (""" + TOP_CHANGES_SQL + """)
+"""

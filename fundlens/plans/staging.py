@@ -84,3 +84,17 @@ def percent_to_fraction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = L.normalize_nulls(scan_holdings_csv(_files(spark, tables_dir)))
     return L.percent_to_fraction(lines).select(
         "file_id", "line_no", F.col("weight").cast("decimal(24,8)"))
+
+
+# Expected-result SQL (DuckDB dialect) for the landing-folder view.
+SCAN_LANDING_DIR_SQL = r"""
+SELECT file_id, file_name,
+       CASE WHEN regexp_matches(split_part(file_name, '.', 1), '^[0-9]+$')
+            THEN TRY_CAST(split_part(file_name, '.', 1) AS BIGINT) END AS etf_id,
+       TRY_CAST(nullif(regexp_extract(folder, '(?:^|/)dt=(\d{4}-\d{2}-\d{2})/', 1), '')
+                AS DATE) AS dt,
+       landed_at
+FROM (SELECT file_id, landed_at, regexp_extract(path, '[^/]*$') AS file_name,
+             regexp_replace(path, '[^/]*$', '') AS folder
+      FROM holding_files)
+"""
