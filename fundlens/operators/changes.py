@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundlens.schemas import CHANGE, SHARES
+from fundlens.session import checkpoint
 
 POSITION = ["etf_id", "stock_id"]
 
@@ -137,20 +138,37 @@ def rank_changes(labelled: DataFrame, group: list[str] | None = None,
                  nulls_first: bool = True) -> DataFrame:
     """Rank every change within its fund by signed share change, largest first.
 
-    Ties share a rank and leave gaps.  Rather than sorting all of a fund's
-    rows in one window task, rows are first counted per (fund, change
-    value) -- most changes are zero, so a large fund collapses to few
-    distinct values -- and the rank of a value is one plus the number of
-    rows with values before it.  The ranks are then joined back on
+    Ties share a rank and leave gaps: a row's rank is one plus the number
+    of rows of its fund ordered strictly before it.  Rows are first counted
+    per (fund, change value) -- most changes are zero, so a large fund
+    collapses to few distinct values.  The distinct values are then
+    range-sorted by (fund, change) and checkpointed, so even a fund with a
+    third of all values is spread over many tasks; each partition's total
+    per fund gives the offset of the partitions after it (a small table,
+    one row per fund per partition), and a running count inside each
+    (partition, fund) slice gives the rest.  Ranks are joined back on
     (fund, value) with null-safe equality (NULL fund and NULL change are
     values of their own).
     """
     group = group or ["etf"]
+    order = _change_order(nulls_first)
     counts = labelled.groupBy(*group, "shares_change").agg(F.count(F.lit(1)).alias("_n"))
-    w = (Window.partitionBy(*group).orderBy(_change_order(nulls_first))
-         .rowsBetween(Window.unboundedPreceding, -1))
-    ranks = counts.withColumn(
-        "rank", (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("int")).drop("_n")
+    ordered = checkpoint(counts.orderBy(*[F.col(g).asc_nulls_first() for g in group], order))
+    sliced = ordered.withColumn("_part", F.spark_partition_id())
+    totals = sliced.groupBy("_part", *group).agg(F.sum("_n").alias("_s"))
+    earlier = (Window.partitionBy(*group).orderBy("_part")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = totals.withColumn("_off", F.coalesce(F.sum("_s").over(earlier), F.lit(0))) \
+        .drop("_s").alias("_o")
+    slice_cond = [F.col("_v._part") == F.col("_o._part")] + \
+        [F.col(f"_v.{g}").eqNullSafe(F.col(f"_o.{g}")) for g in group]
+    with_off = sliced.alias("_v").join(offsets, slice_cond).select(
+        *[F.col(f"_v.{c}") for c in sliced.columns], F.col("_o._off"))
+    within = (Window.partitionBy("_part", *group).orderBy(order)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    ranks = with_off.withColumn(
+        "rank", (F.col("_off") + F.coalesce(F.sum("_n").over(within), F.lit(0)) + 1)
+        .cast("int")).select(*group, "shares_change", "rank")
     keys = [*group, "shares_change"]
     left, right = labelled.alias("_l"), ranks.alias("_r")
     cond = [F.col(f"_l.{k}").eqNullSafe(F.col(f"_r.{k}")) for k in keys]

@@ -15,13 +15,16 @@ from tests.conftest import duck_rows, rows_of, tables_dir
     (an.security_ownership_job, an.SECURITY_OWNERSHIP_SQL),
     (an.security_net_flows_job, an.SECURITY_NET_FLOWS_SQL),
     (an.opened_closed_positions_job, an.OPENED_CLOSED_POSITIONS_SQL),
+    (an.fund_turnover_job, an.FUND_TURNOVER_SQL),
+    (an.stale_funds_job, an.STALE_FUNDS_SQL),
+    (an.weight_drift_job, an.WEIGHT_DRIFT_SQL),
 ])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_matches_sql(spark, job, sql, scale):
     d = tables_dir(scale)
     got = rows_of(job(spark, d))
     assert got == duck_rows(d, sql)
-    if job is not an.opened_closed_positions_job:
+    if job not in (an.opened_closed_positions_job, an.stale_funds_job):
         assert got
 
 
@@ -30,6 +33,8 @@ def test_opened_closed_at_larger_scale(spark):
     got = rows_of(an.opened_closed_positions_job(spark, d))
     assert got == duck_rows(d, an.OPENED_CLOSED_POSITIONS_SQL)
     assert {r[2] for r in got} <= {"opened", "closed"} and got
+    stale = rows_of(an.stale_funds_job(spark, d))
+    assert stale == duck_rows(d, an.STALE_FUNDS_SQL) and stale
 
 
 def test_distinct_holders_within_error(spark):
