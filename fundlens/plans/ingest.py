@@ -273,15 +273,21 @@ def load_holdings(spark: SparkSession, store: HoldingsStore, files: DataFrame,
     # batch replayed after a failure finds them committed and skips them.
     _write_once(spark, outcomes.where(~F.col("accepted")),
                 os.path.join(store.quarantine, f"batch={batch}"))
-    fresh = rows_to_append(accepted_positions(staged, outcomes), store.holdings(spark))
-    rows = with_holding_ids(fresh, store.holdings(spark))
-    batch_dir = os.path.join(store.root, "_batches", f"{batch}-{uuid.uuid4().hex[:8]}")
-    rows.write.mode("error").parquet(batch_dir)
-    written = spark.read.schema(HOLDINGS).parquet(batch_dir)
-    written.write.mode("append").partitionBy("dt").parquet(store.appended)
-    _write_once(spark, written.select("dt").distinct()
-                .withColumn("loaded_at", F.current_timestamp()),
-                os.path.join(store.loaded_dates, f"batch={batch}"))
+    stored = store.holdings(spark)
+    fresh = rows_to_append(accepted_positions(staged, outcomes), stored)
+    start = max_value(stored, "holding_id")
+    rows = number_rows(fresh, [F.col(c) for c in ["dt", "etf_id", "stock_id"]],
+                       start=start, name="holding_id").select(*HOLDING_COLUMNS)
+    rows.write.mode("append").partitionBy("dt").parquet(store.appended)
+    # One writer appends at a time and its ids all lie above ``start``, so
+    # the batch reads back by its id range.
+    written = (spark.read.schema(HOLDINGS).parquet(store.appended)
+               .where(F.col("holding_id") > F.lit(start)).select(*HOLDING_COLUMNS))
+    dates = sorted({r[0] for r in written.select("dt").distinct().collect()})
+    if dates:
+        loaded = spark.createDataFrame([(d,) for d in dates], "dt date")
+        _write_once(spark, loaded.withColumn("loaded_at", F.current_timestamp()),
+                    os.path.join(store.loaded_dates, f"batch={batch}"))
     return written
 
 
