@@ -135,3 +135,23 @@ def test_registry_second_run_adds_nothing(spark, tmp_path):
     assert lines and all("," in r.value and not r.value.startswith('"') for r in lines)
     reg = table.read(spark)
     assert reg.count() == reg.select("etf_id").distinct().count()
+
+
+def test_upsert_rerun_changes_nothing(spark):
+    from fundlens.operators import master as M
+    from fundlens.sources.tables import read_table
+
+    d = tables_dir()
+    updates = master._exchange_rows(spark, d)
+    once = M.upsert(updates, read_table(spark, d, "securities")).cache()
+    twice = M.upsert(updates, once)
+    assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
+
+
+def test_insert_rerun_appends_nothing(spark, tmp_path):
+    d = tables_dir()
+    table = LayeredTable(SECURITIES, str(tmp_path / "securities"),
+                         base=f"{d}/securities.parquet")
+    rows = master._exchange_rows(spark, d)
+    assert master.insert_listing(spark, table, rows).count() > 0
+    assert master.insert_listing(spark, table, rows).count() == 0
