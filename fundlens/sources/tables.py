@@ -27,3 +27,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def scan_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored holdings snapshot, unchanged, with its declared types."""
     return read_table(spark, tables_dir, "holdings")
+
+
+# Expected-result SQL (DuckDB dialect): the snapshot, unchanged.
+SCAN_TABLE_SQL = """
+SELECT holding_id, etf_id, stock_id, dt, num_shares, weight, market_value, average_price
+FROM holdings
+"""
