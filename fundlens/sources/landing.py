@@ -138,3 +138,38 @@ def scan_lines(files: DataFrame, keep: list[str] | None = None,
 def scan_holdings_csv(files: DataFrame) -> DataFrame:
     """Data lines of every landed file, with the six named cells as text."""
     return scan_lines(files).select("file_id", "line_no", *REQUIRED_COLUMNS)
+
+
+def _as_file_records(raw: DataFrame) -> DataFrame:
+    path = F.col("_metadata.file_path")
+    landed = F.col("_metadata.file_modification_time")
+    return raw.select(
+        F.xxhash64(path, landed).alias("file_id"), path.alias("path"),
+        landed.cast("timestamp_ntz").alias("landed_at"), F.col("value").alias("body"))
+
+
+def read_landed_files(spark, folder: str) -> DataFrame:
+    """Landed CSV files under ``folder`` as file records.
+
+    Each file is read whole (``wholetext``); ``path`` and ``landed_at``
+    come from the file's metadata and ``file_id`` is a hash of both, so the
+    same path landed again later is a new record.  The result feeds the
+    same parser as the stored landing table.
+    """
+    raw = spark.read.option("recursiveFileLookup", True).text(folder, wholetext=True)
+    return _as_file_records(raw)
+
+
+def stream_landed_files(spark, folder: str, max_files_per_trigger: int | None = None,
+                        archive_dir: str | None = None) -> DataFrame:
+    """The landed CSV files under ``folder`` as a stream of file records.
+
+    A file stream skips paths it has already seen, so landing folders
+    should be per day (``dt=YYYY-MM-DD/``) rather than reusing file names.
+    """
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if archive_dir:
+        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
+    return _as_file_records(reader.text(folder, wholetext=True))

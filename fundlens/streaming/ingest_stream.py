@@ -24,20 +24,30 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fundlens.plans.ingest import HoldingsStore, load_holdings
 from fundlens.schemas import HOLDING_FILES
+from fundlens.sources.landing import stream_landed_files
 
 
 def start_incremental_ingest(spark: SparkSession, landing_dir: str, store: HoldingsStore,
                              securities, ignore, checkpoint_dir: str,
                              archive_dir: str | None = None,
                              max_files_per_trigger: int | None = None,
-                             available_now: bool = True) -> StreamingQuery:
-    """Start the stream; with ``available_now`` it stops once caught up."""
-    reader = spark.readStream.schema(HOLDING_FILES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if archive_dir:
-        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
-    landed = reader.parquet(landing_dir)
+                             available_now: bool = True,
+                             raw_csv: bool = False) -> StreamingQuery:
+    """Start the stream; with ``available_now`` it stops once caught up.
+
+    ``landing_dir`` holds Parquet files of landed file records, or, with
+    ``raw_csv``, the landed CSV files themselves (``dt=YYYY-MM-DD/<id>.csv``).
+    """
+    if raw_csv:
+        landed = stream_landed_files(spark, landing_dir, max_files_per_trigger, archive_dir)
+    else:
+        reader = spark.readStream.schema(HOLDING_FILES)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        if archive_dir:
+            reader = (reader.option("cleanSource", "archive")
+                      .option("sourceArchiveDir", archive_dir))
+        landed = reader.parquet(landing_dir)
 
     def load_batch(batch, batch_id: int) -> None:
         load_holdings(spark, store, batch, securities, ignore, batch=f"{batch_id:08d}")
@@ -52,10 +62,12 @@ def start_incremental_ingest(spark: SparkSession, landing_dir: str, store: Holdi
 def run_incremental_ingest(spark: SparkSession, landing_dir: str, store: HoldingsStore,
                            securities, ignore, checkpoint_dir: str,
                            archive_dir: str | None = None,
-                           max_files_per_trigger: int | None = None) -> None:
+                           max_files_per_trigger: int | None = None,
+                           raw_csv: bool = False) -> None:
     """Process everything landed so far, then return."""
     query = start_incremental_ingest(spark, landing_dir, store, securities, ignore,
-                                     checkpoint_dir, archive_dir, max_files_per_trigger)
+                                     checkpoint_dir, archive_dir, max_files_per_trigger,
+                                     raw_csv=raw_csv)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
