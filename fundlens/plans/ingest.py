@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+import time
 import uuid
 from dataclasses import dataclass
 
@@ -232,7 +233,11 @@ class HoldingsStore:
     def loaded_dates(self) -> str:
         return os.path.join(self.root, "loaded_dates")
 
-    def holdings(self, spark: SparkSession) -> DataFrame:
+    @property
+    def corrections(self) -> str:
+        return os.path.join(self.root, "corrections")
+
+    def _loaded(self, spark: SparkSession) -> DataFrame:
         parts = []
         if self.base:
             parts.append(spark.read.schema(HOLDINGS).parquet(self.base))
@@ -246,6 +251,35 @@ class HoldingsStore:
             out = out.unionByName(p)
         return out
 
+    def _latest_corrections(self, spark: SparkSession) -> dict:
+        """Version folder holding the current rows of each corrected date."""
+        latest = {}
+        for version in fs.list_dirs(spark, self.corrections):
+            if not version.startswith("v="):
+                continue
+            folder = os.path.join(self.corrections, version)
+            for part in fs.list_dirs(spark, folder):
+                if part.startswith("dt="):
+                    latest[part[3:]] = folder
+        return latest
+
+    def holdings(self, spark: SparkSession) -> DataFrame:
+        """The current snapshot: loaded rows, with corrected dates replaced."""
+        loaded = self._loaded(spark)
+        latest = self._latest_corrections(spark)
+        if not latest:
+            return loaded
+        corrected = sorted(latest)
+        out = loaded.where(~F.col("dt").isin(corrected))
+        by_folder: dict[str, list[str]] = {}
+        for day, folder in latest.items():
+            by_folder.setdefault(folder, []).append(day)
+        for folder, days in sorted(by_folder.items()):
+            rows = (spark.read.schema(HOLDINGS).parquet(folder)
+                    .where(F.col("dt").isin(days)).select(*HOLDING_COLUMNS))
+            out = out.unionByName(rows)
+        return out
+
     def completed_dates(self, spark: SparkSession) -> DataFrame:
         if not fs.exists(spark, self.loaded_dates):
             return spark.createDataFrame([], "dt date, loaded_at timestamp, batch string")
@@ -297,6 +331,27 @@ def _write_once(spark: SparkSession, df: DataFrame, path: str) -> None:
         df.write.mode("append").parquet(path)
 
 
+def apply_corrections(spark: SparkSession, store: HoldingsStore, files: DataFrame,
+                      securities: DataFrame, ignore: DataFrame) -> list:
+    """Apply landed files as corrections, rewriting only the dates they touch.
+
+    The merged rows of the touched dates are written to a staging folder
+    and published as a new correction version (one rename); the store then
+    reads those dates from it and every other date as before.  Nothing is
+    deleted, and readers see the dates either before or after the whole
+    correction.  Returns the corrected dates.
+    """
+    staged = stage_files_once(files, securities, ignore)
+    positions = accepted_positions(staged, file_outcomes(staged, securities))
+    merged, dates = corrected_dates(positions, store.holdings(spark))
+    if not dates:
+        return []
+    staging = os.path.join(store.corrections, "_staging", uuid.uuid4().hex)
+    merged.write.mode("error").partitionBy("dt").parquet(staging)
+    fs.rename(spark, staging, os.path.join(store.corrections, f"v={time.time_ns():020d}"))
+    return dates
+
+
 # --- jobs over a folder of stored tables ------------------------------------
 
 def _tables(spark: SparkSession, tables_dir: str, *names: str):
@@ -332,11 +387,13 @@ def _accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_holdings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    holdings = read_table(spark, tables_dir, "holdings")
-    merged = upsert_holdings(_accepted(spark, tables_dir), holdings)
-    staged = os.path.join(new_run_dir(spark, "upsert-holdings"), "holdings")
-    merged.write.mode("error").partitionBy("dt").parquet(staged)
-    return spark.read.schema(HOLDINGS).parquet(staged).select(*HOLDING_COLUMNS)
+    """Apply the landed files as corrections; the whole table afterwards."""
+    files, securities, ignore = _tables(spark, tables_dir, "holding_files",
+                                        "securities", "ignore_list")
+    store = HoldingsStore(root=new_run_dir(spark, "upsert-holdings"),
+                          base=os.path.join(tables_dir, "holdings.parquet"))
+    apply_corrections(spark, store, files, securities, ignore)
+    return store.holdings(spark)
 
 
 def consolidate_lots_job(spark: SparkSession, tables_dir: str) -> DataFrame:
