@@ -68,3 +68,27 @@ def max_value(df: DataFrame, column: str) -> int:
     """Largest value of an integer column (0 for an empty table)."""
     value = df.agg(F.max(column)).first()[0]
     return int(value) if value is not None else 0
+
+
+def number_rows_by_key(df: DataFrame, keys: Sequence[str], start: int = 0,
+                       name: str = "row_number", buckets: int | None = None) -> DataFrame:
+    """Dense numbers start+1 ... start+n for rows with a unique ``keys``.
+
+    Cheaper than :func:`number_rows` when no global order is needed: rows
+    are hashed by key into buckets (uniform, since keys are unique), each
+    bucket's count gives its offset (one row per bucket, safe to
+    broadcast), and rows are numbered by key inside their bucket.  The
+    numbering depends only on the keys, so recomputation after a lost
+    executor gives the same numbers.
+    """
+    n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n))
+    tagged = df.withColumn("_bucket", bucket)
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+               .withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+               .drop("_n"))
+    inside = Window.partitionBy("_bucket").orderBy(*[F.col(k) for k in keys])
+    numbered = tagged.join(F.broadcast(offsets), "_bucket").withColumn(
+        name, (F.lit(start) + F.col("_before") + F.row_number().over(inside)).cast("bigint"))
+    return numbered.drop("_bucket", "_before")

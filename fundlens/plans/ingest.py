@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens.operators import lines as L
-from fundlens.operators.keys import first_per_key, max_value, number_rows
+from fundlens.operators.keys import first_per_key, max_value, number_rows_by_key
 from fundlens.schemas import FILE_OUTCOME, HOLDINGS
 from fundlens.session import checkpoint, new_run_dir
 from fundlens.sources import fs
@@ -138,9 +138,8 @@ def rows_to_append(positions: DataFrame, holdings: DataFrame) -> DataFrame:
 def with_holding_ids(rows: DataFrame, holdings: DataFrame) -> DataFrame:
     """New, unique ``holding_id`` values above every stored one."""
     start = max_value(holdings, "holding_id")
-    numbered = number_rows(rows, [F.col(c) for c in ["dt", "etf_id", "stock_id"]],
-                           start=start, name="holding_id")
-    return numbered.select(*HOLDING_COLUMNS)
+    return number_rows_by_key(rows, KEY, start=start, name="holding_id").select(
+        *HOLDING_COLUMNS)
 
 
 def corrected_dates(positions: DataFrame, holdings: DataFrame):
@@ -310,8 +309,8 @@ def load_holdings(spark: SparkSession, store: HoldingsStore, files: DataFrame,
     stored = store.holdings(spark)
     fresh = rows_to_append(accepted_positions(staged, outcomes), stored)
     start = max_value(stored, "holding_id")
-    rows = number_rows(fresh, [F.col(c) for c in ["dt", "etf_id", "stock_id"]],
-                       start=start, name="holding_id").select(*HOLDING_COLUMNS)
+    rows = number_rows_by_key(fresh, KEY, start=start,
+                              name="holding_id").select(*HOLDING_COLUMNS)
     rows.write.mode("append").partitionBy("dt").parquet(store.appended)
     # One writer appends at a time and its ids all lie above ``start``, so
     # the batch reads back by its id range.

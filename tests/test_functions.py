@@ -85,3 +85,13 @@ def test_number_rows_is_dense_and_ordered(spark):
     out = keys.number_rows(df, [F.col("k")], start=41).collect()
     pairs = sorted((r.k, r.row_number) for r in out)
     assert [n for _, n in pairs] == list(range(42, 1042))
+
+
+def test_number_rows_by_key_is_dense_and_stable(spark):
+    df = spark.range(0, 3000).select((F.col("id") * 31 % 3000).alias("k"),
+                                     (F.col("id") % 7).alias("g")).repartition(5)
+    one = {(r.k, r.g): r.n for r in keys.number_rows_by_key(df, ["k", "g"], 100, "n").collect()}
+    two = {(r.k, r.g): r.n for r in keys.number_rows_by_key(df.repartition(3), ["k", "g"], 100,
+                                                            "n").collect()}
+    assert sorted(one.values()) == list(range(101, 3101))
+    assert one == two
