@@ -80,8 +80,9 @@ def _python_master(d, overrides):
     return added
 
 
-def test_build_master_matches_python_and_is_idempotent(spark, tmp_path):
-    d = tables_dir()
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
+def test_build_master_matches_python_and_is_idempotent(spark, tmp_path, scale):
+    d = tables_dir(scale)
     table = LayeredTable(SECURITIES, str(tmp_path / "securities"),
                          base=f"{d}/securities.parquet")
     args = (master._broker_rows(spark, d), master._exchange_rows(spark, d),
