@@ -75,3 +75,28 @@ def refresh_on_completion_job(spark: SparkSession, tables_dir: str) -> DataFrame
     if latest is not None and not wait_for_load(spark, store, latest):
         raise RuntimeError(f"load of {latest} has no completion record")
     return refresh_report(spark, store, securities, os.path.join(root, "report"))
+
+
+def start_refresh_stream(spark: SparkSession, store: HoldingsStore, securities: DataFrame,
+                         report_root: str, checkpoint_dir: str,
+                         available_now: bool = True):
+    """Republish the report whenever new load-completion records arrive.
+
+    The completion records (one per loaded date, written after the rows)
+    are read as a file stream; each micro-batch with new records recomputes
+    the report over the completed snapshot and publishes it.  The stream
+    checkpoint remembers which records were handled, so a restart without
+    new loads publishes nothing.
+    """
+    records = (spark.readStream.schema("dt date, loaded_at timestamp, batch string")
+               .parquet(store.loaded_dates))
+
+    def on_completion(batch: DataFrame, batch_id: int) -> None:
+        if not batch.isEmpty():
+            refresh_report(spark, store, securities, report_root)
+
+    writer = (records.writeStream.foreachBatch(on_completion)
+              .option("checkpointLocation", checkpoint_dir))
+    writer = writer.trigger(availableNow=True) if available_now \
+        else writer.trigger(processingTime="10 minutes")
+    return writer.start()

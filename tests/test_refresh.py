@@ -22,3 +22,24 @@ def test_refresh_matches_sql_over_combined_snapshot(spark):
     got = sorted(map(tuple, refresh_on_completion_job(spark, d).collect()), key=repr)
     assert got == want and got
     assert {r[4] for r in got} == {pd.Timestamp(appended["dt"].max()).date()}
+
+
+def test_refresh_stream_publishes_once_per_completion(spark, tmp_path):
+    from fundlens.plans import publish
+    from fundlens.schemas import REPORT
+    from fundlens.sources.tables import read_table, table_path
+    from fundlens.streaming.refresh import start_refresh_stream
+
+    d = tables_dir("sf0.001")
+    store = ingest.HoldingsStore(root=str(tmp_path / "store"), base=table_path(d, "holdings"))
+    secs = read_table(spark, d, "securities")
+    ingest.load_holdings(spark, store, read_table(spark, d, "holding_files"), secs,
+                         read_table(spark, d, "ignore_list"), batch="b1")
+    root, ckpt = str(tmp_path / "report"), str(tmp_path / "ckpt")
+    start_refresh_stream(spark, store, secs, root, ckpt).awaitTermination()
+    first = publish.latest_version(spark, root)
+    assert first is not None
+    start_refresh_stream(spark, store, secs, root, ckpt).awaitTermination()
+    assert publish.latest_version(spark, root) == first
+    report_rows = publish.read_latest(spark, root, REPORT).collect()
+    assert report_rows
