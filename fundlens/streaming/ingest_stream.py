@@ -11,8 +11,11 @@ in arrival order and each micro-batch runs the daily load
   load only appends keys the snapshot does not have yet, and its
   quarantine and completion records are overwritten per batch;
 * processed landing files can be moved to an archive folder;
-* the earliest landed file wins a key, because earlier files are loaded
-  in earlier micro-batches and their keys are then stored.
+* the earliest landed file wins a key: within a micro-batch by landing
+  time, and across micro-batches because the file source takes landing
+  files in modification-time order and earlier keys are then stored.  A
+  landing file should therefore hold records of one landing period, and
+  ``max_files_per_trigger`` should only split periods, not reorder them.
 
 No streaming state is kept: the snapshot table itself is the state.
 """
