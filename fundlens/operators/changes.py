@@ -14,7 +14,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fundlens.schemas import CHANGE, SHARES
+from fundlens.schemas import CHANGE
 from fundlens.session import checkpoint
 
 POSITION = ["etf_id", "stock_id"]
@@ -213,9 +213,3 @@ def order_by_magnitude(report: DataFrame) -> list[Column]:
     return [F.col("etf").asc_nulls_last(), F.abs(F.col("shares_change")).desc(),
             F.col("stock").asc_nulls_last()]
 
-
-__all__ = [
-    "SHARES", "snapshot_date_values", "snapshot_dates", "latest_two_snapshots",
-    "lag_positions", "position_deltas", "position_change_history",
-    "label_holdings", "rank_changes", "top_k_per_fund", "order_by_magnitude",
-]

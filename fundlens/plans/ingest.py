@@ -422,9 +422,6 @@ def exclude_ignored_funds_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return exclude_ignored_funds(landed, ignore, securities).select("file_id", "etf_id", "dt")
 
 
-__all__ = ["FILE_OUTCOME", "stage_files", "file_outcomes", "load_holdings"]
-
-
 EXCLUDE_IGNORED_FUNDS_SQL = """
 WITH landed AS (SELECT * FROM (""" + SCAN_LANDING_DIR_SQL + """))
 SELECT file_id, etf_id, dt FROM landed
