@@ -177,7 +177,7 @@ def rank_changes(labelled: DataFrame, group: list[str] | None = None,
 
 
 def top_k_per_fund(labelled: DataFrame, k: int = 5, group: list[str] | None = None,
-                   nulls_first: bool = True) -> DataFrame:
+                   nulls_first: bool = True, by: str = "shares_change") -> DataFrame:
     """Changes ranked ``k`` or better that are neither zero nor NULL.
 
     Same ranks as :func:`rank_changes`, computed without moving a fund's
@@ -186,10 +186,10 @@ def top_k_per_fund(labelled: DataFrame, k: int = 5, group: list[str] | None = No
     ranked among the non-zero changes with ``rank() <= k``, which Spark
     plans as a per-task group limit before the shuffle; the counts of rows
     that sort ahead (NULLs when they come first, zeros ahead of every sale)
-    are added back afterwards.
+    are added back afterwards.  ``by`` names the change to rank on.
     """
     group = group or ["etf"]
-    change = F.col("shares_change")
+    change = F.col(by)
     ahead = (labelled.groupBy(*group)
              .agg(F.count_if(change.isNull()).alias("_nulls"),
                   F.count_if(change == 0).alias("_zeros")))

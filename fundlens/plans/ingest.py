@@ -371,6 +371,18 @@ def validate_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return file_outcomes(stage_files_once(files, securities), securities)
 
 
+def rejection_summary(outcomes: DataFrame) -> DataFrame:
+    """Rejected files per landed date and reason, with the funds affected."""
+    return (outcomes.where(~F.col("accepted")).groupBy("dt", "reason")
+            .agg(F.count(F.lit(1)).alias("files"),
+                 F.count_distinct("etf_id").alias("funds")))
+
+
+def rejection_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    files, securities = _tables(spark, tables_dir, "holding_files", "securities")
+    return rejection_summary(file_outcomes(stage_files_once(files, securities), securities))
+
+
 def missing_fund_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     files, securities, fund_urls, ignore = _tables(
         spark, tables_dir, "holding_files", "securities", "fund_urls", "ignore_list")

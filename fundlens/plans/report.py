@@ -49,6 +49,11 @@ FROM rk WHERE rnk <= 5 AND shares_change <> 0
 
 TOP_CHANGES_NULLS_LAST_SQL = TOP_CHANGES_SQL.replace("DESC NULLS FIRST", "DESC NULLS LAST")
 
+# The report ranked by market-value change instead of share change.
+TOP_CHANGES_BY_VALUE_SQL = TOP_CHANGES_SQL.replace(
+    "ORDER BY shares_change DESC NULLS FIRST", "ORDER BY market_val_change DESC NULLS FIRST"
+).replace("WHERE rnk <= 5 AND shares_change <> 0", "WHERE rnk <= 5 AND market_val_change <> 0")
+
 # Expected-result SQL for the report backfilled over every snapshot date.
 TOP_CHANGES_HISTORY_SQL = """
 WITH cal AS (SELECT dt, lag(dt) OVER (ORDER BY dt) AS prev_dt
@@ -81,7 +86,7 @@ def _report(ranked: DataFrame, securities: DataFrame, dt_first: bool = False) ->
 
 
 def top_changes(holdings: DataFrame, securities: DataFrame, k: int = 5,
-                nulls_first: bool = True) -> DataFrame:
+                nulls_first: bool = True, by: str = "shares_change") -> DataFrame:
     """Each fund's top ``k`` share changes between the two latest dates.
 
     Plan: two literal date filters at the scan, one shuffle by position for
@@ -92,7 +97,7 @@ def top_changes(holdings: DataFrame, securities: DataFrame, k: int = 5,
     latest, previous = ch.snapshot_date_values(holdings)
     deltas = ch.position_deltas(holdings, latest, previous)
     with_fund = deltas.join(ch.fund_labels(securities), "etf_id", "left")
-    top = ch.top_k_per_fund(with_fund, k=k, nulls_first=nulls_first)
+    top = ch.top_k_per_fund(with_fund, k=k, nulls_first=nulls_first, by=by)
     return _report(top, securities)
 
 
@@ -151,6 +156,12 @@ def top_changes_nulls_last_job(spark: SparkSession, tables_dir: str) -> DataFram
     return top_changes(holdings, securities, nulls_first=False)
 
 
+def top_changes_by_value_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each fund's five largest market-value changes (price moves included)."""
+    holdings, securities = _inputs(spark, tables_dir)
+    return top_changes(holdings, securities, by="market_val_change")
+
+
 def top_changes_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     holdings, securities = _inputs(spark, tables_dir)
     return top_changes_history(holdings, securities)
