@@ -34,6 +34,12 @@ def build_page_urls(pages: DataFrame, site: str) -> DataFrame:
                         F.concat(F.lit(site), path, F.lit(LOCALE_QUERY)).alias("page_url"))
 
 
+def page_urls_from_paths(paths: DataFrame, site: str) -> DataFrame:
+    """Fetch URLs from a list of site paths (one ``path`` per row)."""
+    return paths.select("path", F.concat(F.lit(site), F.col("path"), F.lit(LOCALE_QUERY))
+                        .alias("page_url"))
+
+
 def url_pair_lines(links: DataFrame) -> DataFrame:
     """``base_url,csv_url`` text lines, unquoted."""
     return links.select(F.concat_ws(",", F.col("url"), F.col("csv_url")).alias("line"))

@@ -125,9 +125,14 @@ def positioned_report(report: DataFrame) -> DataFrame:
                            "shares_change", "market_val_change")
 
 
-def fund_changes_view(report: DataFrame, etf: str) -> DataFrame:
-    """One fund's rows with display labels, for a report page."""
-    return report.where(F.col("etf") == F.lit(etf)).select(
+def fund_changes_view(report: DataFrame, etf: str | None = None) -> DataFrame:
+    """Report rows with display labels, for a report page.
+
+    With ``etf`` only that fund's rows are kept (an empty choice keeps
+    none, as a page with nothing selected); without it every fund's rows.
+    """
+    rows = report if etf is None else report.where(F.col("etf") == F.lit(etf))
+    return rows.select(
         F.col("etf").alias("ETF Symbol"), F.col("etf_name").alias("ETF Name"),
         F.col("stock").alias("Stock Symbol"), F.col("stock_name").alias("Stock Name"),
         F.col("shares_change").alias("Change in Shares"),
@@ -177,6 +182,12 @@ def order_by_magnitude_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return positioned_report(top_changes(holdings, securities))
 
 
+def fund_changes_view_job(spark: SparkSession, tables_dir: str,
+                          etf: str | None = None) -> DataFrame:
+    holdings, securities = _inputs(spark, tables_dir)
+    return fund_changes_view(top_changes(holdings, securities), etf)
+
+
 def snapshot_dates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ch.snapshot_dates(spark, read_table(spark, tables_dir, "holdings"))
 
@@ -290,6 +301,13 @@ SELECT etf, CAST(row_number() OVER (ORDER BY etf) AS INTEGER) AS position
 FROM (SELECT DISTINCT etf FROM (""" + TOP_CHANGES_SQL + """) WHERE etf IS NOT NULL)
 """
 
+FUND_CHANGES_VIEW_SQL = """
+SELECT etf AS "ETF Symbol", etf_name AS "ETF Name", stock AS "Stock Symbol",
+       stock_name AS "Stock Name", shares_change AS "Change in Shares",
+       market_val_change AS "Change in Market Value (USD)", dt AS "Date Of Change"
+FROM (""" + TOP_CHANGES_SQL + """)
+"""
+
 ORDER_BY_MAGNITUDE_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY etf ASC NULLS LAST, abs(shares_change) DESC,
                                         stock ASC NULLS LAST) AS INTEGER) AS position,

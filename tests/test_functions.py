@@ -95,3 +95,27 @@ def test_number_rows_by_key_is_dense_and_stable(spark):
                                                             "n").collect()}
     assert sorted(one.values()) == list(range(101, 3101))
     assert one == two
+
+
+def test_page_urls_from_path_lines(spark, tmp_path):
+    # Made-up site paths, one per line with no final newline.
+    paths = tmp_path / "paths.txt"
+    paths.write_text("/ca/products/1/a-fund\n/ca/products/2/b-fund")
+    from fundlens.sources.feeds import read_lines
+
+    lines = read_lines(spark, str(paths)).withColumnRenamed("line", "path")
+    got = sorted(r.page_url for r in registry.page_urls_from_paths(lines, "https://h").collect())
+    assert got == ["https://h/ca/products/1/a-fund?switchLocale=y&siteEntryPassthrough=true",
+                   "https://h/ca/products/2/b-fund?switchLocale=y&siteEntryPassthrough=true"]
+
+
+def test_fund_view_filters_and_relabels(spark):
+    from fundlens.plans.report import fund_changes_view
+
+    rows = spark.createDataFrame([("F1", "n", "A", "a", None, 1, 2), ("F2", "m", "B", "b", None, 3, 4)],
+                                 "etf string, etf_name string, stock string, stock_name string, "
+                                 "dt date, shares_change int, market_val_change int")
+    assert fund_changes_view(rows, "").count() == 0
+    one = fund_changes_view(rows, "F2").collect()
+    assert [r["Stock Symbol"] for r in one] == ["B"]
+    assert fund_changes_view(rows).count() == 2
