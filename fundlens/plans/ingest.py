@@ -142,7 +142,8 @@ def with_holding_ids(rows: DataFrame, holdings: DataFrame) -> DataFrame:
         *HOLDING_COLUMNS)
 
 
-def corrected_dates(positions: DataFrame, holdings: DataFrame):
+def corrected_dates(positions: DataFrame, holdings: DataFrame,
+                    store: "HoldingsStore | None" = None):
     """Merged rows of the dates the landed files touch, and those dates.
 
     Per key the latest landed file wins.  Stored keys keep their
@@ -161,7 +162,13 @@ def corrected_dates(positions: DataFrame, holdings: DataFrame):
         F.col("w.num_shares").isNotNull().alias("_landed"))
     new_keys = merged.where(F.col("holding_id").isNull()).drop("holding_id")
     kept = merged.where(F.col("holding_id").isNotNull()).select(*HOLDING_COLUMNS)
-    fresh = with_holding_ids(new_keys, holdings)
+    if store is None:
+        fresh = with_holding_ids(new_keys, holdings)
+    else:
+        new_keys = checkpoint(new_keys)
+        start = store.reserve_ids(holdings.sparkSession, new_keys.count(), "corrections")
+        fresh = number_rows_by_key(new_keys, KEY, start=start, name="holding_id").select(
+            *HOLDING_COLUMNS)
     return kept.unionByName(fresh), dates
 
 
@@ -236,6 +243,28 @@ class HoldingsStore:
     def corrections(self) -> str:
         return os.path.join(self.root, "corrections")
 
+    @property
+    def id_reservations(self) -> str:
+        return os.path.join(self.root, "id_reservations")
+
+    def reserve_ids(self, spark: SparkSession, count: int, label: str) -> int:
+        """Reserve ``count`` new holding ids; returns the id before the first.
+
+        Each reservation is a one-row record written before the rows that
+        use it, so the next reservation starts above every id ever handed
+        out -- also when a load wrote its rows and failed before finishing.
+        The stored snapshot is scanned for its largest id only once, for the
+        first reservation; afterwards the records are the only thing read.
+        """
+        if fs.exists(spark, self.id_reservations):
+            start = max_value(spark.read.parquet(self.id_reservations), "last_id")
+        else:
+            start = max_value(self.holdings(spark), "holding_id")
+        record = spark.createDataFrame(
+            [(label, start, start + count)], "label string, first_after bigint, last_id bigint")
+        record.write.mode("append").parquet(self.id_reservations)
+        return start
+
     def _loaded(self, spark: SparkSession) -> DataFrame:
         parts = []
         if self.base:
@@ -307,8 +336,8 @@ def load_holdings(spark: SparkSession, store: HoldingsStore, files: DataFrame,
     _write_once(spark, outcomes.where(~F.col("accepted")),
                 os.path.join(store.quarantine, f"batch={batch}"))
     stored = store.holdings(spark)
-    fresh = rows_to_append(accepted_positions(staged, outcomes), stored)
-    start = max_value(stored, "holding_id")
+    fresh = checkpoint(rows_to_append(accepted_positions(staged, outcomes), stored))
+    start = store.reserve_ids(spark, fresh.count(), f"load {batch}")
     rows = number_rows_by_key(fresh, KEY, start=start,
                               name="holding_id").select(*HOLDING_COLUMNS)
     rows.write.mode("append").partitionBy("dt").parquet(store.appended)
@@ -342,7 +371,7 @@ def apply_corrections(spark: SparkSession, store: HoldingsStore, files: DataFram
     """
     staged = stage_files_once(files, securities, ignore)
     positions = accepted_positions(staged, file_outcomes(staged, securities))
-    merged, dates = corrected_dates(positions, store.holdings(spark))
+    merged, dates = corrected_dates(positions, store.holdings(spark), store=store)
     if not dates:
         return []
     staging = os.path.join(store.corrections, "_staging", uuid.uuid4().hex)
