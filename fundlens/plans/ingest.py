@@ -31,7 +31,7 @@ from fundlens.operators.keys import first_per_key, max_value, number_rows_by_key
 from fundlens.schemas import FILE_OUTCOME, HOLDINGS
 from fundlens.session import checkpoint, new_run_dir
 from fundlens.sources import fs
-from fundlens.sources.landing import scan_landing_dir, scan_lines
+from fundlens.sources.landing import scan_landed_folder, scan_landing_dir, scan_lines
 from fundlens.plans.staging import SCAN_LANDING_DIR_SQL
 from fundlens.sources.tables import read_table
 
@@ -73,6 +73,15 @@ def stage_files(files: DataFrame, securities: DataFrame,
     if ignore is not None:
         landed = exclude_ignored_funds(landed, ignore)
     lines = scan_lines(landed, keep=["etf_id", "dt", "landed_at"], every_file=True)
+    return stage_lines(lines, securities)
+
+
+def stage_lines(lines: DataFrame, securities: DataFrame) -> DataFrame:
+    """Resolve, mark and aggregate scanned lines (with one row per file).
+
+    ``lines`` carries ``file_id, etf_id, dt, landed_at, header_ok`` and the
+    six named cells, as :func:`scan_lines` gives with ``every_file``.
+    """
     lines = L.resolve_stock_ids(L.flag_cash_and_fx(lines), securities)
     staged = L.lot_columns(L.normalize_nulls(lines))
     return L.consolidate_lots(
@@ -329,7 +338,29 @@ def load_holdings(spark: SparkSession, store: HoldingsStore, files: DataFrame,
     completion record per loaded date.  Rerunning the same files appends
     nothing: their keys are already stored.
     """
-    staged = stage_files_once(files, securities, ignore)
+    return _load_staged(spark, store, stage_files_once(files, securities, ignore),
+                        securities, batch)
+
+
+def load_holdings_from_folder(spark: SparkSession, store: HoldingsStore, folder: str,
+                              securities: DataFrame, ignore: DataFrame,
+                              batch: str = "batch") -> DataFrame:
+    """The daily load over a landing folder of CSV files, read line by line.
+
+    Same rules and writes as :func:`load_holdings`; files are never held
+    whole in one task, so very large files load too.
+    """
+    lines = L.stamp_snapshot(scan_landing_dir(scan_landed_folder(spark, folder,
+                                                                 every_file=True)))
+    lines = exclude_ignored_funds(lines, ignore).select(
+        "file_id", "line_no", "etf_id", "dt", "landed_at", "header_ok",
+        "ticker", "name", "shares", "weight_pct", "market_value", "price")
+    staged = checkpoint(stage_lines(lines, securities))
+    return _load_staged(spark, store, staged, securities, batch)
+
+
+def _load_staged(spark: SparkSession, store: HoldingsStore, staged: DataFrame,
+                 securities: DataFrame, batch: str) -> DataFrame:
     outcomes = file_outcomes(staged, securities)
     # Per-batch records go to their own folder and are written once: a
     # batch replayed after a failure finds them committed and skips them.

@@ -14,7 +14,7 @@ A single file must fit in one task's memory.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.functions import text as T
@@ -173,3 +173,72 @@ def stream_landed_files(spark, folder: str, max_files_per_trigger: int | None =
     if archive_dir:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     return _as_file_records(reader.text(folder, wholetext=True))
+
+
+def scan_landed_folder(spark, folder: str, every_file: bool = False) -> DataFrame:
+    """Like ``scan_lines(read_landed_files(folder))``, with no file held whole.
+
+    Files are read line by line (splittable, so a very large file spreads
+    over many tasks).  Line numbers come from each split's position: the
+    lines are checkpointed so their order inside a split is fixed, each
+    split's line count gives its offset within the file (a table with one
+    row per split), and a line's number is its split offset plus its place
+    in the split.  Each file's header (the last non-blank line whose first
+    cell is ``Ticker``, else the first non-blank line) is found by a
+    per-file aggregate and joined back, and the data lines after it are
+    named by that header.  Adds ``path`` and ``landed_at``; with
+    ``every_file`` each file also gives one row with NULL ``line_no`` and a
+    ``header_ok`` column, as :func:`scan_lines` does.
+    """
+    from fundlens.session import checkpoint
+
+    raw = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(folder)
+    lines = checkpoint(raw.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_pos"),
+        F.col("value").alias("_text")))
+    file_key = ["path", "landed_at"]
+    blocks = lines.groupBy(*file_key, "_block").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+    earlier = (Window.partitionBy(*file_key).orderBy("_block")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    numbered = lines.join(blocks.drop("_n"), [*file_key, "_block"]).withColumn(
+        "line_no", (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("int"))
+    text = F.regexp_replace(F.col("_text"), "\r$", "")
+    text = F.when(F.col("line_no") == 1, F.regexp_replace(text, "^\\ufeff", "")).otherwise(text)
+    parsed = (numbered.withColumn("_text", text).where(~T.is_blank(F.col("_text")))
+              .select(*file_key, "line_no", T.csv_cells(F.col("_text")).alias("cells")))
+    parsed = checkpoint(parsed)
+    is_ticker = F.get(F.col("cells"), 0) == "Ticker"
+    headers = parsed.groupBy(*file_key).agg(
+        F.max(F.when(is_ticker, F.col("line_no"))).alias("_last_ticker"),
+        F.min("line_no").alias("_first_line"))
+    headers = headers.withColumn("_header_no", F.coalesce("_last_ticker", "_first_line"))
+    header_cells = (parsed.join(headers.select(*file_key, "_header_no"), file_key)
+                    .where(F.col("line_no") == F.col("_header_no"))
+                    .select(*file_key, "_header_no", F.col("cells").alias("_header")))
+    positions = {out: F.array_position(F.col("_header"), F.lit(name)).cast("int")
+                 for out, name in REQUIRED_COLUMNS.items()}
+    per_file = header_cells.withColumns({f"_pos_{k}": v for k, v in positions.items()})
+    ok = F.lit(True)
+    for k in REQUIRED_COLUMNS:
+        ok = ok & F.coalesce(F.col(f"_pos_{k}") > 0, F.lit(False))
+    per_file = per_file.withColumn("header_ok", ok).drop("_header")
+    data = (parsed.join(per_file, file_key)
+            .where(F.col("header_ok") & (F.col("line_no") > F.col("_header_no"))))
+    named = {k: T.null_if_empty(F.get(F.col("cells"), F.col(f"_pos_{k}") - 1))
+             for k in REQUIRED_COLUMNS}
+    file_id = F.xxhash64(F.col("path"), F.col("landed_at").cast("timestamp")).alias("file_id")
+    out = data.select(file_id, "line_no", *file_key, *[v.alias(k) for k, v in named.items()])
+    if not every_file:
+        return out
+    files = lines.select(*file_key).distinct().join(
+        per_file.select(*file_key, "header_ok"), file_key, "left")
+    sentinel = files.select(file_id, F.lit(None).cast("int").alias("line_no"), *file_key,
+                            F.coalesce(F.col("header_ok"), F.lit(False)).alias("header_ok"),
+                            *[F.lit(None).cast("string").alias(k) for k in REQUIRED_COLUMNS])
+    return (out.withColumn("header_ok", F.lit(True))
+            .select(*sentinel.columns).unionByName(sentinel))

@@ -52,3 +52,42 @@ def test_stream_over_raw_csv_loads_new_keys(spark, tmp_path):
     total = store.holdings(spark)
     assert total.count() > read_table(spark, d, "holdings").count()
     assert total.count() == total.select("etf_id", "stock_id", "dt").distinct().count()
+
+
+def test_split_reading_matches_whole_files(spark, tmp_path):
+    from fundlens.sources.landing import scan_landed_folder, scan_lines
+
+    _, root, _ = _land(tmp_path, "sf0.01")
+    whole = read_landed_files(spark, root)
+    want = sorted(map(tuple, scan_lines(whole, keep=["path"]).select(
+        "path", "line_no", "ticker", "name", "shares", "weight_pct", "market_value",
+        "price").collect()))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        split = scan_landed_folder(spark, root)
+        assert split.rdd.getNumPartitions() >= 1
+        got = sorted(map(tuple, split.select(
+            "path", "line_no", "ticker", "name", "shares", "weight_pct", "market_value",
+            "price").collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == want and got
+
+
+def test_folder_load_matches_whole_file_load(spark, tmp_path):
+    d, root, _ = _land(tmp_path, "sf0.01")
+    secs, ignore = read_table(spark, d, "securities"), read_table(spark, d, "ignore_list")
+    base = table_path(d, "holdings")
+    whole = ingest.load_holdings(spark, ingest.HoldingsStore(str(tmp_path / "a"), base),
+                                 read_landed_files(spark, root), secs, ignore)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        split = ingest.load_holdings_from_folder(
+            spark, ingest.HoldingsStore(str(tmp_path / "b"), base), root, secs, ignore)
+        got = sorted(tuple(r)[1:] for r in split.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    want = sorted(tuple(r)[1:] for r in whole.collect())
+    assert got == want and got
