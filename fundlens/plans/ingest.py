@@ -8,9 +8,9 @@ derived from it:
 * file outcomes (accepted, or the first reason for rejection),
 * accepted positions rounded to the stored precision,
 * rows to append: keys absent from the snapshot, the earliest landed file
-  winning, with new increasing ``holding_id`` values,
+  winning, with new unique ``holding_id`` values from a reserved range,
 * corrections (upsert): landed values replace stored ones, the latest
-  landed file winning.
+  landed file winning, published as a new version of the touched dates.
 
 A rejected file is rejected whole and never affects other files.
 """
@@ -28,11 +28,11 @@ from pyspark.sql import functions as F
 
 from fundlens.operators import lines as L
 from fundlens.operators.keys import first_per_key, max_value, number_rows_by_key
+from fundlens.plans.staging import SCAN_LANDING_DIR_SQL
 from fundlens.schemas import FILE_OUTCOME, HOLDINGS
 from fundlens.session import checkpoint, new_run_dir
 from fundlens.sources import fs
 from fundlens.sources.landing import scan_landed_folder, scan_landing_dir, scan_lines
-from fundlens.plans.staging import SCAN_LANDING_DIR_SQL
 from fundlens.sources.tables import read_table
 
 KEY = L.POSITION_KEY
@@ -228,9 +228,17 @@ def missing_fund_files(outcomes: DataFrame, fund_urls: DataFrame,
 class HoldingsStore:
     """Where the snapshot lives and where the load records its work.
 
-    ``root`` is a writable folder.  Appended rows go to ``root/holdings``
-    (partitioned by ``dt``); ``base`` optionally names a stored snapshot
-    that is read together with them but never written.
+    ``root`` is a writable folder the store owns:
+
+    * ``holdings/`` appended rows, partitioned by ``dt``;
+    * ``corrections/v=<n>/dt=<day>/`` corrected days, the latest version of
+      a day replacing its loaded rows;
+    * ``quarantine/batch=<b>/`` rejected files with their reasons;
+    * ``loaded_dates/batch=<b>/`` one completion record per loaded date;
+    * ``id_reservations/`` the holding-id ranges handed out.
+
+    ``base`` optionally names a stored snapshot that is read together with
+    the appended rows but never written.
     """
 
     root: str
