@@ -35,8 +35,12 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
 
 def anti_join_keys(batch: DataFrame, target: DataFrame,
                    keys: Sequence[str]) -> DataFrame:
-    """Rows of ``batch`` whose key is absent from ``target``."""
-    return batch.join(target.select(*keys).distinct(), list(keys), "left_anti")
+    """Rows of ``batch`` whose key is absent from ``target``.
+
+    An anti-join ignores repeated target keys, so no distinct step is
+    needed; only the key columns of ``target`` are read.
+    """
+    return batch.join(target.select(*keys), list(keys), "left_anti")
 
 
 def number_rows(df: DataFrame, order: Sequence[Column], start: int = 0,

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlens.operators.keys import first_per_key, max_value, number_rows
+from fundlens.operators.keys import anti_join_keys, first_per_key, max_value, number_rows
 
 MASTER_COLUMNS = ["id", "symbol", "name", "exchange", "country", "ipo_year"]
 ATTRIBUTES = ["name", "exchange", "country", "ipo_year"]
@@ -75,8 +75,7 @@ def feed_symbol_conflicts(feeds: DataFrame) -> DataFrame:
 def insert_if_absent(candidates: DataFrame, master: DataFrame,
                      order: list[F.Column]) -> DataFrame:
     """Candidates whose symbol is new, the first under ``order`` winning."""
-    fresh = (candidates.where(F.col("symbol").isNotNull())
-             .join(master.select("symbol"), "symbol", "left_anti"))
+    fresh = anti_join_keys(candidates.where(F.col("symbol").isNotNull()), master, ["symbol"])
     return first_per_key(fresh, ["symbol"], order)
 
 

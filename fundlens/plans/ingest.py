@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens.operators import lines as L
-from fundlens.operators.keys import first_per_key, max_value, number_rows_by_key
+from fundlens.operators.keys import (anti_join_keys, first_per_key, max_value,
+                                     number_rows_by_key)
 from fundlens.plans.staging import SCAN_LANDING_DIR_SQL
 from fundlens.schemas import FILE_OUTCOME, HOLDINGS
 from fundlens.session import checkpoint, new_run_dir
@@ -141,7 +142,7 @@ def rows_to_append(positions: DataFrame, holdings: DataFrame) -> DataFrame:
     winners = first_per_key(positions, KEY, [F.col("landed_at"), F.col("file_id")])
     dates = _touched_dates(winners)
     stored = holdings.where(F.col("dt").isin(dates) if dates else F.lit(False))
-    return winners.join(stored.select(*KEY), KEY, "left_anti")
+    return anti_join_keys(winners, stored, KEY)
 
 
 def with_holding_ids(rows: DataFrame, holdings: DataFrame) -> DataFrame:
