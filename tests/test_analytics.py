@@ -19,7 +19,7 @@ from tests.conftest import duck_rows, rows_of, tables_dir
     (an.stale_funds_job, an.STALE_FUNDS_SQL),
     (an.weight_drift_job, an.WEIGHT_DRIFT_SQL),
 ])
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
 def test_matches_sql(spark, job, sql, scale):
     d = tables_dir(scale)
     got = rows_of(job(spark, d))
@@ -37,8 +37,9 @@ def test_opened_closed_at_larger_scale(spark):
     assert stale == duck_rows(d, an.STALE_FUNDS_SQL) and stale
 
 
-def test_distinct_holders_within_error(spark):
-    d = tables_dir()
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_distinct_holders_within_error(spark, scale):
+    d = tables_dir(scale)
     exact = dict(duckdb.sql(f"select stock_id, count(distinct etf_id) from "
                             f"'{d}/holdings.parquet' group by 1").fetchall())
     got = dict((r[0], r[1]) for r in an.approx_distinct_holders_job(spark, d).collect())
@@ -48,8 +49,9 @@ def test_distinct_holders_within_error(spark):
         assert abs(got[k] - n) <= tol * n, (k, n, got[k])
 
 
-def test_quantiles_within_rank_error(spark):
-    d = tables_dir()
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_quantiles_within_rank_error(spark, scale):
+    d = tables_dir(scale)
     vals = defaultdict(list)
     for etf, mv in duckdb.sql(
             f"select etf_id, market_value from '{d}/holdings.parquet' "
