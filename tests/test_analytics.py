@@ -18,6 +18,7 @@ from tests.conftest import duck_rows, rows_of, tables_dir
     (an.fund_turnover_job, an.FUND_TURNOVER_SQL),
     (an.stale_funds_job, an.STALE_FUNDS_SQL),
     (an.weight_drift_job, an.WEIGHT_DRIFT_SQL),
+    (an.holdings_concentration_job, an.HOLDINGS_CONCENTRATION_SQL),
 ])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
 def test_matches_sql(spark, job, sql, scale):

@@ -31,3 +31,8 @@ def test_no_python_in_plans(spark, job):
     plan = _plan(job(spark, tables_dir("sf0.001")))
     for node in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "MapInPandas"):
         assert node not in plan
+
+
+def test_concentration_limits_before_the_shuffle(spark):
+    plan = _plan(analytics.holdings_concentration_job(spark, tables_dir("sf0.001")))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
