@@ -17,7 +17,7 @@ from fundlens.operators import changes as ch
 from fundlens.operators.keys import number_rows
 from fundlens.plans import publish as pub
 from fundlens.schemas import REPORT
-from fundlens.session import new_run_dir
+from fundlens.session import checkpoint, new_run_dir
 from fundlens.sources.tables import read_table
 
 REPORT_COLUMNS = [f.name for f in REPORT.fields]
@@ -103,9 +103,14 @@ def top_changes(holdings: DataFrame, securities: DataFrame, k: int = 5,
 
 def top_changes_history(holdings: DataFrame, securities: DataFrame, k: int = 5,
                         nulls_first: bool = True) -> DataFrame:
-    """The report for every snapshot date against the date before it."""
-    history = ch.position_change_history(holdings).select(
-        "etf_id", "stock_id", "dt", "shares_change", "market_val_change")
+    """The report for every snapshot date against the date before it.
+
+    The change history is checkpointed once: the ranked rows and the
+    per-fund counts of NULL and zero changes both read it, and without the
+    checkpoint each would shuffle the whole table for the lag again.
+    """
+    history = checkpoint(ch.position_change_history(holdings).select(
+        "etf_id", "stock_id", "dt", "shares_change", "market_val_change"))
     with_fund = history.join(ch.fund_labels(securities), "etf_id", "left")
     top = ch.top_k_per_fund(with_fund, k=k, group=["dt", "etf"], nulls_first=nulls_first)
     return _report(top, securities, dt_first=True)
