@@ -130,12 +130,22 @@ def url_path(url: Column) -> Column:
     return F.regexp_replace(no_origin, r"(?s)\?.*$", "")
 
 
+# HTML entities decoded in links: the named ones, and the numeric forms
+# (decimal and hex, either case) of characters that carry meaning in URLs.
+# ``&amp;`` comes last so that an escaped entity is decoded only once.
+_NUMERIC_ENTITIES = {"&": (38, "26"), "=": (61, "3d"), "/": (47, "2f"),
+                     "?": (63, "3f"), "%": (37, "25"), "#": (35, "23"), "'": (39, "27")}
+_NAMED_ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'")]
+
+
 def decode_entities(c: Column) -> Column:
-    """Decode the common named HTML entities; ``&amp;`` last."""
-    for entity, char in [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'),
-                         ("&#39;", "'"), ("&apos;", "'"), ("&amp;", "&")]:
+    """Decode the HTML entities that appear in links; ``&amp;`` last."""
+    for char, (dec, hexa) in _NUMERIC_ENTITIES.items():
+        pattern = rf"&#(?:0*{dec}|[xX]0*(?i:{hexa}));"
+        c = F.regexp_replace(c, pattern, char)
+    for entity, char in _NAMED_ENTITIES:
         c = F.replace(c, F.lit(entity), F.lit(char))
-    return c
+    return F.replace(c, F.lit("&amp;"), F.lit("&"))
 
 
 _ANCHOR = r"(?is)<a\b[^>]*>.*?</a>"

@@ -119,3 +119,9 @@ def test_fund_view_filters_and_relabels(spark):
     one = fund_changes_view(rows, "F2").collect()
     assert [r["Stock Symbol"] for r in one] == ["B"]
     assert fund_changes_view(rows).count() == 2
+
+
+def test_link_entities(spark):
+    got = _col(spark, ["a?x=1&amp;y=2", "a&#38;b&#x26;c&#X26;d", "p&#x3D;q&#47;r&#63;s",
+                       "&amp;lt;", "&#37;20"], T.decode_entities)
+    assert got == ["a?x=1&y=2", "a&b&c&d", "p=q/r?s", "&lt;", "%20"]
