@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from fundlens.operators import lines as L
 from fundlens.operators.keys import (anti_join_keys, first_per_key, max_value,
                                      number_rows_by_key)
+from fundlens.plans.publish import is_published, publish_folder
 from fundlens.plans.staging import SCAN_LANDING_DIR_SQL
 from fundlens.schemas import FILE_OUTCOME, HOLDINGS
 from fundlens.session import checkpoint, new_run_dir
@@ -301,9 +302,9 @@ class HoldingsStore:
         """Version folder holding the current rows of each corrected date."""
         latest = {}
         for version in fs.list_dirs(spark, self.corrections):
-            if not version.startswith("v="):
-                continue
             folder = os.path.join(self.corrections, version)
+            if not version.startswith("v=") or not is_published(spark, folder):
+                continue
             for part in fs.list_dirs(spark, folder):
                 if part.startswith("dt="):
                     latest[part[3:]] = folder
@@ -416,7 +417,7 @@ def apply_corrections(spark: SparkSession, store: HoldingsStore, files: DataFram
         return []
     staging = os.path.join(store.corrections, "_staging", uuid.uuid4().hex)
     merged.write.mode("error").partitionBy("dt").parquet(staging)
-    fs.rename(spark, staging, os.path.join(store.corrections, f"v={time.time_ns():020d}"))
+    publish_folder(spark, staging, os.path.join(store.corrections, f"v={time.time_ns():020d}"))
     return dates
 
 

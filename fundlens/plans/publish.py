@@ -1,9 +1,10 @@
 """Publishing result tables so readers never see a half-written version.
 
 Each write goes to a staging folder; once Spark has committed it, the
-folder is renamed into place as ``v=<sequence>`` in one step.  Readers pick
-the highest committed version, so they see either the previous or the new
-result, never a partial one.
+folder is renamed into place as ``v=<sequence>`` and then marked with an
+empty ``_PUBLISHED`` file.  Readers pick the highest marked version, so they
+see either the previous or the new result, never a partial one -- also on
+stores where a folder rename copies files one by one.
 """
 
 from __future__ import annotations
@@ -16,9 +17,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundlens.sources import fs
 
+PUBLISHED = "_PUBLISHED"
+
 
 def _versions(spark: SparkSession, root: str) -> list[str]:
-    return [d for d in fs.list_dirs(spark, root) if d.startswith("v=")]
+    return [d for d in fs.list_dirs(spark, root)
+            if d.startswith("v=") and is_published(spark, os.path.join(root, d))]
+
+
+def is_published(spark: SparkSession, folder: str) -> bool:
+    return fs.exists(spark, os.path.join(folder, PUBLISHED))
+
+
+def publish_folder(spark: SparkSession, staging: str, final: str) -> str:
+    """Move a committed staging folder into place and mark it published."""
+    fs.rename(spark, staging, final)
+    fs.touch(spark, os.path.join(final, PUBLISHED))
+    return final
 
 
 def publish(spark: SparkSession, df: DataFrame, root: str, fmt: str = "parquet") -> str:
@@ -26,9 +41,7 @@ def publish(spark: SparkSession, df: DataFrame, root: str, fmt: str = "parquet")
     staging = os.path.join(root, "_staging", uuid.uuid4().hex)
     df.write.mode("error").format(fmt).save(staging)
     version = f"v={time.time_ns():020d}"
-    final = os.path.join(root, version)
-    fs.rename(spark, staging, final)
-    return final
+    return publish_folder(spark, staging, os.path.join(root, version))
 
 
 def latest_version(spark: SparkSession, root: str) -> str | None:

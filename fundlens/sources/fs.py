@@ -45,3 +45,9 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
 def has_data(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is a committed Spark output folder."""
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file at ``path``."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.create(hpath, True).close()
