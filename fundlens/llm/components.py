@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from fundlens.session import checkpoint
 
 
+def root(parent, i: int) -> int:
+    """Follow ``parent`` from ``i`` to the end, shortening the way for later."""
+    while parent[i] != i:
+        parent[i] = parent[parent[i]]
+        i = parent[i]
+    return int(i)
+
+
 def _distinct_links(df: DataFrame) -> DataFrame:
     return df.where("hi <> lo").distinct()
 

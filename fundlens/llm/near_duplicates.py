@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens.llm import words
-from fundlens.llm.components import connected_components
+from fundlens.llm.components import connected_components, root
 from fundlens.llm.tables import keep, read, tiles
 
 SKETCH_BITS = 1024
@@ -91,13 +91,6 @@ def _sketcher(shingle_words: int, bands: int, rows: int):
     return sketch
 
 
-def _root(parent: list[int], i: int) -> int:
-    while parent[i] != i:
-        parent[i] = parent[parent[i]]
-        i = parent[i]
-    return i
-
-
 def _linker(shingle_words: int, percent: int, samples: int):
     most = differing_bits(percent / 100 - SKETCH_MARGIN, samples)
 
@@ -116,13 +109,13 @@ def _linker(shingle_words: int, percent: int, samples: int):
                 near &= part[i + 1:] != part[i]
             found = np.flatnonzero(near)
             for j in found[np.argsort(apart[found])] + i + 1:
-                a, b = _root(parent, i), _root(parent, int(j))
+                a, b = root(parent, i), root(parent, int(j))
                 if a == b:
                     continue
                 both = len(np.intersect1d(sets[at[i]:at[i + 1]], sets[at[j]:at[j + 1]], assume_unique=True))
                 if 100 * both >= percent * (size[i] + size[j] - both):
                     parent[max(a, b)] = min(a, b)
-        roots = np.array([_root(parent, i) for i in range(len(ids))], np.int64)
+        roots = np.array([root(parent, i) for i in range(len(ids))], np.int64)
         linked = roots != np.arange(len(ids))
         return pa.table({"a": pa.array(ids[linked], pa.int64()), "b": pa.array(ids[roots[linked]], pa.int64())})
     return link

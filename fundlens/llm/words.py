@@ -58,20 +58,25 @@ def utf8(column: pa.Array) -> Texts:
     return Texts(np.frombuffer(data, np.uint8)[at[0]:at[-1]], at - at[0])
 
 
-def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 2_000_000) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows whose texts hold about ``max_bytes``.
+def runs(texts: pa.Array, max_bytes: int = 2_000_000) -> Iterator[slice]:
+    """Cut a column into runs of rows whose texts hold about ``max_bytes``.
 
     Bounds the working memory; a longer text makes up a run of its own.
     """
-    at = utf8(batch.column(column)).at
-    first = 0
-    while first < batch.num_rows:
+    at, first = utf8(texts).at, 0
+    while first < len(texts):
         last = int(np.searchsorted(at, at[first] + max_bytes, side="right")) - 1
-        last = min(max(last, first + 1), batch.num_rows)
-        yield batch.slice(first, last - first)
+        last = min(max(last, first + 1), len(texts))
+        yield slice(first, last)
         first = last
 
 
+def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into parts by the size of the texts in ``column``."""
+    for run in runs(batch.column(column)):
+        yield batch.slice(run.start, run.stop - run.start)
+
+
 class Spans(NamedTuple):
     """Runs of bytes; those of text ``i`` are numbered ``first[i]`` to ``first[i + 1]``."""
 
