@@ -58,7 +58,7 @@ def utf8(column: pa.Array) -> Texts:
     return Texts(np.frombuffer(data, np.uint8)[at[0]:at[-1]], at - at[0])
 
 
-def runs(texts: pa.Array, max_bytes: int = 2_000_000) -> Iterator[slice]:
+def runs(texts: pa.Array, max_bytes: int = 1_000_000) -> Iterator[slice]:
     """Cut a column into runs of rows whose texts hold about ``max_bytes``.
 
     Bounds the working memory; a longer text makes up a run of its own.
