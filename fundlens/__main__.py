@@ -12,6 +12,7 @@ is written as a new Parquet folder (an existing folder is never replaced).
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from fundlens.plans import analytics, ingest, master, registry, report, staging
@@ -36,6 +37,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", help="job name, or 'list'")
     parser.add_argument("tables", nargs="?", help="folder of stored tables")
     parser.add_argument("--output", help="write the result here as Parquet")
+    parser.add_argument("--store", help="folder that keeps what loading jobs write, for later runs")
     parser.add_argument("--master", help="Spark master URL (default: from the environment)")
     parser.add_argument("--rows", type=int, default=20, help="rows to print")
     args = parser.parse_args(argv)
@@ -46,7 +48,10 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in jobs or not args.tables:
         parser.error(f"unknown job or missing tables folder; try: {sys.argv[0]} list")
     spark = get_session(master=args.master)
-    result = jobs[args.job](spark, args.tables)
+    job = jobs[args.job]
+    if args.store and "store_root" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} writes to no store")
+    result = job(spark, args.tables, **({"store_root": args.store} if args.store else {}))
     if args.output:
         result.write.mode("error").parquet(args.output)
     else:

@@ -51,11 +51,6 @@ def csv_cells(line: Column) -> Column:
     return F.transform(raw, unquote)
 
 
-def first_cell_is(line: Column, value: str) -> Column:
-    """True when the first CSV cell of ``line`` equals ``value`` exactly."""
-    return F.get(csv_cells(line), 0) == F.lit(value)
-
-
 def null_if_empty(c: Column) -> Column:
     return F.when(c != "", c)
 
@@ -95,8 +90,8 @@ def parse_decimal(c: Column, precision: int = 24, scale: int = 6) -> Column:
 
 
 def unparseable(c: Column) -> Column:
-    """True when there is text and it is not a number."""
-    return c.isNotNull() & ~F.coalesce(is_number(c), F.lit(False))
+    """True when there is text and it is no number, or one too large to store."""
+    return c.isNotNull() & parse_decimal(c).isNull()
 
 
 def percent_to_fraction(c: Column) -> Column:
@@ -130,27 +125,34 @@ def url_path(url: Column) -> Column:
     return F.regexp_replace(no_origin, r"(?s)\?.*$", "")
 
 
-# HTML entities decoded in links: the named ones, and the numeric forms
-# (decimal and hex, either case) of characters that carry meaning in URLs.
-# ``&amp;`` comes last so that an escaped entity is decoded only once.
-_NUMERIC_ENTITIES = {"&": (38, "26"), "=": (61, "3d"), "/": (47, "2f"),
-                     "?": (63, "3f"), "%": (37, "25"), "#": (35, "23"), "'": (39, "27")}
-_NAMED_ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'")]
+# HTML's named entities for characters that may stand in a link.
+_NAMED_ENTITIES = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'"}
+_ENTITY = r"&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|amp|lt|gt|quot|apos);"
+
+
+def _entity_char(entity: Column) -> Column:
+    """The character of one entity; an impossible code stays as it is."""
+    digits = F.regexp_extract(entity, "([0-9A-Fa-f]+);$", 1)
+    code = F.conv(digits, 10, 16)
+    code = F.lpad(F.when(entity.rlike("^&#[xX]"), digits).otherwise(code), 8, "0")
+    named = F.lit(None).cast("string")
+    for name, char in _NAMED_ENTITIES.items():
+        named = F.when(entity == f"&{name};", char).otherwise(named)
+    possible = (F.upper(code) <= "0010FFFF") & ~F.upper(code).between("0000D800", "0000DFFF")
+    numeric = F.when(possible, F.decode(F.unhex(code), "UTF-32")).otherwise(entity)
+    return F.when(entity.startswith("&#"), numeric).otherwise(named)
 
 
 def decode_entities(c: Column) -> Column:
-    """Decode the HTML entities that appear in links; ``&amp;`` last."""
-    for char, (dec, hexa) in _NUMERIC_ENTITIES.items():
-        pattern = rf"&#(?:0*{dec}|[xX]0*(?i:{hexa}));"
-        c = F.regexp_replace(c, pattern, char)
-    for entity, char in _NAMED_ENTITIES:
-        c = F.replace(c, F.lit(entity), F.lit(char))
-    return F.replace(c, F.lit("&amp;"), F.lit("&"))
+    """Decode the HTML entities of a link, each once."""
+    between, found = F.split(c, _ENTITY, -1), F.regexp_extract_all(c, F.lit(_ENTITY), 0)
+    return F.array_join(F.zip_with(between, found, lambda plain, entity: F.concat(
+        plain, F.when(entity.isNull(), "").otherwise(_entity_char(entity)))), "")
 
 
 _ANCHOR = r"(?is)<a\b[^>]*>.*?</a>"
 _ANCHOR_TEXT = r"(?is)^<a\b[^>]*>(.*)</a>$"
-_HREF = r"""(?is)^<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))"""
+_HREF = r"""(?is)^<a\b[^>]*?\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))"""
 
 
 def anchor_text(anchor: Column) -> Column:

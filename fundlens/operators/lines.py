@@ -125,29 +125,6 @@ def lot_columns(normal: DataFrame) -> DataFrame:
     })
 
 
-def counted_lots(lines: DataFrame) -> DataFrame:
-    """Lines that count as lots, with parsed measures and a ``bad`` flag.
-
-    A lot has a ticker, is not cash, resolves to a security and has all
-    four measures.  ``bad`` marks a lot with a measure that is not a number;
-    one such lot rejects its whole file.
-    """
-    normal = normalize_nulls(lines)
-    lots = normal.where(F.col("ticker").isNotNull() & ~F.col("is_cash")
-                        & F.col("stock_id").isNotNull())
-    for c in MEASURES:
-        lots = lots.where(F.col(c).isNotNull())
-    bad = F.lit(False)
-    for c in MEASURES:
-        bad = bad | T.unparseable(F.col(c))
-    return percent_to_fraction(lots).withColumns({
-        "shares": T.parse_decimal(F.col("shares")),
-        "market_value": T.parse_decimal(F.col("market_value")),
-        "price": T.parse_decimal(F.col("price")),
-        "bad": bad,
-    })
-
-
 def consolidate_lots(lots: DataFrame, group: list[str] | None = None) -> DataFrame:
     """Sum the lots of one security in one file into one position.
 

@@ -84,13 +84,24 @@ def stage_lines(lines: DataFrame, securities: DataFrame) -> DataFrame:
     ``lines`` carries ``file_id, etf_id, dt, landed_at, header_ok`` and the
     six named cells, as :func:`scan_lines` gives with ``every_file``.
     """
-    lines = L.resolve_stock_ids(L.flag_cash_and_fx(lines), securities)
-    staged = L.lot_columns(L.normalize_nulls(lines))
     return L.consolidate_lots(
-        staged, group=["file_id", "etf_id", "dt", "landed_at", "header_ok", "lot",
+        checked_lines(lines, securities), group=["file_id", "etf_id", "dt", "landed_at", "header_ok", "lot",
                        "stock_id"])
 
 
+def checked_lines(lines: DataFrame, securities: DataFrame) -> DataFrame:
+    """Lines with their security, whether they are lots, and whether they are bad."""
+    lines = L.resolve_stock_ids(L.flag_cash_and_fx(lines), securities)
+    return L.lot_columns(L.normalize_nulls(lines))
+
+
+def validate_files(files: DataFrame, securities: DataFrame) -> DataFrame:
+    """The outcome of every landed file, aggregated straight from its lines."""
+    lines = scan_lines(L.stamp_snapshot(scan_landing_dir(files)),
+                       keep=["etf_id", "dt", "landed_at"], every_file=True)
+    return file_outcomes(checked_lines(lines, securities), securities)
+
+
 def stage_files_once(files: DataFrame, securities: DataFrame,
                      ignore: DataFrame | None = None,
                      run_date: _dt.date | None = None) -> DataFrame:
@@ -141,7 +152,7 @@ def rows_to_append(positions: DataFrame, holdings: DataFrame) -> DataFrame:
     touches those partitions alone.
     """
     winners = first_per_key(positions, KEY, [F.col("landed_at"), F.col("file_id")])
-    dates = _touched_dates(winners)
+    dates = _touched_dates(positions)
     stored = holdings.where(F.col("dt").isin(dates) if dates else F.lit(False))
     return anti_join_keys(winners, stored, KEY)
 
@@ -234,9 +245,10 @@ class HoldingsStore:
 
     * ``holdings/`` appended rows, partitioned by ``dt``;
     * ``corrections/v=<n>/dt=<day>/`` corrected days, the latest version of
-      a day replacing its loaded rows;
+      a day replacing the rows loaded before it;
     * ``quarantine/batch=<b>/`` rejected files with their reasons;
-    * ``loaded_dates/batch=<b>/`` one completion record per loaded date;
+    * ``loaded_dates/batch=<b>/`` one completion record per loaded date.
+      Each load adds its own records, so a repeated load repeats some;
     * ``id_reservations/`` the holding-id ranges handed out.
 
     ``base`` optionally names a stored snapshot that is read together with
@@ -284,13 +296,15 @@ class HoldingsStore:
         record.write.mode("append").parquet(self.id_reservations)
         return start
 
-    def _loaded(self, spark: SparkSession) -> DataFrame:
+    def _loaded(self, spark: SparkSession, recorded_only: bool) -> DataFrame:
         parts = []
         if self.base:
             parts.append(spark.read.schema(HOLDINGS).parquet(self.base))
         if fs.exists(spark, self.appended):
-            parts.append(spark.read.schema(HOLDINGS).parquet(self.appended)
-                         .select(*HOLDING_COLUMNS))
+            appended = spark.read.schema(HOLDINGS).parquet(self.appended)
+            if recorded_only:
+                appended = appended.join(self.completed_dates(spark), "dt", "left_semi")
+            parts.append(appended.select(*HOLDING_COLUMNS))
         if not parts:
             return spark.createDataFrame([], HOLDINGS)
         out = parts[0]
@@ -310,22 +324,24 @@ class HoldingsStore:
                     latest[part[3:]] = folder
         return latest
 
-    def holdings(self, spark: SparkSession) -> DataFrame:
-        """The current snapshot: loaded rows, with corrected dates replaced."""
-        loaded = self._loaded(spark)
+    def holdings(self, spark: SparkSession, recorded_only: bool = False) -> DataFrame:
+        """The current snapshot.
+
+        A corrected date has the rows of its latest correction and those
+        loaded since.  With ``recorded_only``, appended rows count only if the
+        load of their date is recorded as complete.
+        """
+        loaded = self._loaded(spark, recorded_only)
         latest = self._latest_corrections(spark)
         if not latest:
             return loaded
-        corrected = sorted(latest)
-        out = loaded.where(~F.col("dt").isin(corrected))
-        by_folder: dict[str, list[str]] = {}
-        for day, folder in latest.items():
-            by_folder.setdefault(folder, []).append(day)
-        for folder, days in sorted(by_folder.items()):
-            rows = (spark.read.schema(HOLDINGS).parquet(folder)
-                    .where(F.col("dt").isin(days)).select(*HOLDING_COLUMNS))
-            out = out.unionByName(rows)
-        return out
+        corrected = (spark.read.schema(HOLDINGS).option("basePath", self.corrections)
+                     .parquet(*[os.path.join(folder, f"dt={day}") for day, folder in sorted(latest.items())])
+                     .select(*HOLDING_COLUMNS))
+        touched = F.col("dt").isin([_dt.date.fromisoformat(day) for day in latest])
+        since = anti_join_keys(loaded.where(touched), corrected, KEY)
+        return (loaded.where(~touched).unionByName(corrected)
+                .unionByName(since.select(*HOLDING_COLUMNS)))
 
     def completed_dates(self, spark: SparkSession) -> DataFrame:
         if not fs.exists(spark, self.loaded_dates):
@@ -335,7 +351,7 @@ class HoldingsStore:
     def rejected_files(self, spark: SparkSession) -> DataFrame:
         if not fs.exists(spark, self.quarantine):
             return spark.createDataFrame([], FILE_OUTCOME)
-        return spark.read.parquet(self.quarantine)
+        return spark.read.parquet(self.quarantine).distinct()
 
 
 def load_holdings(spark: SparkSession, store: HoldingsStore, files: DataFrame,
@@ -371,33 +387,33 @@ def load_holdings_from_folder(spark: SparkSession, store: HoldingsStore, folder:
 
 def _load_staged(spark: SparkSession, store: HoldingsStore, staged: DataFrame,
                  securities: DataFrame, batch: str) -> DataFrame:
-    outcomes = file_outcomes(staged, securities)
-    # Per-batch records go to their own folder and are written once: a
-    # batch replayed after a failure finds them committed and skips them.
-    _write_once(spark, outcomes.where(~F.col("accepted")),
-                os.path.join(store.quarantine, f"batch={batch}"))
+    outcomes = checkpoint(file_outcomes(staged, securities))
+    write_quarantine(store, outcomes, batch)
     stored = store.holdings(spark)
     fresh = checkpoint(rows_to_append(accepted_positions(staged, outcomes), stored))
     start = store.reserve_ids(spark, fresh.count(), f"load {batch}")
     rows = number_rows_by_key(fresh, KEY, start=start,
                               name="holding_id").select(*HOLDING_COLUMNS)
-    rows.write.mode("append").partitionBy("dt").parquet(store.appended)
+    # Rows of one date go to few files; adaptive execution splits large dates.
+    (rows.hint("rebalance", F.col("dt")).write.mode("append").partitionBy("dt")
+     .parquet(store.appended))
+    # Every accepted file's date is recorded, also when an earlier attempt
+    # appended its rows and stopped before this record.
+    loaded = outcomes.where("accepted").select("dt").distinct()
+    (loaded.withColumn("loaded_at", F.current_timestamp()).write.mode("append")
+     .parquet(os.path.join(store.loaded_dates, f"batch={batch}")))
     # One writer appends at a time and its ids all lie above ``start``, so
-    # the batch reads back by its id range.
-    written = (spark.read.schema(HOLDINGS).parquet(store.appended)
-               .where(F.col("holding_id") > F.lit(start)).select(*HOLDING_COLUMNS))
-    dates = sorted({r[0] for r in written.select("dt").distinct().collect()})
-    if dates:
-        loaded = spark.createDataFrame([(d,) for d in dates], "dt date")
-        _write_once(spark, loaded.withColumn("loaded_at", F.current_timestamp()),
-                    os.path.join(store.loaded_dates, f"batch={batch}"))
-    return written
+    # the batch reads back by its id range, within its own dates.
+    dates = _touched_dates(fresh)
+    return (spark.read.schema(HOLDINGS).parquet(store.appended)
+            .where(F.col("dt").isin(dates) if dates else F.lit(False))
+            .where(F.col("holding_id") > F.lit(start)).select(*HOLDING_COLUMNS))
 
 
-def _write_once(spark: SparkSession, df: DataFrame, path: str) -> None:
-    """Write ``df`` to ``path`` unless a committed write is already there."""
-    if not fs.has_data(spark, path):
-        df.write.mode("append").parquet(path)
+def write_quarantine(store: HoldingsStore, outcomes: DataFrame, batch: str) -> None:
+    """Record the rejected files of a load with their reasons."""
+    (outcomes.where(~F.col("accepted")).write.mode("append")
+     .parquet(os.path.join(store.quarantine, f"batch={batch}")))
 
 
 def apply_corrections(spark: SparkSession, store: HoldingsStore, files: DataFrame,
@@ -427,18 +443,30 @@ def _tables(spark: SparkSession, tables_dir: str, *names: str):
     return [read_table(spark, tables_dir, n) for n in names]
 
 
-def ingest_holdings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load all landed files against the stored snapshot; the appended rows."""
+def _store(spark: SparkSession, tables_dir: str, store_root: str | None, label: str) -> HoldingsStore:
+    return HoldingsStore(root=store_root or new_run_dir(spark, label),
+                         base=os.path.join(tables_dir, "holdings.parquet"))
+
+
+def ingest_holdings_job(spark: SparkSession, tables_dir: str,
+                        store_root: str | None = None) -> DataFrame:
+    """Load all landed files against the stored snapshot; the appended rows.
+
+    With ``store_root`` the rows stay in that store, and a second run adds none.
+    """
     files, securities, ignore = _tables(spark, tables_dir, "holding_files",
                                         "securities", "ignore_list")
-    store = HoldingsStore(root=new_run_dir(spark, "ingest"),
-                          base=os.path.join(tables_dir, "holdings.parquet"))
+    store = _store(spark, tables_dir, store_root, "ingest")
     return load_holdings(spark, store, files, securities, ignore)
 
 
-def validate_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def validate_batch_job(spark: SparkSession, tables_dir: str,
+                       store_root: str | None = None) -> DataFrame:
+    """Every landed file's outcome; rejected files are recorded in the store."""
     files, securities = _tables(spark, tables_dir, "holding_files", "securities")
-    return file_outcomes(stage_files_once(files, securities), securities)
+    outcomes = checkpoint(validate_files(files, securities))
+    write_quarantine(_store(spark, tables_dir, store_root, "validate"), outcomes, "validation")
+    return outcomes
 
 
 def rejection_summary(outcomes: DataFrame) -> DataFrame:
@@ -450,13 +478,13 @@ def rejection_summary(outcomes: DataFrame) -> DataFrame:
 
 def rejection_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     files, securities = _tables(spark, tables_dir, "holding_files", "securities")
-    return rejection_summary(file_outcomes(stage_files_once(files, securities), securities))
+    return rejection_summary(validate_files(files, securities))
 
 
 def missing_fund_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     files, securities, fund_urls, ignore = _tables(
         spark, tables_dir, "holding_files", "securities", "fund_urls", "ignore_list")
-    outcomes = file_outcomes(stage_files_once(files, securities), securities)
+    outcomes = checkpoint(validate_files(files, securities))
     return missing_fund_files(outcomes, fund_urls, ignore)
 
 
@@ -467,12 +495,12 @@ def _accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accepted_positions(staged, file_outcomes(staged, securities))
 
 
-def upsert_holdings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def upsert_holdings_job(spark: SparkSession, tables_dir: str,
+                        store_root: str | None = None) -> DataFrame:
     """Apply the landed files as corrections; the whole table afterwards."""
     files, securities, ignore = _tables(spark, tables_dir, "holding_files",
                                         "securities", "ignore_list")
-    store = HoldingsStore(root=new_run_dir(spark, "upsert-holdings"),
-                          base=os.path.join(tables_dir, "holdings.parquet"))
+    store = _store(spark, tables_dir, store_root, "upsert-holdings")
     apply_corrections(spark, store, files, securities, ignore)
     return store.holdings(spark)
 

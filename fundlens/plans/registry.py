@@ -66,8 +66,9 @@ def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "fund_pages")
 
 
-def build_url_registry_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = new_run_dir(spark, "registry")
+def build_url_registry_job(spark: SparkSession, tables_dir: str,
+                           store_root: str | None = None) -> DataFrame:
+    root = store_root or new_run_dir(spark, "registry")
     registry = LayeredTable(FUND_URLS, os.path.join(root, "fund_urls"),
                             base=table_path(tables_dir, "fund_urls"))
     return build_url_registry(spark, registry, _pages(spark, tables_dir),

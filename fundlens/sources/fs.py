@@ -31,6 +31,20 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
                   if st.isDirectory())
 
 
+def empty_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
+    """Path and modification time (ms) of every empty file below ``folder``.
+
+    Spark's readers skip them, so only a listing shows that they landed.
+    """
+    fs, hpath = _fs_and_path(spark, folder)
+    files, found = fs.listFiles(hpath, True), []
+    while files.hasNext():
+        status = files.next()
+        if not status.getLen() and not status.getPath().getName().startswith(("_", ".")):
+            found.append((status.getPath().toUri().toString(), status.getModificationTime()))
+    return found
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     """Move ``src`` to ``dst``; a folder rename is a single step."""
     fs, src_path = _fs_and_path(spark, src)
@@ -42,11 +56,6 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not rename {src} to {dst}")
 
 
-def has_data(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` is a committed Spark output folder."""
-    return exists(spark, path.rstrip("/") + "/_SUCCESS")
-
-
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file at ``path``."""
     fs, hpath = _fs_and_path(spark, path)

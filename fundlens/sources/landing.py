@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.functions import text as T
+from fundlens.sources import fs
 
 # Header names of the columns a holdings file must have, by output column.
 REQUIRED_COLUMNS = {
@@ -140,6 +141,12 @@ def scan_holdings_csv(files: DataFrame) -> DataFrame:
     return scan_lines(files).select("file_id", "line_no", *REQUIRED_COLUMNS)
 
 
+def _empty_files(spark, folder: str) -> DataFrame:
+    """``path`` and ``landed_at`` of landed files without any content."""
+    found = spark.createDataFrame(fs.empty_files(spark, folder), "path string, landed_ms long")
+    return found.select("path", F.timestamp_millis("landed_ms").cast("timestamp_ntz").alias("landed_at"))
+
+
 def _as_file_records(raw: DataFrame) -> DataFrame:
     path = F.col("_metadata.file_path")
     landed = F.col("_metadata.file_modification_time")
@@ -157,14 +164,18 @@ def read_landed_files(spark, folder: str) -> DataFrame:
     same parser as the stored landing table.
     """
     raw = spark.read.option("recursiveFileLookup", True).text(folder, wholetext=True)
-    return _as_file_records(raw)
+    empty = _empty_files(spark, folder).select(
+        F.xxhash64("path", F.col("landed_at").cast("timestamp")).alias("file_id"), "path", "landed_at",
+        F.lit("").alias("body"))
+    return _as_file_records(raw).unionByName(empty)
 
 
 def stream_landed_files(spark, folder: str, max_files_per_trigger: int | None = None,
                         archive_dir: str | None = None) -> DataFrame:
     """The landed CSV files under ``folder`` as a stream of file records.
 
-    A file stream skips paths it has already seen, so landing folders
+    A file stream doesn't report empty files; :func:`read_landed_files` does.
+    It skips paths it has already seen, so landing folders
     should be per day (``dt=YYYY-MM-DD/``) rather than reusing file names.
     """
     reader = spark.readStream.option("recursiveFileLookup", True)
@@ -235,7 +246,7 @@ def scan_landed_folder(spark, folder: str, every_file: bool = False) -> DataFram
     out = data.select(file_id, "line_no", *file_key, *[v.alias(k) for k, v in named.items()])
     if not every_file:
         return out
-    files = lines.select(*file_key).distinct().join(
+    files = lines.select(*file_key).distinct().union(_empty_files(spark, folder)).join(
         per_file.select(*file_key, "header_ok"), file_key, "left")
     sentinel = files.select(file_id, F.lit(None).cast("int").alias("line_no"), *file_key,
                             F.coalesce(F.col("header_ok"), F.lit(False)).alias("header_ok"),

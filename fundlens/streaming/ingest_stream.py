@@ -8,8 +8,8 @@ in arrival order and each micro-batch runs the daily load
 * progress lives in the stream checkpoint, so a stopped stream restarts
   where it left off;
 * a micro-batch replayed after a failure appends nothing, because the
-  load only appends keys the snapshot does not have yet, and its
-  quarantine and completion records are overwritten per batch;
+  load only appends keys the snapshot does not have yet; it records its
+  rejected files and loaded dates again, which readers tolerate;
 * processed landing files can be moved to an archive folder;
 * the earliest landed file wins a key: within a micro-batch by landing
   time, and across micro-batches because the file source takes landing

@@ -15,29 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens.plans import publish as pub
-from fundlens.plans.ingest import HOLDING_COLUMNS, HoldingsStore, load_holdings
+from fundlens.plans.ingest import HoldingsStore, load_holdings
 from fundlens.plans.report import top_changes
-from fundlens.schemas import HOLDINGS, REPORT
+from fundlens.schemas import REPORT
 from fundlens.session import new_run_dir
-from fundlens.sources import fs
 from fundlens.sources.tables import read_table, table_path
 
 
 def completed_snapshot(spark: SparkSession, store: HoldingsStore) -> DataFrame:
-    """Stored rows plus appended rows of dates whose load is recorded."""
-    parts = []
-    if store.base:
-        parts.append(spark.read.schema(HOLDINGS).parquet(store.base))
-    if fs.exists(spark, store.appended):
-        done = store.completed_dates(spark).select("dt").distinct()
-        appended = spark.read.schema(HOLDINGS).parquet(store.appended).select(*HOLDING_COLUMNS)
-        parts.append(appended.join(done, "dt", "left_semi").select(*HOLDING_COLUMNS))
-    if not parts:
-        return spark.createDataFrame([], HOLDINGS)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """The current snapshot, with appended rows only of dates whose load is recorded."""
+    return store.holdings(spark, recorded_only=True)
 
 
 def is_loaded(spark: SparkSession, store: HoldingsStore, dt) -> bool:
@@ -64,9 +51,10 @@ def refresh_report(spark: SparkSession, store: HoldingsStore, securities: DataFr
     return spark.read.schema(REPORT).parquet(path)
 
 
-def refresh_on_completion_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def refresh_on_completion_job(spark: SparkSession, tables_dir: str,
+                              store_root: str | None = None) -> DataFrame:
     """Load the landed files, then refresh the report once the load is recorded."""
-    root = new_run_dir(spark, "refresh")
+    root = store_root or new_run_dir(spark, "refresh")
     store = HoldingsStore(root=root, base=table_path(tables_dir, "holdings"))
     securities = read_table(spark, tables_dir, "securities")
     appended = load_holdings(spark, store, read_table(spark, tables_dir, "holding_files"),
