@@ -15,11 +15,11 @@ import argparse
 import inspect
 import sys
 
-from fundlens.plans import analytics, ingest, master, registry, report, staging
+from fundlens.plans import analytics, ingest, master, registry, report, series, staging
 from fundlens.session import get_session
 from fundlens.streaming import refresh
 
-_MODULES = [report, analytics, staging, ingest, master, registry, refresh]
+_MODULES = [report, analytics, series, staging, ingest, master, registry, refresh]
 
 
 def available_jobs() -> dict:

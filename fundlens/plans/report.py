@@ -90,12 +90,13 @@ def top_changes(holdings: DataFrame, securities: DataFrame, k: int = 5,
     """Each fund's top ``k`` share changes between the two latest dates.
 
     Plan: two literal date filters at the scan, one shuffle by position for
-    the lag, the fund label joined before ranking (the rank groups by fund
-    symbol), a per-task group limit before the rank shuffle, and the
-    security label joined to the few surviving rows.
+    the lag, whose result is checkpointed as both the ranking and the counts
+    of NULL and zero changes read it, the fund label joined before ranking
+    (the rank groups by fund symbol), a per-task group limit before the rank
+    shuffle, and the security label joined to the few surviving rows.
     """
     latest, previous = ch.snapshot_date_values(holdings)
-    deltas = ch.position_deltas(holdings, latest, previous)
+    deltas = checkpoint(ch.position_deltas(holdings, latest, previous))
     with_fund = deltas.join(ch.fund_labels(securities), "etf_id", "left")
     top = ch.top_k_per_fund(with_fund, k=k, nulls_first=nulls_first, by=by)
     return _report(top, securities)

@@ -3,6 +3,7 @@ and no plan runs Python per row."""
 
 import pytest
 
+from fundlens.operators import changes
 from fundlens.plans import analytics, ingest, report, staging
 from fundlens.sources.tables import read_table
 from tests.conftest import tables_dir
@@ -15,9 +16,12 @@ def _plan(df) -> str:
 
 def test_top_changes_plan(spark):
     d = tables_dir()
-    df = report.top_changes(read_table(spark, d, "holdings"), read_table(spark, d, "securities"))
-    plan = _plan(df)
+    holdings = read_table(spark, d, "holdings")
+    plan = _plan(report.top_changes(holdings, read_table(spark, d, "securities")))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+    assert "holdings.parquet" not in plan  # the changes are computed once, before
+    plan = _plan(changes.position_deltas(holdings, *changes.snapshot_date_values(holdings)))
+    assert plan.count("Exchange hashpartitioning(etf_id") == plan.count("Initial Plan") + 1
     assert "DataFilters: [dt#" in plan or "PushedFilters: [In(dt" in plan
     scan = [line for line in plan.splitlines() if "holdings.parquet" in line][0]
     assert "average_price" not in scan and "holding_id" not in scan
