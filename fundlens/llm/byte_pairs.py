@@ -118,7 +118,7 @@ class Encoder:
     def _learn(self, new: list[str]) -> None:
         if len(self.known) > KEPT_CHUNKS:
             self.known.clear()
-        if len(self.neighbours) > 10 * KEPT_CHUNKS:
+        if len(self.neighbours) > 2 * KEPT_CHUNKS:
             self.neighbours.clear()
         raw = [p.encode().decode("latin-1") for p in new]
         text = BORDER.join(raw) + BORDER
