@@ -6,8 +6,9 @@
    many samples differ, most precisely for very similar sets.
 2. Documents with equal sets are one class and go on as one document.
 3. In each band, documents with equal samples are linked to the smallest and
-   the largest id among them (never to each other), and their sketches
-   drop links between dissimilar ones.  What stays connected is a family.
+   the largest id among them, and their sketches drop links between
+   dissimilar ones.  Those like neither of the two are compared with each
+   other, again by sketches.  What stays connected is a family.
 4. Families are compared inside tiles of bounded size: sketches propose pairs,
    the full shingle sets confirm them, and a tile returns only as many links
    as connect its documents.
@@ -19,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,8 @@ FAMILY_SIMILARITY = 0.5
 SKETCH_MARGIN = 0.1
 #: Shingles in one part of a family, at most about.
 TILE_SHINGLES = 1_000_000
+#: Documents in one part of a band bucket, about, where sketches alone are compared.
+TILE_SKETCHES = 4000
 
 
 def differing_bits(similarity: float, samples: int) -> float:
@@ -91,33 +95,48 @@ def _sketcher(shingle_words: int, bands: int, rows: int):
     return sketch
 
 
-def _linker(shingle_words: int, percent: int, samples: int):
-    most = differing_bits(percent / 100 - SKETCH_MARGIN, samples)
-
-    def link(table: pa.Table) -> pa.Table:
-        """Links that connect the tile's documents just as all its similar pairs would."""
-        ids, part = table.column("doc_id").to_numpy(), table.column("part").to_numpy()
-        sets, at = words.shingle_sets(table.column("text").combine_chunks(), shingle_words)
-        sketches, size = odd_sketches(minhash(sets, at, samples)), np.diff(at)
-        across = table.column("tile_a")[0].as_py() != table.column("tile_b")[0].as_py()
-        parent = list(range(len(ids)))
-        for i in range(len(ids) - 1):
-            apart = np.bitwise_count(sketches[i + 1:] ^ sketches[i]).sum(axis=1)
-            near = apart <= most
-            near &= 100 * np.minimum(size[i + 1:], size[i]) >= percent * np.maximum(size[i + 1:], size[i])
-            if across:
-                near &= part[i + 1:] != part[i]
-            found = np.flatnonzero(near)
-            for j in found[np.argsort(apart[found])] + i + 1:
-                a, b = root(parent, i), root(parent, int(j))
-                if a == b:
-                    continue
-                both = len(np.intersect1d(sets[at[i]:at[i + 1]], sets[at[j]:at[j + 1]], assume_unique=True))
-                if 100 * both >= percent * (size[i] + size[j] - both):
-                    parent[max(a, b)] = min(a, b)
-        roots = np.array([root(parent, i) for i in range(len(ids))], np.int64)
-        linked = roots != np.arange(len(ids))
-        return pa.table({"a": pa.array(ids[linked], pa.int64()), "b": pa.array(ids[roots[linked]], pa.int64())})
+def _connect(tile: pa.Table, sketches: np.ndarray, most: float, alike) -> pa.Table:
+    """Links that connect the tile's documents just as all its similar pairs would.
+
+    Pairs whose sketches differ in up to ``most`` bits are tried, the nearest
+    first, if nothing connects them yet; ``alike`` confirms them by their places.
+    """
+    ids, part = tile.column("doc_id").to_numpy(), tile.column("part").to_numpy()
+    across = tile.column("tile_a")[0].as_py() != tile.column("tile_b")[0].as_py()
+    parent = list(range(len(ids)))
+    for i in range(len(ids) - 1):
+        apart = np.bitwise_count(sketches[i + 1:] ^ sketches[i]).sum(axis=1)
+        near = apart <= most
+        if across:
+            near &= part[i + 1:] != part[i]
+        found = np.flatnonzero(near)
+        for j in (found[np.argsort(apart[found])] + i + 1).tolist():
+            a, b = root(parent, i), root(parent, j)
+            if a != b and alike(i, j):
+                parent[max(a, b)] = min(a, b)
+    roots = np.array([root(parent, i) for i in range(len(ids))], np.int64)
+    linked = roots != np.arange(len(ids))
+    return pa.table({"a": pa.array(ids[linked], pa.int64()), "b": pa.array(ids[roots[linked]], pa.int64())})
+
+
+def _sketch_linker(most: float):
+    def link(tile: pa.Table) -> pa.Table:
+        sketches = pc.list_flatten(tile.column("odd").combine_chunks()).to_numpy().view(np.uint64)
+        return _connect(tile, sketches.reshape(len(tile), -1), most, lambda i, j: True)
+    return link
+
+
+def _linker(shingle_words: int, percent: int, samples: int, most: float):
+    def link(tile: pa.Table) -> pa.Table:
+        sets, at = words.shingle_sets(tile.column("text").combine_chunks(), shingle_words)
+        size = np.diff(at).tolist()
+
+        def alike(i: int, j: int) -> bool:
+            if 100 * min(size[i], size[j]) < percent * max(size[i], size[j]):
+                return False
+            both = len(np.intersect1d(sets[at[i]:at[i + 1]], sets[at[j]:at[j + 1]], assume_unique=True))
+            return 100 * both >= percent * (size[i] + size[j] - both)
+        return _connect(tile, odd_sketches(minhash(sets, at, samples)), most, alike)
     return link
 
 
@@ -138,6 +157,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     or none is.
     """
     samples = bands * rows
+    most = float(differing_bits(percent / 100 - SKETCH_MARGIN, samples))
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
     sketches = keep(docs.mapInArrow(
         _sketcher(shingle_words, bands, rows),
@@ -152,21 +172,32 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     buckets = firsts.select("doc_id", F.explode("bands").alias("bucket"))
     hubs = (buckets.groupBy("bucket").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"))
             .where("lo < hi"))
-    shared = (buckets.join(hubs, "bucket").select("doc_id", F.explode(F.array("lo", "hi")).alias("hub"))
+    met = keep(buckets.join(hubs, "bucket"), "met")
+    shared = (met.select("doc_id", F.explode(F.array("lo", "hi")).alias("hub"))
               .where("doc_id <> hub")
               .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct())
     odd = firsts.select("doc_id", "odd")
     apart = F.aggregate(F.zip_with("odd_a", "odd_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
                         F.lit(0), lambda total, n: total + n)
-    similar = (shared.join(odd.toDF("a", "odd_a"), "a").join(odd.toDF("b", "odd_b"), "b")
-               .where(apart <= float(differing_bits(FAMILY_SIMILARITY, samples))).select("a", "b"))
-    families = connected_components(similar).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
+    similar = keep(shared.join(odd.toDF("a", "odd_a"), "a").join(odd.toDF("b", "odd_b"), "b")
+                   .where(apart <= float(differing_bits(FAMILY_SIMILARITY, samples))).select("a", "b"), "similar")
+
+    # Those in the bucket that are like neither may still be like each other.
+    others = keep(met.where("lo < doc_id and doc_id < hi")
+                  .join(similar.toDF("lo", "doc_id"), ["lo", "doc_id"], "left_anti")
+                  .join(similar.toDF("doc_id", "hi"), ["doc_id", "hi"], "left_anti")
+                  .select("bucket", "doc_id"), "others")
+    crowded = others.groupBy("bucket").count().where("count > 1")
+    alike = (tiles(others.join(crowded, "bucket", "left_semi").join(odd, "doc_id"),
+                   ["bucket"], "doc_id", F.lit(1), TILE_SKETCHES)
+             .groupBy("bucket", "tile_a", "tile_b").applyInArrow(_sketch_linker(most), "a long, b long"))
+    families = connected_components(similar.union(alike)).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
 
     # Every pair of a family is compared in one of its tiles.
     members = keep(tiles(families.join(firsts.select("doc_id", "n_shingles"), "doc_id"),
                          ["family"], "doc_id", F.col("n_shingles"), TILE_SHINGLES), "families")
     links = (docs.join(members.drop("n_shingles"), "doc_id").groupBy("family", "tile_a", "tile_b")
-             .applyInArrow(_linker(shingle_words, percent, samples), "a long, b long"))
+             .applyInArrow(_linker(shingle_words, percent, samples, most), "a long, b long"))
     groups = connected_components(links)
 
     named = classes.join(groups, classes.first_id == groups.node, "left").select(

@@ -69,6 +69,19 @@ def test_near_copies_in_a_chain_over_several_tiles(spark, monkeypatch):
     assert {r.component_id for r in got.collect()} == {0}
 
 
+def test_near_copies_among_documents_that_share_half_their_text(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TILE_SKETCHES", 3)
+    common = " ".join(f"c{k}" for k in range(75))
+    own = {i: [f"w{i // 2}x{k}" for k in range(40)] for i in range(400)}
+    for i in range(1, 400, 2):
+        own[i][-1] = "other"
+    texts = {i: f"{common} {' '.join(own[i])}" for i in own}
+    got = near_duplicates.near_duplicates(spark.createDataFrame(
+        [((i * 7919) % 400, t) for i, t in texts.items()], "doc_id long, text string"), 3, 85)
+    want = components({(i * 7919) % 400: t for i, t in texts.items()}, 3, 85)
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got.collect()} == want
+
+
 def test_near_duplicates_of_repeated_and_missing_ids(spark, empty):
     rows = spark.createDataFrame([(1, "a b c d"), (1, "a b c d"), (2, "a b c d"), (None, "a b c d")],
                                  "doc_id long, text string")
