@@ -65,3 +65,26 @@ def similar_funds(holdings: DataFrame, latest: _dt.date | None, k: int = 5) -> D
         F.col("side.a").alias("etf_id"), F.col("side.b").alias("other_etf_id"), "overlap")
     best = Window.partitionBy("etf_id").orderBy(F.desc("overlap"))
     return ranked.withColumn("rank", F.rank().over(best)).where(F.col("rank") <= k)
+
+
+def trades_net_of_flows(holdings: DataFrame) -> DataFrame:
+    """How far each position moved against its fund since the snapshot date before.
+
+    Units created or redeemed scale all of a fund's positions alike, so the
+    median ratio of share counts is taken as the fund's flow, and what is left
+    of a position's own ratio is a trade: over 1 bought, below 1 sold.  Only
+    positions above zero on both dates count.  The median gathers one fund's
+    positions on one date, at most as many as there are securities.
+    """
+    # One row per snapshot date: ordered in one task and broadcast.
+    calendar = (holdings.where("dt is not null").select("dt").distinct()
+                .withColumn("prev_dt", F.lag("dt").over(Window.orderBy("dt"))))
+    by_position = Window.partitionBy("etf_id", "stock_id").orderBy("dt")
+    ratios = (holdings.select("etf_id", "stock_id", "dt", "num_shares",
+                              F.lag(F.struct("dt", "num_shares")).over(by_position).alias("before"))
+              .join(F.broadcast(calendar), "dt")
+              .where("before.dt = prev_dt and before.num_shares > 0 and num_shares > 0")
+              .withColumn("ratio", F.col("num_shares").cast("double") / F.col("before.num_shares").cast("double")))
+    flow = F.median("ratio").over(Window.partitionBy("etf_id", "dt"))
+    return (ratios.withColumn("flow_factor", flow)
+            .select("etf_id", "stock_id", "dt", "flow_factor", (F.col("ratio") / F.col("flow_factor")).alias("trade_factor")))

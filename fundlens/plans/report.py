@@ -102,9 +102,9 @@ def top_changes(holdings: DataFrame, securities: DataFrame, k: int = 5,
     return _report(top, securities)
 
 
-def top_changes_history(holdings: DataFrame, securities: DataFrame, k: int = 5,
-                        nulls_first: bool = True) -> DataFrame:
-    """The report for every snapshot date against the date before it.
+def ranked_history(holdings: DataFrame, securities: DataFrame, k: int = 5,
+                   nulls_first: bool = True) -> DataFrame:
+    """The report's rows on every snapshot date, still with fund and security ids.
 
     The change history is checkpointed once: the ranked rows and the
     per-fund counts of NULL and zero changes both read it, and without the
@@ -113,8 +113,13 @@ def top_changes_history(holdings: DataFrame, securities: DataFrame, k: int = 5,
     history = checkpoint(ch.position_change_history(holdings).select(
         "etf_id", "stock_id", "dt", "shares_change", "market_val_change"))
     with_fund = history.join(ch.fund_labels(securities), "etf_id", "left")
-    top = ch.top_k_per_fund(with_fund, k=k, group=["dt", "etf"], nulls_first=nulls_first)
-    return _report(top, securities, dt_first=True)
+    return ch.top_k_per_fund(with_fund, k=k, group=["dt", "etf"], nulls_first=nulls_first)
+
+
+def top_changes_history(holdings: DataFrame, securities: DataFrame, k: int = 5,
+                        nulls_first: bool = True) -> DataFrame:
+    """The report for every snapshot date against the date before it."""
+    return _report(ranked_history(holdings, securities, k, nulls_first), securities, dt_first=True)
 
 
 def funds_with_changes(report: DataFrame) -> DataFrame:

@@ -40,6 +40,16 @@ SELECT etf_id, other_etf_id, overlap,
 FROM o WHERE overlap > 0 QUALIFY rank <= 5
 """
 
+TRADES_NET_OF_FLOWS_SQL = """
+WITH cal AS (SELECT dt, lag(dt) OVER (ORDER BY dt) AS prev_dt FROM (SELECT DISTINCT dt FROM holdings)),
+r AS (SELECT c.etf_id, c.stock_id, c.dt, CAST(c.num_shares AS DOUBLE) / CAST(p.num_shares AS DOUBLE) AS ratio
+      FROM holdings c JOIN cal ON c.dt = cal.dt
+      JOIN holdings p ON p.etf_id = c.etf_id AND p.stock_id = c.stock_id AND p.dt = cal.prev_dt
+      WHERE c.num_shares > 0 AND p.num_shares > 0),
+f AS (SELECT etf_id, dt, median(ratio) AS flow_factor FROM r GROUP BY etf_id, dt)
+SELECT etf_id, stock_id, dt, flow_factor, ratio / flow_factor AS trade_factor FROM r JOIN f USING (etf_id, dt)
+"""
+
 
 def position_intervals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.position_intervals(read_table(spark, tables_dir, "holdings"))
@@ -52,3 +62,7 @@ def security_price_bars_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_funds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     holdings = read_table(spark, tables_dir, "holdings")
     return series.similar_funds(holdings, snapshot_date_values(holdings)[0])
+
+
+def trades_net_of_flows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series.trades_net_of_flows(read_table(spark, tables_dir, "holdings"))
