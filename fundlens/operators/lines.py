@@ -130,16 +130,21 @@ def consolidate_lots(lots: DataFrame, group: list[str] | None = None) -> DataFra
 
     Shares, market value and weight are exact sums; the price is the plain
     mean of the lots' prices (each lot counts once, whatever its size),
-    kept as the exact sum and count so rounding can be exact.
+    kept as the exact sum and count so rounding can be exact.  Lots with a
+    ``sector`` give the position the first one, in line order.
     """
     group = group or ["file_id", *POSITION_KEY]
+    sector = []
+    if "sector" in lots.columns:
+        first = F.min_by("sector", F.when(F.col("sector").isNotNull(), F.col("line_no")))
+        sector = [first.alias("sector")]
     return lots.groupBy(*group).agg(
         F.sum("shares").cast("decimal(30,6)").alias("num_shares"),
         F.sum("weight").cast("decimal(30,8)").alias("weight"),
         F.sum("market_value").cast("decimal(30,6)").alias("market_value"),
         F.sum("price").alias("_price_sum"),
         F.count("price").alias("_price_n"),
-        F.bool_or("bad").alias("bad"))
+        F.bool_or("bad").alias("bad"), *sector)
 
 
 def mean_price(consolidated: DataFrame) -> DataFrame:

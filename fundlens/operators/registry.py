@@ -63,11 +63,11 @@ def resolve_fund_ids(links: DataFrame, securities: DataFrame) -> DataFrame:
             .drop("_exact", "_dot_id", "_dotted"))
 
 
-def new_registry_rows(resolved: DataFrame, registry: DataFrame) -> DataFrame:
-    """One row per newly resolved fund; earliest fetch, then lowest page wins."""
-    rows = resolved.select("etf_id", "csv_url", F.col("url").alias("base_url"),
-                           "fetched_at", "page_id")
-    first = first_per_key(rows, ["etf_id"], [F.col("fetched_at"), F.col("page_id")])
+def new_registry_rows(resolved: DataFrame, registry: DataFrame,
+                      order: tuple[str, ...] = ("fetched_at", "page_id")) -> DataFrame:
+    """One row per newly resolved fund, the first by ``order``: the earliest fetch, then the lowest page."""
+    rows = resolved.select("etf_id", "csv_url", F.col("url").alias("base_url"), *order)
+    first = first_per_key(rows, ["etf_id"], [F.col(c) for c in order])
     return (first.join(registry.select("etf_id"), "etf_id", "left_anti")
             .select("etf_id", "csv_url", "base_url"))
 

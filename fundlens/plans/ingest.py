@@ -31,10 +31,10 @@ from fundlens.operators.keys import (anti_join_keys, first_per_key, max_value,
                                      number_rows_by_key)
 from fundlens.plans.publish import is_published, publish_folder
 from fundlens.plans.staging import SCAN_LANDING_DIR_SQL
-from fundlens.schemas import FILE_OUTCOME, HOLDINGS
+from fundlens.schemas import FILE_OUTCOME, HOLDING_SECTORS, HOLDINGS
 from fundlens.session import checkpoint, new_run_dir
 from fundlens.sources import fs
-from fundlens.sources.landing import scan_landed_folder, scan_landing_dir, scan_lines
+from fundlens.sources.landing import NAMED_COLUMNS, scan_landed_folder, scan_landing_dir, scan_lines
 from fundlens.sources.tables import read_table
 
 KEY = L.POSITION_KEY
@@ -82,7 +82,7 @@ def stage_lines(lines: DataFrame, securities: DataFrame) -> DataFrame:
     """Resolve, mark and aggregate scanned lines (with one row per file).
 
     ``lines`` carries ``file_id, etf_id, dt, landed_at, header_ok`` and the
-    six named cells, as :func:`scan_lines` gives with ``every_file``.
+    named cells, as :func:`scan_lines` gives with ``every_file``.
     """
     return L.consolidate_lots(
         checked_lines(lines, securities), group=["file_id", "etf_id", "dt", "landed_at", "header_ok", "lot",
@@ -137,7 +137,7 @@ def accepted_positions(staged: DataFrame, outcomes: DataFrame) -> DataFrame:
     rows = staged.where(F.col("lot")).join(ok, "file_id", "left_semi")
     return L.round_measures(rows).select(
         "file_id", "landed_at", *KEY, "num_shares", "weight", "market_value",
-        "average_price")
+        "average_price", "sector")
 
 
 def _touched_dates(rows: DataFrame) -> list[_dt.date]:
@@ -243,7 +243,7 @@ class HoldingsStore:
 
     ``root`` is a writable folder the store owns:
 
-    * ``holdings/`` appended rows, partitioned by ``dt``;
+    * ``holdings/`` appended rows with their sector, partitioned by ``dt``;
     * ``corrections/v=<n>/dt=<day>/`` corrected days, the latest version of
       a day replacing the rows loaded before it;
     * ``quarantine/batch=<b>/`` rejected files with their reasons;
@@ -343,6 +343,12 @@ class HoldingsStore:
         return (loaded.where(~touched).unionByName(corrected)
                 .unionByName(since.select(*HOLDING_COLUMNS)))
 
+    def appended_sectors(self, spark: SparkSession) -> DataFrame:
+        """The sector of every appended position, NULL where its file gave none."""
+        if not fs.exists(spark, self.appended):
+            return spark.createDataFrame([], HOLDING_SECTORS)
+        return spark.read.schema(HOLDING_SECTORS).parquet(self.appended).select(*KEY, "sector")
+
     def completed_dates(self, spark: SparkSession) -> DataFrame:
         if not fs.exists(spark, self.loaded_dates):
             return spark.createDataFrame([], "dt date, loaded_at timestamp, batch string")
@@ -380,7 +386,7 @@ def load_holdings_from_folder(spark: SparkSession, store: HoldingsStore, folder:
                                                                  every_file=True)))
     lines = exclude_ignored_funds(lines, ignore).select(
         "file_id", "line_no", "etf_id", "dt", "landed_at", "header_ok",
-        "ticker", "name", "shares", "weight_pct", "market_value", "price")
+        *NAMED_COLUMNS)
     staged = checkpoint(stage_lines(lines, securities))
     return _load_staged(spark, store, staged, securities, batch)
 
@@ -393,7 +399,7 @@ def _load_staged(spark: SparkSession, store: HoldingsStore, staged: DataFrame,
     fresh = checkpoint(rows_to_append(accepted_positions(staged, outcomes), stored))
     start = store.reserve_ids(spark, fresh.count(), f"load {batch}")
     rows = number_rows_by_key(fresh, KEY, start=start,
-                              name="holding_id").select(*HOLDING_COLUMNS)
+                              name="holding_id").select(*HOLDING_COLUMNS, "sector")
     # Rows of one date go to few files; adaptive execution splits large dates.
     (rows.hint("rebalance", F.col("dt")).write.mode("append").partitionBy("dt")
      .parquet(store.appended))

@@ -23,6 +23,10 @@ HOLDINGS = _struct(
     ("dt", DateType()), ("num_shares", SHARES), ("weight", WEIGHT),
     ("market_value", SHARES), ("average_price", SHARES))
 
+HOLDING_SECTORS = _struct(
+    ("etf_id", LongType()), ("stock_id", LongType()), ("dt", DateType()),
+    ("sector", StringType()))
+
 FUND_URLS = _struct(
     ("etf_id", LongType()), ("csv_url", StringType()), ("base_url", StringType()))
 
@@ -53,6 +57,7 @@ IGNORE_LIST = _struct(("etf_id", LongType()), ("symbol", StringType()))
 TABLES = {
     "securities": SECURITIES,
     "holdings": HOLDINGS,
+    "holding_sectors": HOLDING_SECTORS,
     "fund_urls": FUND_URLS,
     "holding_files": HOLDING_FILES,
     "fund_pages": FUND_PAGES,

@@ -29,6 +29,9 @@ REQUIRED_COLUMNS = {
     "market_value": "Market Value",
     "price": "Price",
 }
+# Columns read where a file has them, NULL elsewhere.
+OPTIONAL_COLUMNS = {"sector": "Sector"}
+NAMED_COLUMNS = {**REQUIRED_COLUMNS, **OPTIONAL_COLUMNS}
 MEASURES = ["shares", "weight_pct", "market_value", "price"]
 
 _DATE_IN_FOLDER = r"(?:^|/)dt=(\d{4}-\d{2}-\d{2})/"
@@ -96,7 +99,7 @@ def with_header(files: DataFrame) -> DataFrame:
                             lambda x: x["line_no"] == F.col("_header_no")), 0)["cells"]
     parsed = parsed.withColumn("_header", header)
     positions = {out: F.array_position(F.col("_header"), F.lit(name)).cast("int")
-                 for out, name in REQUIRED_COLUMNS.items()}
+                 for out, name in NAMED_COLUMNS.items()}
     parsed = parsed.withColumns({f"_pos_{k}": v for k, v in positions.items()})
     ok = F.lit(True)
     for k in REQUIRED_COLUMNS:
@@ -125,11 +128,11 @@ def scan_lines(files: DataFrame, keep: list[str] | None = None,
                   F.filter(F.col("_lines"), lambda x: x["line_no"] > F.col("_header_no")))
     explode = F.explode_outer(data) if every_file else F.explode(data)
     exploded = parsed.select(
-        "file_id", *keep, "header_ok", *[f"_pos_{k}" for k in REQUIRED_COLUMNS],
+        "file_id", *keep, "header_ok", *[f"_pos_{k}" for k in NAMED_COLUMNS],
         explode.alias("_line"))
     cells = F.col("_line")["cells"]
     named = {k: T.null_if_empty(F.get(cells, F.col(f"_pos_{k}") - 1))
-             for k in REQUIRED_COLUMNS}
+             for k in NAMED_COLUMNS}
     extra = ["header_ok"] if every_file else []
     return exploded.select(
         "file_id", F.col("_line")["line_no"].alias("line_no"), *keep, *extra,
@@ -232,7 +235,7 @@ def scan_landed_folder(spark, folder: str, every_file: bool = False) -> DataFram
                     .where(F.col("line_no") == F.col("_header_no"))
                     .select(*file_key, "_header_no", F.col("cells").alias("_header")))
     positions = {out: F.array_position(F.col("_header"), F.lit(name)).cast("int")
-                 for out, name in REQUIRED_COLUMNS.items()}
+                 for out, name in NAMED_COLUMNS.items()}
     per_file = header_cells.withColumns({f"_pos_{k}": v for k, v in positions.items()})
     ok = F.lit(True)
     for k in REQUIRED_COLUMNS:
@@ -241,7 +244,7 @@ def scan_landed_folder(spark, folder: str, every_file: bool = False) -> DataFram
     data = (parsed.join(per_file, file_key)
             .where(F.col("header_ok") & (F.col("line_no") > F.col("_header_no"))))
     named = {k: T.null_if_empty(F.get(F.col("cells"), F.col(f"_pos_{k}") - 1))
-             for k in REQUIRED_COLUMNS}
+             for k in NAMED_COLUMNS}
     file_id = F.xxhash64(F.col("path"), F.col("landed_at").cast("timestamp")).alias("file_id")
     out = data.select(file_id, "line_no", *file_key, *[v.alias(k) for k, v in named.items()])
     if not every_file:
@@ -250,6 +253,6 @@ def scan_landed_folder(spark, folder: str, every_file: bool = False) -> DataFram
         per_file.select(*file_key, "header_ok"), file_key, "left")
     sentinel = files.select(file_id, F.lit(None).cast("int").alias("line_no"), *file_key,
                             F.coalesce(F.col("header_ok"), F.lit(False)).alias("header_ok"),
-                            *[F.lit(None).cast("string").alias(k) for k in REQUIRED_COLUMNS])
+                            *[F.lit(None).cast("string").alias(k) for k in NAMED_COLUMNS])
     return (out.withColumn("header_ok", F.lit(True))
             .select(*sentinel.columns).unionByName(sentinel))

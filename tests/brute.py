@@ -9,8 +9,11 @@ REQUIRED = ["Ticker", "Name", "Shares", "Weight (%)", "Market Value", "Price"]
 OUT = ["ticker", "name", "shares", "weight_pct", "market_value", "price"]
 
 
-def parse_body(body: str):
-    """(header_ok, [(line_no, cells...)]) following the landed-file rules."""
+def parse_body(body: str, names=REQUIRED):
+    """(header_ok, [(line_no, cells...)]) following the landed-file rules.
+
+    ``names`` are the headers of the cells to return, None where a file lacks one.
+    """
     if body.startswith("\ufeff"):
         body = body[1:]
     lines = []
@@ -32,7 +35,7 @@ def parse_body(body: str):
     header = lines[header_at][1]
     if not all(name in header for name in REQUIRED):
         return False, []
-    pos = [header.index(name) for name in REQUIRED]
+    pos = [header.index(name) if name in header else len(header) + 10**6 for name in names]
     out = []
     for line_no, cells in lines[header_at + 1:]:
         vals = [cells[p] if p < len(cells) and cells[p] != "" else None for p in pos]
@@ -142,6 +145,20 @@ def positions(analysed, ignored_ids=()):
     return rows
 
 
+def landed_sectors(files, securities):
+    """(file_id, security) -> the first non-empty Sector cell of its lots."""
+    sym2id = {}
+    for sid, sym in securities:
+        sym2id[sym] = min(sid, sym2id.get(sym, sid))
+    found = {}
+    for file_id, _, _, body in files:
+        for _, ticker, name, *cells, sector in parse_body(body, [*REQUIRED, "Sector"])[1]:
+            is_lot = ticker in sym2id and ticker is not None and not is_cash(name)
+            if is_lot and sector and all(norm(v) is not None for v in cells):
+                found.setdefault((file_id, sym2id[ticker]), sector)
+    return found
+
+
 def ingest(analysed, ignored_ids, stored_keys):
     """Rows appended by one load: new keys, the earliest landed file winning."""
     best = {}
