@@ -52,13 +52,18 @@ def resolve_stock_ids(lines: DataFrame, securities: DataFrame) -> DataFrame:
 
     Cash lines and unknown tickers keep a NULL id.  The lookup is an
     equi-join on the ticker of non-cash lines; Spark broadcasts the lookup
-    when it is measured small and shuffles otherwise.
+    when it is measured small and shuffles otherwise.  Lines without a
+    ticker to look up then spread by file and line, not to one task.
     """
     if "is_cash" not in lines.columns:
         lines = flag_cash_and_fx(lines)
-    probe = lines.withColumn("_lookup", F.when(~F.col("is_cash"), F.col("ticker")))
-    lookup = symbol_ids(securities).withColumnRenamed("symbol", "_lookup")
-    return probe.join(lookup, "_lookup", "left").drop("_lookup")
+    ticker = F.when(~F.col("is_cash"), F.col("ticker"))
+    probe = lines.withColumns({
+        "_lookup": F.coalesce(ticker, F.concat_ws(":", "file_id", "line_no")),
+        "_has_ticker": ticker.isNotNull()})
+    lookup = symbol_ids(securities).select(
+        F.col("symbol").alias("_lookup"), F.lit(True).alias("_has_ticker"), "stock_id")
+    return probe.join(lookup, ["_lookup", "_has_ticker"], "left").drop("_lookup", "_has_ticker")
 
 
 def conform_columns(lines: DataFrame) -> DataFrame:

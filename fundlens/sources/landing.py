@@ -68,17 +68,12 @@ def _parsed_lines(body: F.Column) -> F.Column:
 
 
 def spread(files: DataFrame) -> DataFrame:
-    """Spread file records over at least one task per core.
+    """Deal file records evenly (round robin) to ``spark.sql.shuffle.partitions`` tasks.
 
-    Each file is parsed inside one task; a landing table stored in few
-    Parquet row groups would otherwise parse on a handful of cores.  Only
-    tables with fewer input partitions than the default parallelism are
-    redistributed (round robin, no key skew).
+    Parsing a body costs far more than moving it, and a landing table may be
+    stored in few Parquet row groups, each of which is read by one task.
     """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
-        return files.repartition(cores)
-    return files
+    return files.repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def with_header(files: DataFrame) -> DataFrame:
