@@ -20,8 +20,10 @@ from fundlens.llm.words import (IS_SPACE, STEP, Spans, U64, lines, mix, runs, sp
 
 SYMBOLS = np.isin(np.arange(256), [ord(c) for c in "#*$%&|<>"])
 #: For each window length in words, the largest share of a text's word
-#: characters that may lie in windows found twice or more.
-MOST_REPEATED = {5: 0.25, 8: 0.22, 12: 0.20}
+#: characters that may lie in windows found twice or more.  Ordinary prose often
+#: repeats two to four words, so those limits only meet texts made of little else.
+#: Longer windows lie within repeated shorter ones, so their limits are lower.
+MOST_REPEATED = {2: 0.80, 3: 0.70, 4: 0.65, 5: 0.24, 8: 0.22, 12: 0.20}
 #: The largest share of word characters in lines equal to an earlier line.
 MOST_IN_REPEATED_LINES = 0.25
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]

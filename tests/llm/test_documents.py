@@ -154,6 +154,17 @@ def test_repetition_within_few_long_passages_is_rejected(spark):
     assert kept == {1: True, 2: False}
 
 
+def test_short_repeats_and_long_copied_passages_are_rejected(spark):
+    # Made-up texts that have few repeated 5-word windows.
+    stutter = " ".join(f"word{i} " * 5 for i in range(40))
+    phrases = " ".join(f"a{i} b{i} c{i} d{i} x{i} a{i} b{i} c{i} d{i} y{i}" for i in range(40))
+    copied = " ".join([f"longer-{i:02}" for i in range(12)] * 2 + [f"other{i:03}" for i in range(98)])
+    prose = " ".join(f"of the w{i} v{i} u{i}" for i in range(40))
+    got = quality.repetition_quality(spark.createDataFrame(
+        list(enumerate([stutter, phrases, copied, prose])), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.kept for r in got] == [False, False, False, True] and not any(r.base_failed for r in got)
+
+
 def test_languages_of_held_out_documents(spark, docs, empty):
     d = tables_dir("sf0.01")
     named = language.identify_languages_job(spark, d).join(
