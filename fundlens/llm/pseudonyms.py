@@ -3,7 +3,8 @@
 Card numbers, phone numbers, social security numbers, IP addresses and dates
 go through a keyed Feistel network over their own kind of value: the result
 is again a valid value of that format, no two values share a pseudonym, and a
-value gets the same one in every document.  E-mail addresses and secrets,
+value gets the same one in every document.  Long numbers whose last digit is
+not a card's check digit are no cards and stay.  E-mail addresses and secrets,
 which have no such range, get keyed digests.  All of it is Spark SQL.
 """
 
@@ -21,7 +22,9 @@ SECRET = r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![\p{L}\p{N}]
 ADDRESS = r"(?<![\p{N}.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\p{N}|\.\p{N})"
 DATE = r"(?<![\p{N}-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\p{N}-])"
 SOCIAL = r"(?<![\p{N}-])\d{3}-\d\d-\d{4}(?![\p{N}-])"
-CARD = r"(?<!\p{N})(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{1,7})(?!\p{N})"
+#: Groups of four may go on, as when a year stands before a card number.
+CARD = r"(?<!\p{N})(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}(?:(?:\1\d{4}(?!\p{N}))+(?:\1\d{3}(?![ -]?\p{N}))?|\1\d{1,7}))" \
+       r"(?!\p{N})"
 PHONE = r"(?<![\p{N}+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\p{N})" \
         r"|(?<![\p{N}+])\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\p{N})"
 PRIVATE = "|".join([EMAIL, SECRET, ADDRESS, DATE, SOCIAL, CARD, PHONE])
@@ -90,13 +93,30 @@ def _refill(value: Column, digits: Column) -> Column:
 
 
 def _card(value: Column, key: Column) -> Column:
+    """``value`` with each valid card number in it replaced; other numbers stay."""
+    gap, groups = F.regexp_extract(value, "[ -]", 0), F.split(value, "[ -]")
+    join = lambda parts: F.call_function("array_join", parts, gap)
+
+    def valid(part: Column) -> Column:
+        return _let(F.array_join(part, ""), lambda digits: F.length(digits).between(13, 19) & (
+            check_digit(F.substr(digits, F.lit(1), F.length(digits) - 1)) == _number(F.substring(digits, -1, 1))))
+
     def renumber(digits: Column) -> Column:
-        size = F.length(digits)
-        body, last = F.substr(digits, F.lit(1), size - 1), _number(F.substr(digits, size, F.lit(1)))
-        # A valid number stays valid, and an invalid one stays as far off.
-        return _let(permute_digits(body, key, "card"), lambda new: F.concat(
-            new, F.pmod(check_digit(new) + last - check_digit(body), F.lit(10)).cast("string")))
-    return _refill(value, _let(F.regexp_replace(value, "[^0-9]", ""), renumber))
+        body = F.substr(digits, F.lit(1), F.length(digits) - 1)
+        return _let(permute_digits(body, key, "card"), lambda new: F.concat(new, check_digit(new).cast("string")))
+
+    def step(state: Column, i: Column) -> Column:
+        def go_on(card: Column) -> Column:
+            new = _refill(join(card), _let(F.array_join(card, ""), renumber))
+            return F.struct(
+                F.concat(state.done, F.array(F.when(card.isNull(), F.element_at(groups, i)).otherwise(new))).alias("done"),
+                F.when(card.isNull(), 0).otherwise(F.size(card) - 1).alias("skip"))
+        starts = F.filter(F.array(F.slice(groups, i, 5), F.slice(groups, i, 4)),
+                          lambda part: ((i == 1) | (F.size(part) >= 4)) & valid(part))
+        return F.when(state.skip > 0, F.struct(state.done.alias("done"), (state.skip - 1).alias("skip"))).otherwise(
+            _let(F.get(starts, F.lit(0)), go_on))
+    start = F.struct(F.array().cast("array<string>").alias("done"), F.lit(0).alias("skip"))
+    return F.aggregate(F.sequence(F.lit(1), F.size(groups)), start, step, lambda state: join(state.done))
 
 
 def _phone(value: Column, key: Column) -> Column:

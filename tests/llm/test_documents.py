@@ -184,18 +184,28 @@ def luhn(number):
 
 def test_pseudonyms_keep_formats(spark):
     # All values are made up for the test.
-    values = {"card 4111 1111 1111 1111.": r"card \d{4} \d{4} \d{4} \d{4}\.", "n 4111111111111112": r"n \d{16}",
+    values = {"card 4111 1111 1111 1111.": r"card \d{4} \d{4} \d{4} \d{4}\.", "n 4111111111111111": r"n \d{16}",
               "+1 (017) 555-7713!": r"\+1 \(\d{3}\) \d{3}-\d{4}!", "on 1984-02-29": r"on \d{4}-\d\d-\d\d",
               "ip 10.0.255.1": r"ip (\d{1,3}\.){3}\d{1,3}", "éa.34@mail.example.com": r"user-\w+@mail-\w+\.invalid",
               'k = "' + "0A1B" * 10 + '"': r'k = "[0-9A-F]{40}"', "ssn 123-45-6789": r"ssn \d{3}-\d\d-\d{4}"}
-    clean = ["version 3.0 of 2024, 1,234.56 and 12:30", "", None, "a@b", "1.2.3.4.5"]
+    clean = ["version 3.0 of 2024, 1,234.56 and 12:30", "", None, "a@b", "1.2.3.4.5", "order 4111111111111112",
+             "at 1700000000000 ms", "part 4111-1111-1111-1112"]
     texts = [*values, *clean, *values]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = [r.text for r in pseudonyms.pseudonymize_documents(df, "key").orderBy("doc_id").collect()]
     for text, new, again in zip(values, got, got[-len(values):]):
         assert re.fullmatch(values[text], new) and new != text and new == again
     assert got[len(values):-len(values)] == clean
-    assert luhn(got[0]) % 10 == 0 and luhn(got[1]) % 10 == luhn("4111111111111112") % 10
+    assert luhn(got[0]) % 10 == 0 and luhn(got[1]) % 10 == 0
+
+
+def test_cards_next_to_other_numbers(spark):
+    # Made-up card numbers after a year, before a security code, and two in a row.
+    texts = ["2024 4111 1111 1111 1111", "4111 1111 1111 1111 123", "4111 1111 1111 1111 5500 0000 0000 0004"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    year, code, two = [r.text for r in pseudonyms.pseudonymize_documents(df, "key").orderBy("doc_id").collect()]
+    assert year[:5] == "2024 " and year[5:] == code[:19] == two[:19] != texts[1][:19] and code[19:] == " 123"
+    assert luhn(two[20:]) % 10 == 0 and two[20:] != texts[2][20:]
 
 
 def test_pseudonyms_are_one_to_one(spark):
