@@ -20,11 +20,13 @@ from fundlens.llm.tables import read
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 SECRET = r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![\p{L}\p{N}])"
 ADDRESS = r"(?<![\p{N}.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\p{N}|\.\p{N})"
-DATE = r"(?<![\p{N}-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\p{N}-])"
+DAY, MONTH, YEAR = r"(?:0?[1-9]|[12]\d|3[01])", r"(?:0?[1-9]|1[0-2])", r"(?:19|20)\d\d"
+DATE = r"(?<![\p{N}-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\p{N}-])" \
+       rf"|(?<!\p{{N}}|\p{{N}}[./])(?:{DAY}\.{MONTH}\.{YEAR}|{DAY}/{MONTH}/{YEAR}|{MONTH}/{DAY}/{YEAR})(?!\p{{N}}|[./]\p{{N}})"
 SOCIAL = r"(?<![\p{N}-])\d{3}-\d\d-\d{4}(?![\p{N}-])"
 #: Groups of four may go on, as when a year stands before a card number.
-CARD = r"(?<!\p{N})(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}(?:(?:\1\d{4}(?!\p{N}))+(?:\1\d{3}(?![ -]?\p{N}))?|\1\d{1,7}))" \
-       r"(?!\p{N})"
+CARD = r"(?<!\p{N})(?:\d{13,19}|\d{4}([ -])(?:\d{6}\1\d{4,5}" \
+       r"|\d{4}\1\d{4}(?:(?:\1\d{4}(?!\p{N}))+(?:\1\d{3}(?![ -]?\p{N}))?|\1\d{1,7})))(?!\p{N})"
 PHONE = r"(?<![\p{N}+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\p{N})" \
         r"|(?<![\p{N}+])\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\p{N})"
 PRIVATE = "|".join([EMAIL, SECRET, ADDRESS, DATE, SOCIAL, CARD, PHONE])
@@ -137,14 +139,36 @@ def _address(value: Column, key: Column) -> Column:
 
 
 def _date(value: Column, key: Column) -> Column:
+    """Another date written like ``value``: year-month-day, day.month.year, day/month/year or month/day/year.
+
+    With slashes, the month comes first only if the date makes no sense otherwise.
+    """
     start, span = F.lit("1900-01-01").cast("date"), DAYS[0] * DAYS[1]
+    part = F.split(value, "[-./]")
+    iso, month_first = value.contains("-"), value.contains("/") & (_number(part[1]) > 12)
 
-    def move(day: Column) -> Column:
+    def permuted(day: Column) -> Column:
         highs, lows = (F.lit(n).cast("bigint") for n in DAYS)
         pair = feistel(F.floor(day / DAYS[1]), day % DAYS[1], highs, lows, key, "date")
-        return _let(pair, lambda p: F.date_add(start, (p.high * DAYS[1] + p.low).cast("int")).cast("string"))
-    day = F.datediff(value.try_cast("date"), start)
-    return F.when(day.between(0, span - 1), _let(day, move)).otherwise(value)
+        return _let(pair, lambda p: (p.high * DAYS[1] + p.low).cast("int"))
+
+    def move(day: Column) -> Column:
+        # A date with the month first must stay one that can't be read otherwise: go on until it is.
+        done = lambda at, i: (i > 1) & (F.dayofmonth(F.date_add(start, at)) > 12)
+        last = F.when(month_first, 60).otherwise(1)
+        return F.aggregate(F.sequence(F.lit(1), last), day, lambda at, i: F.when(done(at, i), at).otherwise(permuted(at)))
+
+    def written(date: Column) -> Column:
+        width = F.when(F.length(value) == 10, 2).otherwise(1)
+        day, month = (F.when((width == 1) | (n > 9), n.cast("string")).otherwise(F.concat(F.lit("0"), n.cast("string")))
+                      for n in (F.dayofmonth(date), F.month(date)))
+        year = F.year(date).cast("string")
+        return (F.when(iso, date.cast("string")).when(month_first, F.concat_ws("/", month, day, year))
+                .when(value.contains("/"), F.concat_ws("/", day, month, year)).otherwise(F.concat_ws(".", day, month, year)))
+    read = F.when(iso, value).when(month_first, F.concat_ws("-", part[2], part[0], part[1])).otherwise(
+        F.concat_ws("-", part[2], part[1], part[0]))
+    return _let(F.datediff(read.try_cast("date"), start), lambda day: F.when(
+        day.between(0, span - 1), _let(F.date_add(start, move(day)), written)).otherwise(value))
 
 
 def _email(value: Column, key: Column) -> Column:

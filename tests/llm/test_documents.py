@@ -208,6 +208,25 @@ def test_cards_next_to_other_numbers(spark):
     assert luhn(two[20:]) % 10 == 0 and two[20:] != texts[2][20:]
 
 
+def test_dates_and_cards_keep_other_formats(spark):
+    # Made-up dates and card numbers.
+    values = {"am 31.12.1999.": r"am [0-3]\d\.[01]\d\.\d{4}\.", "le 31/12/1999": r"le [0-3]\d/[01]\d/\d{4}",
+              "on 12/31/1999": r"on [01]\d/(1[3-9]|[23]\d)/\d{4}", "am 1.2.1999": r"am [1-3]?\d\.1?\d\.\d{4}",
+              "3782 822463 10005": r"\d{4} \d{6} \d{5}", "3056-930902-5904": r"\d{4}-\d{6}-\d{4}"}
+    clean = ["31.02.1999", "1.2.1999.4", "3782 822463 10006", "13/13/1999"]
+    df = spark.createDataFrame(list(enumerate([*values, *clean])), "doc_id long, text string")
+    got = [r.text for r in pseudonyms.pseudonymize_documents(df, "key").orderBy("doc_id").collect()]
+    for (text, pattern), new in zip(values.items(), got):
+        assert re.fullmatch(pattern, new) and new != text
+    assert luhn(got[4]) % 10 == luhn(got[5]) % 10 == 0 and got[len(values):] == clean
+
+
+def test_slashed_dates_are_one_to_one(spark):
+    days = spark.range(3000).select(F.expr("date_add(date '1995-01-01', int(id))").alias("day"))
+    texts = days.select(F.explode(F.array(F.date_format("day", "dd/MM/yyyy"), F.date_format("day", "MM/dd/yyyy"))).alias("text")).distinct()
+    assert pseudonyms.pseudonymize_documents(texts, "key").distinct().count() == texts.count()
+
+
 def test_pseudonyms_are_one_to_one(spark):
     digits = F.lpad(F.col("id").cast("string"), 3, "0")
     three = spark.range(1000).select(pseudonyms.permute_digits(digits, F.lit("key"), "test").alias("new"))
