@@ -5,9 +5,10 @@ that: the page with the smallest id becomes a response record, and the others
 revisit records that refer to it and carry no payload.
 
 Spark's text writer and reader do the file work: a record ends with two blank
-lines, which is the writer's line separator, and the next one begins with the
-version line, so the reader's separator is both together.  Archives are
-compressed with gzip.
+lines, which is the writer's line separator, and begins with the version line,
+which is the reader's.  The reader can miss a separator whose beginning may also
+stand just before it; the version line is none of those, and stands nowhere
+else in an archive.  Archives are compressed with gzip.
 """
 
 from __future__ import annotations
@@ -46,14 +47,15 @@ def find_revisits(headers: DataFrame, least_bytes: int = 0) -> DataFrame:
 def _record(written: str) -> Column:
     """The record of a row, without the blank lines that end it."""
     payload, revisit = F.coalesce("html", F.lit("")), F.col("refers_to").isNotNull()
-    # A payload that holds a record's beginning is stored in base 64, so that readers find no false one.
-    unsafe = payload.contains(GAP + VERSION)
+    # A payload that makes a version line, also with the line end after it, is stored in base 64.
+    unsafe = F.concat(payload, F.lit(GAP)).contains(VERSION)
     stored = F.when(revisit, "").when(unsafe, F.base64(payload.cast("binary"))).otherwise(payload)
     http = F.concat(
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), "payload_bytes",
         F.when(unsafe & ~revisit, "\r\nContent-Transfer-Encoding: base64").otherwise(""), F.lit(GAP))
     name = lambda page: F.concat(F.lit("<urn:page:"), page.cast("string"), F.lit(">"))
     url = F.regexp_replace(F.regexp_replace("url", "\r", "%0D"), "\n", "%0A")
+    url = F.regexp_replace(url, r"(WARC/1\.1 *)\z", "$1 ")  # no version line; the reader takes the blank away
     header = F.concat_ws(
         "\r\n", F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response")),
         F.concat(F.lit("WARC-Record-ID: "), name(F.col("page_id"))), F.lit(f"WARC-Date: {written}"),
@@ -90,7 +92,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     revisits).  Size and digest are those of the payload read, or for a revisit,
     of the payload it refers to.
     """
-    raw = spark.read.option("lineSep", GAP + VERSION).text(folder)
+    raw = spark.read.option("lineSep", VERSION).text(folder).where("value != ''")  # before a file's first record
     cut = raw.select(F.split("value", GAP, 3).alias("part"))
     header, http = F.col("part")[0], F.col("part")[1]
 
@@ -101,7 +103,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     body = F.substr(F.col("part")[2].cast("binary"), F.lit(1), size.cast("int"))
     records = cut.select(
         field(header, "WARC-Record-ID", "<urn:page:(-?[0-9]+)>").cast("long").alias("page_id"),
-        field(header, "WARC-Target-URI", "(.*?)").alias("url"),
+        F.regexp_replace(field(header, "WARC-Target-URI", "(.*?)"), r"(WARC/1\.1 *) \z", "$1").alias("url"),
         field(header, "WARC-Type", "(.*?)").alias("record_type"),
         field(header, "WARC-Refers-To", "<urn:page:(-?[0-9]+)>").cast("long").alias("refers_to"),
         field(header, "WARC-Payload-Digest", "sha1:(.*?)").alias("digest"),

@@ -11,6 +11,7 @@ import corpus_pipeline
 from fundlens.llm import archives, chat, reputation, vectors
 from fundlens.llm.components import connected_components
 from fundlens.llm.tables import read
+from fundlens.session import new_run_dir
 from tests.conftest import tables_dir
 
 
@@ -93,6 +94,24 @@ def test_archives_round_trip(spark, tmp_path):
         assert got[i].html == ((html or "") if first == i else None)
 
 
+@pytest.mark.parametrize("buffer", [61, 64, 65536])
+def test_archives_lose_no_page_at_the_end_of_a_buffer(spark, buffer):
+    # Made-up pages: copies, line ends before the next record, and version lines.
+    html = ["same", "", "x\r\n", "WARC/1.1\r\nx", "WARC/1.1", "WARC/1.1\r\n"]
+    pages = {i: (f"http://a.example/{'y' * (i % 67)}{' WARC/1.1' * (i % 5 == 0)}{' ' * (i % 3)}", html[i % 6] + str(i) * (i % 6 == 2) + "\r\n" * (i % 6 == 2))
+             for i in range(600)}
+    df = spark.createDataFrame([(i, *p) for i, p in pages.items()], "page_id long, url string, html string").coalesce(2)
+    folder = new_run_dir(spark, "archives")
+    archives.write_archives(df, folder)
+    spark.conf.set("io.file.buffer.size", buffer)
+    try:
+        got = archives.read_archives(spark, folder).collect()
+    finally:
+        spark.conf.unset("io.file.buffer.size")
+    assert {r.page_id: r.url for r in got} == {i: url for i, (url, _) in pages.items()} and len(got) == len(pages)
+    assert all(r.html == pages[r.page_id][1] for r in got if r.record_type == "response")
+
+
 @pytest.mark.parametrize("url, host, path, rule, verdict", [
     ("http://A.Example.ORG/es/1?x#y", "a.example.org", "/es/1", "example.org/es/", "block"),
     ("http://example.org/en/12", "example.org", "/en/12", "example.org/en/1", "block"),
