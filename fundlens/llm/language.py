@@ -26,6 +26,8 @@ from fundlens.llm.words import runs, utf8
 BUCKETS = 1 << 14
 LONGEST = 3
 UNKNOWN = "und"
+#: Rows learnt from each language that has them, however many languages there are.
+LEAST_OF_EACH = 30
 #: Bytes of text whose n-gram table is held at once.
 SLICE_BYTES = 500_000
 
@@ -70,17 +72,36 @@ def _bitmaps(text: Column) -> Column:
     return run(text.cast("string"))
 
 
+def most_of_each(counts: list[int], sample: int) -> int:
+    """How many rows of each language make up ``sample`` rows, when small ones give all they have."""
+    left, most = sample, 0
+    for i, count in enumerate(sorted(counts)):
+        most = max(left // (len(counts) - i), LEAST_OF_EACH)
+        if count > most:
+            break
+        left -= count
+    return most
+
+
 def fit(labelled: DataFrame, sample: int = 3000, landmarks: int = 256, ridge: float = 0.1) -> LanguageModel | None:
     """Train on about ``sample`` rows of ``doc_id``, ``text`` and ``lang``.
 
-    The rows are chosen by a hash of their id.  Only their n-gram bitmaps, 2 KB
-    each, reach the driver.  Rows without a language or text teach nothing;
+    Every language gives about as many rows, or all if it has fewer, chosen by a
+    hash of id and text.  Only their n-gram bitmaps, 2 KB each, reach the driver,
+    and equal ones of a language once.  Rows without a language or text teach nothing;
     None if there are no others.
     """
     labelled = labelled.where("lang is not null and text is not null")
-    share = sample / max(labelled.select("doc_id").count(), 1)
-    chosen = labelled.where(F.shiftrightunsigned(F.xxhash64("doc_id"), 1) / float(1 << 63) < share)
-    rows = chosen.select("lang", _bitmaps(F.col("text")).alias("bits")).collect()
+    counts = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    if not counts:
+        return None
+    most = most_of_each([*counts.values()], sample)
+    large = {name: most / n for name, n in counts.items() if n > most}
+    drawn = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1) / float(1 << 63)
+    if large:
+        share = F.create_map(*[F.lit(x) for pair in large.items() for x in pair])
+        labelled = labelled.where(drawn < F.coalesce(F.try_element_at(share, F.col("lang")), F.lit(2.0)))
+    rows = labelled.select("lang", _bitmaps(F.col("text")).alias("bits")).distinct().collect()
     if not rows:
         return None
     rows.sort()  # independent of the order in which tasks end

@@ -177,6 +177,15 @@ def test_languages_of_held_out_documents(spark, docs, empty):
     assert language.fit(empty) is None and language.predict(empty, None).count() == 0
 
 
+def test_rare_languages_and_rows_without_id_are_sampled(spark):
+    # Made-up texts: two languages with many rows, and ten with one row.
+    rows = [(None, f"text {i} of many", "xa" if i % 2 else "xb") for i in range(4000)]
+    rare = {f"y{i}": f"{chr(0x3b1 + i) * 3} {chr(0x430 + i) * 4}" for i in range(10)}
+    rows += [(i, text, name) for i, (name, text) in enumerate(rare.items())]
+    model = language.fit(spark.createDataFrame(rows, SCHEMA.split(", kept")[0]), sample=200, landmarks=4000)
+    assert model.languages == ["xa", "xb", *rare] and 100 < len(model.landmarks) < 300
+
+
 def luhn(number):
     digits = [int(c) for c in number if c.isdigit()][::-1]
     return sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])
