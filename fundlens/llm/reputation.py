@@ -33,6 +33,40 @@ RULES = (Rule("org", "/", "allow"), Rule("example.org", "/es/", "block"), Rule("
 LEAST_PULL, MOST_PULL = 1.0, 1000.0
 
 
+#: Common suffixes of two labels under which anyone can register; any last label is one too.
+#: Pass the full public suffix list, also with its ``*.`` and ``!`` rules, to know all.
+SUFFIXES = tuple(f"{kind}.{country}" for country, kinds in {
+    "uk": "ac co gov ltd me net nhs org plc police sch", "au": "asn com edu gov id net org",
+    "jp": "ac ad co ed go gr lg ne or", "nz": "ac co geek gen govt iwi maori net org school",
+    "za": "ac co gov net org web", "br": "art blog com edu gov net org", "in": "ac co edu firm gen gov ind net org res",
+    "kr": "ac co go ne or pe re", "il": "ac co gov muni net org", "th": "ac co go in mi net or",
+    "id": "ac co go my net or sch web", "cn": "ac com edu gov net org", "tw": "com edu gov idv net org",
+    "hk": "com edu gov idv net org", "sg": "com edu gov net org", "my": "com edu gov name net org",
+    "tr": "bel com edu gen gov k12 net org web", "mx": "com edu gob net org", "ar": "com edu gob net org",
+    "co": "com edu gov net nom org", "pe": "com edu gob net nom org", "ua": "com edu gov in net org",
+    "pl": "com edu gov info net org", "es": "com edu gob nom org", "vn": "com edu gov net org",
+    "ph": "com edu gov net org", "pk": "com edu gov net org", "eg": "com edu gov net org", "sa": "com edu gov net org",
+    "ng": "com edu gov net org", "ke": "ac co go ne or", "at": "ac co gv or"}.items() for kind in kinds.split())
+
+
+def registered(host: Column, suffixes: Sequence[str] = SUFFIXES) -> Column:
+    """A host's public ``suffix`` and its registered ``domain``, one label more, as a struct."""
+    last = lambda n: F.substring_index(host, ".", -n)
+    by_size = {}
+    for rule in suffixes:
+        by_size.setdefault(rule.count(".") + 1, []).append(rule)
+    parts = lambda n: F.struct(last(n).alias("suffix"), last(n + 1).alias("domain"))
+    labels = F.size(F.split(host, r"\."))
+    cases = [F.when(F.concat(F.lit("!"), last(n)).isin(by_size[n]), parts(n - 1))
+             for n in by_size if any(rule.startswith("!") for rule in by_size[n])]
+    for n in sorted(by_size, reverse=True):
+        fits = last(n).isin(by_size[n])
+        if n > 1 and any(rule.startswith("*.") for rule in by_size[n]):
+            fits |= F.concat(F.lit("*."), last(n - 1)).isin(by_size[n])
+        cases.append(F.when((labels >= n) & fits, parts(n)))
+    return F.coalesce(*cases, parts(1))
+
+
 def host_of(url: Column) -> Column:
     """What follows ``://`` up to ``/``, ``?`` or ``#``, with A to Z lower-cased."""
     host = F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1)
@@ -77,15 +111,15 @@ def _pull(level: DataFrame) -> tuple[float, float]:
     return share, min(max(1 / related - 1 if related > 0 else MOST_PULL, LEAST_PULL), MOST_PULL)
 
 
-def host_reputation(outcomes: DataFrame, deviations: float = 2.0) -> DataFrame:
+def host_reputation(outcomes: DataFrame, deviations: float = 2.0, suffixes: Sequence[str] = SUFFIXES) -> DataFrame:
     """Estimated share of bad pages for each host, with its lower and upper bound.
 
     ``outcomes`` has ``host`` and ``bad`` (true, false, or null if not labelled), one
     row for each page.  The bounds are ``deviations`` standard deviations away.
+    ``suffixes`` are the public suffixes of more than one label.
     """
     hosts = outcomes.groupBy("host").agg(F.count_if("bad").alias("bad"), F.count("bad").alias("seen"))
-    hosts = hosts.select("*", F.substring_index("host", ".", -2).alias("domain"),
-                         F.substring_index("host", ".", -1).alias("suffix"))
+    hosts = hosts.withColumn("name", registered(F.col("host"), suffixes)).select("host", "bad", "seen", "name.*")
     hosts = keep(hosts, "hosts")
     levels = {"suffix": ["suffix"], "domain": ["domain", "suffix"]}
     share, _ = _pull(hosts)
@@ -108,7 +142,7 @@ def host_reputation(outcomes: DataFrame, deviations: float = 2.0) -> DataFrame:
 
 
 def judge_pages(pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule] = RULES,
-                most_bad: float = 0.4) -> DataFrame:
+                most_bad: float = 0.4, suffixes: Sequence[str] = SUFFIXES) -> DataFrame:
     """Allow or block every page by its address.
 
     ``pages`` needs ``page_id`` and ``url``, and ``outcomes`` has ``page_id`` and ``bad``
@@ -122,7 +156,7 @@ def judge_pages(pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule] = R
     """
     pages = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     labels = outcomes.groupBy("page_id").agg(F.bool_or("bad").alias("bad"))
-    known = host_reputation(pages.join(labels, "page_id", "left").select("host", "bad"))
+    known = host_reputation(pages.join(labels, "page_id", "left").select("host", "bad"), suffixes=suffixes)
     rule = matching_rule(F.col("host"), F.col("path"), rules)
     return (pages.join(known.select("host", "bad_share", "at_least"), "host", "left").withColumn("fit", rule)
             .select("page_id", "host", "path", F.col("fit.rule").alias("rule"),

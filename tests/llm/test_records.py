@@ -133,6 +133,17 @@ def test_reputation_needs_evidence(spark):
     assert found["bad.net"] == "block" and found["fine.net"] == "allow"
 
 
+def test_registered_domains_under_suffixes_of_two_labels(spark):
+    # Made-up hosts and outcomes: many hosts of one domain are bad, those of others are not.
+    hosts = [(f"h{i}.{name}.co.uk", name == "bad") for name in ("bad", "fine", "good", "new") for i in range(40)]
+    outcomes = spark.createDataFrame([*hosts * 3, ("next.bad.co.uk", None), ("next.fine.co.uk", None)], "host string, bad boolean")
+    share = {r.host: r.bad_share for r in reputation.host_reputation(outcomes).collect()}
+    assert share["next.bad.co.uk"] > 0.8 and share["next.fine.co.uk"] < 0.2
+    names = spark.createDataFrame([("a.b.c.ck",), ("a.www.ck",), ("a.b.com",), ("co.uk",), ("",)], "host string")
+    got = [tuple(r.r) for r in names.select(reputation.registered(F.col("host"), ["*.ck", "!www.ck", "co.uk"]).alias("r")).collect()]
+    assert got == [("c.ck", "b.c.ck"), ("ck", "www.ck"), ("com", "b.com"), ("co.uk", "co.uk"), ("", "")]
+
+
 def test_pipeline_stages_keep_columns_and_drop_copies(spark):
     d = tables_dir("sf0.001")
     docs = read(spark, d, "documents").withColumn("kept", F.lit("mine"))
