@@ -10,9 +10,11 @@ their documents, once for each block.
 
 from __future__ import annotations
 
+import hashlib
 import os
+import re
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,16 +27,20 @@ from pyspark.sql import functions as F
 
 from fundlens.llm.byte_pairs import PIECE, BytePairs
 from fundlens.llm.tables import keep, read
-from fundlens.llm.tokens import KEPT_CHUNKS, default_folder
+from fundlens.llm.tokens import default_folder
 from fundlens.llm.words import runs
 
 #: Bytes of text in a block, about; a longer text makes up a block of its own.
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 2_000_000
 #: Blocks that one partition can number.
 PARTITION_STRIDE = 1 << 32
 BORDER = regex.compile(r"(?<=\P{White_Space}) (?=\P{White_Space})")
-BLOCKS = ("block long, doc_id array<long>, n_parts array<int>, parts array<int>, groups array<string>, "
-          "sizes array<int>, n_links array<int>, links array<int>, pairs array<long>, docs array<int>")
+#: A space at either end of a text or beside other white space.
+UNEVEN = re.compile(r"\A | \Z|\s | \s")
+#: Parts kept at most; then the store starts anew, which changes no result.
+KEPT_PARTS = 150_000
+BLOCKS = ("block long, doc_id array<long>, figures array<long>, groups array<string>, n_parts array<int>, "
+          "parts array<int>, n_links array<int>, links array<int>, pairs array<long>, docs array<int>")
 ALIGNED = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
            "groups string")
 
@@ -67,69 +73,86 @@ class Aligner:
 
     def __init__(self, vocabularies: Vocabularies):
         self.words = vocabularies
-        self.a_length = np.array([len(t) for t in vocabularies.a_bytes])
-        self.b_length = np.array([len(t) for t in vocabularies.b_bytes])
-        self.known: dict[str, tuple[str, tuple[int, int, int], np.ndarray] | None] = {}
+        self.bytes = [(np.frombuffer(b"".join(t), np.uint8), np.array([len(x) for x in t]))
+                      for t in (vocabularies.a_bytes, vocabularies.b_bytes)]
+        self.size = max(len(vocabularies.a_bytes), len(vocabularies.b_bytes))
+        self.names = [f"{i}{mark}" for mark in ",|;\n" for i in range(self.size)]
+        #: groups, numbers of tokens of A and B and of groups, and the linked pairs as 64-bit numbers
+        self.known: dict[str, tuple[str, int, int, int, bytes] | None] = {}
+
+    def _joined(self, side: int, ids: np.ndarray) -> np.ndarray:
+        data, length = self.bytes[side]
+        return data[_places(np.cumsum(length) - length, length, ids)]
 
     def learn(self, parts: list[str]) -> None:
         """Align parts, each taken with the space before it."""
-        words, sound = self.words, []
-        for part, b in zip(parts, words.b.encode(parts, num_threads=1)):
-            text = " " + part
-            a = words.a.encode_ordinary(text)
-            raw = text.encode()
-            if raw == b"".join([words.b_bytes[i] for i in b]) == b"".join([words.a_bytes[i] for i in a]):
-                sound.append((part, a, b))
-            else:
-                self.known[part] = None
-        if not sound:
+        if not parts:
             return
-        names, a_ids, b_ids = zip(*sound)
+        b_ids = self.words.b.encode(parts, num_threads=1)
+        a_ids = list(map(self.words.a.encode_ordinary, map(" ".__add__, parts)))
         a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (a_ids, b_ids))
-        a_end, b_end = np.cumsum(self.a_length[a]), np.cumsum(self.b_length[b])
+        text = np.frombuffer((" " + " ".join(parts)).encode(), np.uint8)
+        if not all(np.array_equal(self._joined(side, ids), text) for side, ids in enumerate((a, b))):
+            if len(parts) == 1:
+                self.known[parts[0]] = None
+            else:
+                self.learn(parts[:len(parts) // 2])
+                self.learn(parts[len(parts) // 2:])
+            return
+        a_end, b_end = (np.cumsum(self.bytes[side][1][ids]) for side, ids in enumerate((a, b)))
         # Between two neighbouring ends of either side lies one link.
         ends = np.union1d(a_end, b_end)
         i, j = np.searchsorted(a_end, ends), np.searchsorted(b_end, ends)
-        pairs = a[i] * len(words.b_bytes) + b[j]
+        pairs = (a[i] * len(self.words.b_bytes) + b[j]).tobytes()
         closed = np.flatnonzero((a_end[i] == ends) & (b_end[j] == ends))
-        a_text, b_text = list(map(str, a.tolist())), list(map(str, b.tolist()))
-        a_cut, b_cut = [0, *(i[closed] + 1).tolist()], [0, *(j[closed] + 1).tolist()]
-        groups = [",".join(a_text[a_cut[g]:a_cut[g + 1]]) + "|" + ",".join(b_text[b_cut[g]:b_cut[g + 1]])
-                  for g in range(len(closed))]
-        last = np.cumsum([len(ids) for ids in a_ids]) - 1  # each part's last token of A
-        group_cut = (np.searchsorted(i[closed], last) + 1).tolist()
-        link_cut = (closed[np.array(group_cut) - 1] + 1).tolist()
-        group_at = link_at = 0
-        for name, x, y, g, k in zip(names, a_ids, b_ids, group_cut, link_cut):
-            self.known[name] = (";".join(groups[group_at:g]), (len(x), len(y), g - group_at), pairs[link_at:k].copy())
-            group_at, link_at = g, k
-
-    def block(self, texts: list[str | None]) -> tuple[dict, np.ndarray]:
+        n_a, n_b = list(map(len, a_ids)), list(map(len, b_ids))
+        last = np.searchsorted(i[closed], np.cumsum(n_a) - 1)  # each part's last group
+        # Groups in order, in each first A and then B; a mark after each token tells what follows.
+        a_mark, b_mark = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+        a_mark[i[closed]], b_mark[j[closed]] = 1, 2
+        b_mark[j[closed[last]]] = 3
+        group = np.concatenate((2 * np.searchsorted(i[closed], np.arange(len(a))),
+                                2 * np.searchsorted(j[closed], np.arange(len(b))) + 1))
+        tokens = np.concatenate((a_mark * self.size + a, b_mark * self.size + b))[np.argsort(group, kind="stable")]
+        groups = "".join(map(self.names.__getitem__, tokens.tolist())).split("\n")
+        cuts = [0, *(8 * closed[last] + 8).tolist()]
+        self.known.update(zip(parts, zip(groups, n_a, n_b, np.diff(last, prepend=-1).tolist(),
+                                         map(pairs.__getitem__, map(slice, cuts[:-1], cuts[1:])))))
+
+    def block(self, texts: list[str | None], digest: bool) -> tuple[dict, np.ndarray]:
         """The parts and links of texts as numbers, and each pair's count of documents."""
-        split = [BORDER.split(t) if t else [] for t in texts]
+        split = [[] if not t else BORDER.split(t) if UNEVEN.search(t) else t.split(" ") for t in texts]
         number = {part: k for k, part in enumerate(dict.fromkeys(chain.from_iterable(split)))}
-        if len(self.known) > KEPT_CHUNKS:
+        if len(self.known) > KEPT_PARTS:
             self.known = {}
         self.learn([part for part in number if part not in self.known])
         found = [self.known[part] for part in number]
-        bad = np.array([f is None for f in found], bool)
-        found = [f or ("", (0, 0, 0), np.zeros(0, np.int64)) for f in found]
-        parts = np.fromiter(map(number.__getitem__, chain.from_iterable(split)), np.int64)
-        n_parts = np.array([len(s) for s in split], np.int64)
-        doc = np.repeat(np.arange(len(texts)), n_parts)
-        unsound = np.isin(doc, doc[bad[parts]]) if bad.any() else np.zeros(len(doc), bool)
-        n_parts -= np.bincount(doc[unsound], minlength=len(texts))
-        parts, doc = parts[~unsound], doc[~unsound]
-        n_links = np.array([len(f[2]) for f in found], np.int64)
-        pairs, links = np.unique(np.concatenate([np.zeros(0, np.int64), *(f[2] for f in found)]), return_inverse=True)
+        if None in found:
+            split = [[] if any(self.known[part] is None for part in s) else s for s in split]
+            found = [f or ("", 0, 0, 0, b"") for f in found]
+        numbers = [list(map(number.__getitem__, s)) for s in split]
+        parts, n_parts = np.fromiter(chain.from_iterable(numbers), np.int64), np.array(list(map(len, split)), np.int64)
+        names, *sizes, linked = zip(*found) if found else ((),) * 5
+        n_links = np.array(list(map(len, linked)), np.int64) // 8
+        pairs, links = np.unique(np.frombuffer(b"".join(linked), np.int64), return_inverse=True)
         # Each document counts once for a pair.
-        owner, part = np.divmod(np.unique(doc * len(found) + parts), max(len(found), 1))
-        linked = links[_places(np.cumsum(n_links) - n_links, n_links, part)]
-        held = np.unique(np.repeat(owner, n_links[part]) * len(pairs) + linked)
+        owner, part = np.divmod(np.unique(np.repeat(np.arange(len(texts)), n_parts) * len(found) + parts),
+                                max(len(found), 1))
+        held = links[_places(np.cumsum(n_links) - n_links, n_links, part)]
+        held = np.unique(np.repeat(owner, n_links[part]) * len(pairs) + held)
         docs = np.bincount(held % max(len(pairs), 1), minlength=len(pairs))
-        return {"n_parts": n_parts, "parts": parts, "groups": [f[0] for f in found],
-                "sizes": np.array([f[1] for f in found], np.int64).reshape(-1), "n_links": n_links,
-                "links": links, "pairs": pairs}, docs
+        groups = [";".join(map(names.__getitem__, n)) for n in numbers]
+        if digest:
+            groups = [g and hashlib.sha256(g.encode()).hexdigest() for g in groups]
+        figures = [_sums(np.array(x, np.int64)[parts], n_parts) for x in (*sizes, n_links)]
+        return {"figures": np.stack(figures, axis=1).reshape(-1), "groups": groups, "n_parts": n_parts, "parts": parts,
+                "n_links": n_links, "links": links, "pairs": pairs}, docs
+
+
+def _sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Sums of runs of values, one run after another."""
+    total, end = np.concatenate(([0], np.cumsum(values))), np.cumsum(lengths)
+    return total[end] - total[end - lengths]
 
 
 def _places(begin: np.ndarray, length: np.ndarray, chosen: np.ndarray) -> np.ndarray:
@@ -138,10 +161,10 @@ def _places(begin: np.ndarray, length: np.ndarray, chosen: np.ndarray) -> np.nda
     return np.repeat(begin[chosen] - np.cumsum(size) + size, size) + np.arange(int(size.sum()))
 
 
-def _blocks(byte_path: str, piece_path: str):
+def _blocks(byte_path: str, piece_path: str, digest: bool):
     schema = pa.schema([("block", pa.int64()), ("doc_id", pa.list_(pa.int64()))] + [
-        (name, pa.list_({"groups": pa.string(), "pairs": pa.int64()}.get(name, pa.int32())))
-        for name in ("n_parts", "parts", "groups", "sizes", "n_links", "links", "pairs", "docs")])
+        (name, pa.list_({"groups": pa.string(), "pairs": pa.int64(), "figures": pa.int64()}.get(name, pa.int32())))
+        for name in ("figures", "groups", "n_parts", "parts", "n_links", "links", "pairs", "docs")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Vocabularies(byte_path, piece_path)
@@ -151,7 +174,7 @@ def _blocks(byte_path: str, piece_path: str):
         for batch in batches:
             for part in runs(batch.column("text"), BLOCK_BYTES):
                 rows = batch.slice(part.start, part.stop - part.start)
-                block, docs = aligner.block(rows.column("text").to_pylist())
+                block, docs = aligner.block(rows.column("text").to_pylist(), digest)
                 a = block["pairs"] // len(words.b_bytes)
                 alike = same_pairs[a] == block["pairs"]
                 same_docs[a[alike]] += docs[alike]
@@ -174,38 +197,28 @@ def _one_list(values, kind: pa.ListType) -> pa.Array:
 
 def _scores(n_b: int, same: dict[int, int], best: dict[int, int]):
     """Sum up each document's links by the corpus-wide counts of their pairs."""
-    def sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        total = np.concatenate(([0], np.cumsum(values)))
-        end = np.cumsum(lengths)
-        return total[end] - total[end - lengths]
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         top = np.zeros(max(best, default=0) + 1, np.int64)
         top[list(best)] = list(best.values())
         for batch in batches:
             for row in range(batch.num_rows):
-                doc_id, groups, *numbers = (batch.column(c)[row].values for c in (
-                    "doc_id", "groups", "n_parts", "parts", "sizes", "n_links", "links", "pairs", "answers"))
-                n_parts, parts, sizes, n_links, links, pairs = (
-                    x.to_numpy(zero_copy_only=False).astype(np.int64) for x in numbers[:-1])
-                count = np.fromiter(map(same.get, pairs.tolist(), [0] * len(pairs)), np.int64)
-                if numbers[-1] is not None:
-                    place, found = (numbers[-1].field(k).to_numpy() for k in (0, 1))
+                doc_id, groups, answers, *numbers = (batch.column(c)[row].values for c in (
+                    "doc_id", "groups", "answers", "figures", "n_parts", "parts", "n_links", "links", "pairs"))
+                figures, n_parts, parts, n_links, links, pairs = (
+                    x.to_numpy(zero_copy_only=False).astype(np.int64) for x in numbers)
+                count = np.fromiter(map(same.get, pairs.tolist(), repeat(0)), np.int64)
+                if answers is not None:
+                    place, found = (answers.field(k).to_numpy() for k in (0, 1))
                     count[place] = found
-                a = pairs // n_b
-                is_best = count == np.where(a < len(top), top[np.minimum(a, len(top) - 1)], -1)
-                by_part = [*sizes.reshape(-1, 3).T, n_links, sums(is_best[links], n_links), sums(count[links], n_links)]
-                texts, ends = groups.to_pylist(), np.cumsum(n_parts)
-                chosen = parts.tolist()
-                joined = [";".join([texts[p] for p in chosen[e - n:e]]) for e, n in zip(ends.tolist(), n_parts.tolist())]
+                is_best = count == top[np.minimum(pairs // n_b, len(top) - 1)]
+                scores = [_sums(_sums(x[links], n_links)[parts], n_parts) for x in (is_best, count)]
                 yield pa.RecordBatch.from_arrays(
-                    [doc_id, *(pa.array(sums(x[parts], n_parts), pa.int64()) for x in by_part),
-                     pa.array(joined, pa.string())],
+                    [doc_id, *map(pa.array, figures.reshape(-1, 4).T), *map(pa.array, scores), groups],
                     ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
     return run
 
 
-def align_documents(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
+def align_documents(docs: DataFrame, byte_path: str, piece_path: str, digest: bool = False) -> DataFrame:
     """Align the tokens that two vocabularies give each whole text.
 
     ``byte_path`` names a byte-level tokenizers file (A), ``piece_path`` a
@@ -218,7 +231,7 @@ def align_documents(docs: DataFrame, byte_path: str, piece_path: str) -> DataFra
     ``n_links`` (pairs of tokens that share bytes); ``count_sum``, over the links, of
     the number of documents that hold the link's pair of ids; ``n_best``, the links
     whose number is the highest of any pair with that id of A; and ``groups``, as
-    ``a1,a2|b1;a3|b2``.
+    ``a1,a2|b1;a3|b2``.  These are long; with ``digest`` only their SHA-256 is kept.
 
     A null or empty text has no tokens, nor has one whose bytes do not come back
     from its tokens (one that holds U+2581): zeros and empty ``groups``.  Repeated
@@ -227,7 +240,7 @@ def align_documents(docs: DataFrame, byte_path: str, piece_path: str) -> DataFra
     The driver gets one number for each id of A at most, twice.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    blocks = keep(docs.mapInArrow(_blocks(byte_path, piece_path), BLOCKS), "aligned-blocks")
+    blocks = keep(docs.mapInArrow(_blocks(byte_path, piece_path, digest), BLOCKS), "aligned-blocks")
     n_b = sentencepiece.SentencePieceProcessor(model_file=piece_path).get_piece_size()
     held = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "docs")).alias("place", "held")).select(
         "block", "place", "held.pairs", "held.docs")
@@ -247,6 +260,5 @@ def align_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alignment figures of every document, with a checksum of its groups."""
     folder = default_folder()
     aligned = align_documents(read(spark, tables_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
-                              os.path.join(folder, "piece_bpe_32k.model"))
-    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    return aligned.select(*aligned.columns[:-1], digest.alias("groups_sha256"))
+                              os.path.join(folder, "piece_bpe_32k.model"), digest=True)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
