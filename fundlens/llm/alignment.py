@@ -31,14 +31,14 @@ from fundlens.llm.tokens import default_folder
 from fundlens.llm.words import runs
 
 #: Bytes of text in a block, about; a longer text makes up a block of its own.
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 500_000
 #: Blocks that one partition can number.
 PARTITION_STRIDE = 1 << 32
 BORDER = regex.compile(r"(?<=\P{White_Space}) (?=\P{White_Space})")
 #: A space at either end of a text or beside other white space.
 UNEVEN = re.compile(r"\A | \Z|\s | \s")
 #: Parts kept at most; then the store starts anew, which changes no result.
-KEPT_PARTS = 150_000
+KEPT_PARTS = 40_000
 BLOCKS = ("block long, doc_id array<long>, figures array<long>, groups array<string>, n_parts array<int>, "
           "parts array<int>, n_links array<int>, links array<int>, pairs array<long>, docs array<int>")
 ALIGNED = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
