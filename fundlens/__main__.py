@@ -15,11 +15,11 @@ import argparse
 import inspect
 import sys
 
-from fundlens.plans import analytics, ingest, master, registry, replay, report, sectors, series, staging
+from fundlens.plans import analytics, history, ingest, loads, master, registry, replay, report, sectors, series, staging
 from fundlens.session import get_session
 from fundlens.streaming import refresh
 
-_MODULES = [report, analytics, sectors, series, staging, ingest, replay, master, registry, refresh]
+_MODULES = [report, analytics, sectors, series, staging, ingest, replay, loads, history, master, registry, refresh]
 
 
 def available_jobs() -> dict:

@@ -8,9 +8,9 @@ derived from it:
 * file outcomes (accepted, or the first reason for rejection),
 * accepted positions rounded to the stored precision,
 * rows to append: keys absent from the snapshot, the earliest landed file
-  winning, with new unique ``holding_id`` values from a reserved range,
+  winning (see :mod:`fundlens.plans.store`),
 * corrections (upsert): landed values replace stored ones, the latest
-  landed file winning, published as a new version of the touched dates.
+  landed file winning.
 
 A rejected file is rejected whole and never affects other files.
 """
@@ -18,27 +18,19 @@ A rejected file is rejected whole and never affects other files.
 from __future__ import annotations
 
 import datetime as _dt
-import os
-import time
-import uuid
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens.operators import lines as L
-from fundlens.operators.keys import (anti_join_keys, first_per_key, max_value,
-                                     number_rows_by_key)
-from fundlens.plans.publish import is_published, publish_folder
+from fundlens.operators.keys import first_per_key, max_value, number_rows_by_key
 from fundlens.plans.staging import SCAN_LANDING_DIR_SQL
-from fundlens.schemas import FILE_OUTCOME, HOLDING_SECTORS, HOLDINGS
+from fundlens.plans.store import HOLDING_COLUMNS, HoldingsStore, days_of, on_days
 from fundlens.session import checkpoint, new_run_dir
-from fundlens.sources import fs
 from fundlens.sources.landing import NAMED_COLUMNS, scan_landed_folder, scan_landing_dir, scan_lines
-from fundlens.sources.tables import read_table
+from fundlens.sources.tables import read_table, table_path
 
 KEY = L.POSITION_KEY
-HOLDING_COLUMNS = [f.name for f in HOLDINGS.fields]
 
 
 def ignored_fund_ids(ignore: DataFrame) -> DataFrame:
@@ -140,23 +132,6 @@ def accepted_positions(staged: DataFrame, outcomes: DataFrame) -> DataFrame:
         "average_price", "sector")
 
 
-def _touched_dates(rows: DataFrame) -> list[_dt.date]:
-    # The distinct snapshot days of a batch: bounded by the calendar.
-    return [r[0] for r in rows.select("dt").distinct().collect()]
-
-
-def rows_to_append(positions: DataFrame, holdings: DataFrame) -> DataFrame:
-    """Keys absent from ``holdings``; across files the earliest landing wins.
-
-    The stored snapshot is only read on the batch's dates, so the anti-join
-    touches those partitions alone.
-    """
-    winners = first_per_key(positions, KEY, [F.col("landed_at"), F.col("file_id")])
-    dates = _touched_dates(positions)
-    stored = holdings.where(F.col("dt").isin(dates) if dates else F.lit(False))
-    return anti_join_keys(winners, stored, KEY)
-
-
 def with_holding_ids(rows: DataFrame, holdings: DataFrame) -> DataFrame:
     """New, unique ``holding_id`` values above every stored one."""
     start = max_value(holdings, "holding_id")
@@ -164,45 +139,20 @@ def with_holding_ids(rows: DataFrame, holdings: DataFrame) -> DataFrame:
         *HOLDING_COLUMNS)
 
 
-def corrected_dates(positions: DataFrame, holdings: DataFrame,
-                    store: "HoldingsStore | None" = None):
-    """Merged rows of the dates the landed files touch, and those dates.
-
-    Per key the latest landed file wins.  Stored keys keep their
-    ``holding_id``; new keys get new ids above every stored one.
-    """
-    winners = first_per_key(positions, KEY, [F.col("landed_at"), F.col("file_id")],
-                            last=True).drop("file_id", "landed_at")
-    dates = _touched_dates(winners)
-    touched = F.col("dt").isin(dates) if dates else F.lit(False)
-    stored = holdings.where(touched)
-    measures = ["num_shares", "weight", "market_value", "average_price"]
-    merged = stored.alias("s").join(winners.alias("w"), KEY, "full_outer").select(
-        *KEY, F.col("s.holding_id").alias("holding_id"),
-        *[F.when(F.col("w.num_shares").isNotNull() | F.col("s.holding_id").isNull(),
-                 F.col(f"w.{m}")).otherwise(F.col(f"s.{m}")).alias(m) for m in measures],
-        F.col("w.num_shares").isNotNull().alias("_landed"))
-    new_keys = merged.where(F.col("holding_id").isNull()).drop("holding_id")
-    kept = merged.where(F.col("holding_id").isNotNull()).select(*HOLDING_COLUMNS)
-    if store is None:
-        fresh = with_holding_ids(new_keys, holdings)
-    else:
-        new_keys = checkpoint(new_keys)
-        start = store.reserve_ids(holdings.sparkSession, new_keys.count(), "corrections")
-        fresh = number_rows_by_key(new_keys, KEY, start=start, name="holding_id").select(
-            *HOLDING_COLUMNS)
-    return kept.unionByName(fresh), dates
-
-
 def upsert_holdings(positions: DataFrame, holdings: DataFrame) -> DataFrame:
     """The whole table after applying landed rows as corrections.
 
-    Only the dates the landed files touch are joined; other dates pass
-    through unchanged.
+    Per key the latest landed file wins.  Stored keys keep their ``holding_id``;
+    new keys get new ids above every stored one.  Only the dates the landed files
+    touch are joined; other dates pass through unchanged.
     """
-    merged, dates = corrected_dates(positions, holdings)
-    touched = F.col("dt").isin(dates) if dates else F.lit(False)
-    return holdings.where(~touched).select(*HOLDING_COLUMNS).unionByName(merged)
+    winners = first_per_key(positions, KEY, [F.col("landed_at"), F.col("file_id")], last=True)
+    touched = on_days(days_of(winners))
+    stored = holdings.where(touched)
+    found = winners.join(stored.select(*KEY, "holding_id"), KEY, "left")
+    return (holdings.where(~touched).unionByName(stored.join(winners.select(*KEY), KEY, "left_anti"))
+            .unionByName(found.where("holding_id is not null").select(*HOLDING_COLUMNS))
+            .unionByName(with_holding_ids(found.where("holding_id is null").drop("holding_id"), holdings)))
 
 
 def unresolved_tickers(files: DataFrame, securities: DataFrame) -> DataFrame:
@@ -237,138 +187,14 @@ def missing_fund_files(outcomes: DataFrame, fund_urls: DataFrame,
 
 # --- the load with its writes -------------------------------------------------
 
-@dataclass
-class HoldingsStore:
-    """Where the snapshot lives and where the load records its work.
-
-    ``root`` is a writable folder the store owns:
-
-    * ``holdings/`` appended rows with their sector, partitioned by ``dt``;
-    * ``corrections/v=<n>/dt=<day>/`` corrected days, the latest version of
-      a day replacing the rows loaded before it;
-    * ``quarantine/batch=<b>/`` rejected files with their reasons;
-    * ``loaded_dates/batch=<b>/`` one completion record per loaded date.
-      Each load adds its own records, so a repeated load repeats some;
-    * ``id_reservations/`` the holding-id ranges handed out.
-
-    ``base`` optionally names a stored snapshot that is read together with
-    the appended rows but never written.
-    """
-
-    root: str
-    base: str | None = None
-
-    @property
-    def appended(self) -> str:
-        return os.path.join(self.root, "holdings")
-
-    @property
-    def quarantine(self) -> str:
-        return os.path.join(self.root, "quarantine")
-
-    @property
-    def loaded_dates(self) -> str:
-        return os.path.join(self.root, "loaded_dates")
-
-    @property
-    def corrections(self) -> str:
-        return os.path.join(self.root, "corrections")
-
-    @property
-    def id_reservations(self) -> str:
-        return os.path.join(self.root, "id_reservations")
-
-    def reserve_ids(self, spark: SparkSession, count: int, label: str) -> int:
-        """Reserve ``count`` new holding ids; returns the id before the first.
-
-        Each reservation is a one-row record written before the rows that
-        use it, so the next reservation starts above every id ever handed
-        out -- also when a load wrote its rows and failed before finishing.
-        The stored snapshot is scanned for its largest id only once, for the
-        first reservation; afterwards the records are the only thing read.
-        """
-        if fs.exists(spark, self.id_reservations):
-            start = max_value(spark.read.parquet(self.id_reservations), "last_id")
-        else:
-            start = max_value(self.holdings(spark), "holding_id")
-        record = spark.createDataFrame(
-            [(label, start, start + count)], "label string, first_after bigint, last_id bigint")
-        record.write.mode("append").parquet(self.id_reservations)
-        return start
-
-    def _loaded(self, spark: SparkSession, recorded_only: bool) -> DataFrame:
-        parts = []
-        if self.base:
-            parts.append(spark.read.schema(HOLDINGS).parquet(self.base))
-        if fs.exists(spark, self.appended):
-            appended = spark.read.schema(HOLDINGS).parquet(self.appended)
-            if recorded_only:
-                appended = appended.join(self.completed_dates(spark), "dt", "left_semi")
-            parts.append(appended.select(*HOLDING_COLUMNS))
-        if not parts:
-            return spark.createDataFrame([], HOLDINGS)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def _latest_corrections(self, spark: SparkSession) -> dict:
-        """Version folder holding the current rows of each corrected date."""
-        latest = {}
-        for version in fs.list_dirs(spark, self.corrections):
-            folder = os.path.join(self.corrections, version)
-            if not version.startswith("v=") or not is_published(spark, folder):
-                continue
-            for part in fs.list_dirs(spark, folder):
-                if part.startswith("dt="):
-                    latest[part[3:]] = folder
-        return latest
-
-    def holdings(self, spark: SparkSession, recorded_only: bool = False) -> DataFrame:
-        """The current snapshot.
-
-        A corrected date has the rows of its latest correction and those
-        loaded since.  With ``recorded_only``, appended rows count only if the
-        load of their date is recorded as complete.
-        """
-        loaded = self._loaded(spark, recorded_only)
-        latest = self._latest_corrections(spark)
-        if not latest:
-            return loaded
-        corrected = (spark.read.schema(HOLDINGS).option("basePath", self.corrections)
-                     .parquet(*[os.path.join(folder, f"dt={day}") for day, folder in sorted(latest.items())])
-                     .select(*HOLDING_COLUMNS))
-        touched = F.col("dt").isin([_dt.date.fromisoformat(day) for day in latest])
-        since = anti_join_keys(loaded.where(touched), corrected, KEY)
-        return (loaded.where(~touched).unionByName(corrected)
-                .unionByName(since.select(*HOLDING_COLUMNS)))
-
-    def appended_sectors(self, spark: SparkSession) -> DataFrame:
-        """The sector of every appended position, NULL where its file gave none."""
-        if not fs.exists(spark, self.appended):
-            return spark.createDataFrame([], HOLDING_SECTORS)
-        return spark.read.schema(HOLDING_SECTORS).parquet(self.appended).select(*KEY, "sector")
-
-    def completed_dates(self, spark: SparkSession) -> DataFrame:
-        if not fs.exists(spark, self.loaded_dates):
-            return spark.createDataFrame([], "dt date, loaded_at timestamp, batch string")
-        return spark.read.parquet(self.loaded_dates)
-
-    def rejected_files(self, spark: SparkSession) -> DataFrame:
-        if not fs.exists(spark, self.quarantine):
-            return spark.createDataFrame([], FILE_OUTCOME)
-        return spark.read.parquet(self.quarantine).distinct()
-
-
 def load_holdings(spark: SparkSession, store: HoldingsStore, files: DataFrame,
                   securities: DataFrame, ignore: DataFrame,
                   batch: str = "batch") -> DataFrame:
     """Run the daily load and return the rows it appended.
 
-    Writes, in order: rejected files with their reasons (quarantine), the
-    new rows (appended to the snapshot, partitioned by ``dt``), then one
-    completion record per loaded date.  Rerunning the same files appends
-    nothing: their keys are already stored.
+    New rows, rejected files with their reasons and the loaded dates are
+    recorded in one step: a load that stops before has no effect.  Rerunning the
+    same files appends nothing.  ``batch`` names the load, to withdraw it later.
     """
     return _load_staged(spark, store, stage_files_once(files, securities, ignore),
                         securities, batch)
@@ -394,53 +220,18 @@ def load_holdings_from_folder(spark: SparkSession, store: HoldingsStore, folder:
 def _load_staged(spark: SparkSession, store: HoldingsStore, staged: DataFrame,
                  securities: DataFrame, batch: str) -> DataFrame:
     outcomes = checkpoint(file_outcomes(staged, securities))
-    write_quarantine(store, outcomes, batch)
-    stored = store.holdings(spark)
-    fresh = checkpoint(rows_to_append(accepted_positions(staged, outcomes), stored))
-    start = store.reserve_ids(spark, fresh.count(), f"load {batch}")
-    rows = number_rows_by_key(fresh, KEY, start=start,
-                              name="holding_id").select(*HOLDING_COLUMNS, "sector")
-    # Rows of one date go to few files; adaptive execution splits large dates.
-    (rows.hint("rebalance", F.col("dt")).write.mode("append").partitionBy("dt")
-     .parquet(store.appended))
-    # Every accepted file's date is recorded, also when an earlier attempt
-    # appended its rows and stopped before this record.
-    loaded = outcomes.where("accepted").select("dt").distinct()
-    (loaded.withColumn("loaded_at", F.current_timestamp()).write.mode("append")
-     .parquet(os.path.join(store.loaded_dates, f"batch={batch}")))
-    # One writer appends at a time and its ids all lie above ``start``, so
-    # the batch reads back by its id range, within its own dates.
-    dates = _touched_dates(fresh)
-    return (spark.read.schema(HOLDINGS).parquet(store.appended)
-            .where(F.col("dt").isin(dates) if dates else F.lit(False))
-            .where(F.col("holding_id") > F.lit(start)).select(*HOLDING_COLUMNS))
-
-
-def write_quarantine(store: HoldingsStore, outcomes: DataFrame, batch: str) -> None:
-    """Record the rejected files of a load with their reasons."""
-    (outcomes.where(~F.col("accepted")).write.mode("append")
-     .parquet(os.path.join(store.quarantine, f"batch={batch}")))
+    return store.add(spark, checkpoint(accepted_positions(staged, outcomes)), outcomes, batch)
 
 
 def apply_corrections(spark: SparkSession, store: HoldingsStore, files: DataFrame,
                       securities: DataFrame, ignore: DataFrame) -> list:
     """Apply landed files as corrections, rewriting only the dates they touch.
 
-    The merged rows of the touched dates are written to a staging folder
-    and published as a new correction version (one rename); the store then
-    reads those dates from it and every other date as before.  Nothing is
-    deleted, and readers see the dates either before or after the whole
-    correction.  Returns the corrected dates.
+    Readers see the dates either before or after the whole correction.  Returns
+    the corrected dates.
     """
     staged = stage_files_once(files, securities, ignore)
-    positions = accepted_positions(staged, file_outcomes(staged, securities))
-    merged, dates = corrected_dates(positions, store.holdings(spark), store=store)
-    if not dates:
-        return []
-    staging = os.path.join(store.corrections, "_staging", uuid.uuid4().hex)
-    merged.write.mode("error").partitionBy("dt").parquet(staging)
-    publish_folder(spark, staging, os.path.join(store.corrections, f"v={time.time_ns():020d}"))
-    return dates
+    return store.correct(spark, accepted_positions(staged, file_outcomes(staged, securities)))
 
 
 # --- jobs over a folder of stored tables ------------------------------------
@@ -451,7 +242,7 @@ def _tables(spark: SparkSession, tables_dir: str, *names: str):
 
 def _store(spark: SparkSession, tables_dir: str, store_root: str | None, label: str) -> HoldingsStore:
     return HoldingsStore(root=store_root or new_run_dir(spark, label),
-                         base=os.path.join(tables_dir, "holdings.parquet"))
+                         base=table_path(tables_dir, "holdings"))
 
 
 def ingest_holdings_job(spark: SparkSession, tables_dir: str,
@@ -471,7 +262,7 @@ def validate_batch_job(spark: SparkSession, tables_dir: str,
     """Every landed file's outcome; rejected files are recorded in the store."""
     files, securities = _tables(spark, tables_dir, "holding_files", "securities")
     outcomes = checkpoint(validate_files(files, securities))
-    write_quarantine(_store(spark, tables_dir, store_root, "validate"), outcomes, "validation")
+    _store(spark, tables_dir, store_root, "validate").record_outcomes(spark, outcomes, "validation")
     return outcomes
 
 

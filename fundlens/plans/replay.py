@@ -22,18 +22,29 @@ def _reports(store: HoldingsStore) -> str:
     return os.path.join(store.root, "reports")
 
 
+def landing_days(files: DataFrame) -> list[_dt.date]:
+    """The calendar dates on which files landed, in order."""
+    days = files.select(F.col("landed_at").cast("date").alias("day")).where("day is not null").distinct()
+    return sorted(r.day for r in days.collect())
+
+
+def load_day(spark: SparkSession, store: HoldingsStore, files: DataFrame, securities: DataFrame,
+             ignore: DataFrame, day: _dt.date) -> DataFrame:
+    """Load the files that landed on ``day`` as a load of that name; the rows it adds."""
+    landed = files.where(F.col("landed_at").cast("date") == F.lit(day))
+    return load_holdings(spark, store, landed, securities, ignore, batch=day.isoformat())
+
+
 def run_day(spark: SparkSession, store: HoldingsStore, files: DataFrame, securities: DataFrame,
             ignore: DataFrame, day: _dt.date) -> None:
     """Load the files that landed on ``day`` and publish that day's report.
 
-    Repeating a day adds nothing and leaves its report alone, unless more of
-    its files have landed since.
+    The report covers the loads up to that day, also if later ones are there
+    already.  Repeating a day adds nothing, and publishes the same report again.
     """
-    landed = files.where(F.col("landed_at").cast("date") == F.lit(day))
-    appended = load_holdings(spark, store, landed, securities, ignore, batch=day.isoformat())
-    root = os.path.join(_reports(store), f"run_date={day}")
-    if latest_version(spark, root) is None or not appended.isEmpty():
-        publish(spark, top_changes(store.holdings(spark, recorded_only=True), securities), root)
+    load_day(spark, store, files, securities, ignore, day)
+    known = store.holdings_of_batches(spark, lambda batch: batch <= day.isoformat())
+    publish(spark, top_changes(known, securities), os.path.join(_reports(store), f"run_date={day}"))
 
 
 def published_reports(spark: SparkSession, store: HoldingsStore) -> DataFrame:
@@ -50,8 +61,7 @@ def published_reports(spark: SparkSession, store: HoldingsStore) -> DataFrame:
 def replay_daily_runs(spark: SparkSession, store: HoldingsStore, files: DataFrame, securities: DataFrame,
                       ignore: DataFrame) -> DataFrame:
     """Run every landing day in order against one store; all days' reports."""
-    days = files.select(F.col("landed_at").cast("date").alias("day")).where("day is not null").distinct()
-    for day in sorted(r.day for r in days.collect()):
+    for day in landing_days(files):
         run_day(spark, store, files, securities, ignore, day)
     return published_reports(spark, store)
 
@@ -94,18 +104,18 @@ def restated_changes(holdings: DataFrame, appended: DataFrame, securities: DataF
 
 # --- jobs over a folder of stored tables ------------------------------------
 
-def _inputs(spark: SparkSession, tables_dir: str, store_root: str | None, label: str):
+def store_and_inputs(spark: SparkSession, tables_dir: str, store_root: str | None, label: str):
     store = HoldingsStore(root=store_root or new_run_dir(spark, label), base=table_path(tables_dir, "holdings"))
     return store, *(read_table(spark, tables_dir, n) for n in ("holding_files", "securities", "ignore_list"))
 
 
 def replay_daily_runs_job(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Replay all landing days over the stored snapshot; each day's report."""
-    return replay_daily_runs(spark, *_inputs(spark, tables_dir, store_root, "replay"))
+    return replay_daily_runs(spark, *store_and_inputs(spark, tables_dir, store_root, "replay"))
 
 
 def restated_changes_job(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Load the landed files, and find the past reports that they alter."""
-    store, files, securities, ignore = _inputs(spark, tables_dir, store_root, "restated")
+    store, files, securities, ignore = store_and_inputs(spark, tables_dir, store_root, "restated")
     before = store.holdings(spark)
     return restated_changes(before, load_holdings(spark, store, files, securities, ignore), securities)

@@ -67,12 +67,24 @@ TABLES = {
     "ignore_list": IGNORE_LIST,
 }
 
+# Rows that loads add to the snapshot.  ``batch`` names the load, and is NULL for
+# rows that are settled: corrected ones, and those of the stored snapshot.  Of
+# several files with one position, only one's row is ``current``.
+LOADED = StructType(HOLDINGS.fields + _struct(
+    ("sector", StringType()), ("file_id", LongType()), ("landed_at", TimestampNTZType()),
+    ("batch", StringType()), ("current", BooleanType())).fields)
+
 # The published top-changes report.
 REPORT = _struct(
     ("etf", StringType()), ("etf_name", StringType()), ("stock", StringType()),
     ("stock_name", StringType()), ("dt", DateType()),
     ("shares_change", CHANGE), ("market_val_change", CHANGE))
 
+# The kept history of reports; ``revised_on`` is the run day that last changed a fund's report.
+REPORT_HISTORY = _struct(
+    ("dt", DateType()), ("etf_id", LongType()), ("stock_id", LongType()),
+    ("shares_change", CHANGE), ("market_val_change", CHANGE), ("revised_on", DateType()))
+
 # Per-file outcome of validation, kept as the quarantine table.
 FILE_OUTCOME = _struct(
     ("file_id", LongType()), ("etf_id", LongType()), ("dt", DateType()),

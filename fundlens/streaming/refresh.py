@@ -1,7 +1,7 @@
 """Refresh the top-changes report once a day's load has completed.
 
-The report reads the stored snapshot plus appended rows whose date has a
-completion record, so a reader never sees a half-loaded day.  The new
+A load's rows and its completion record appear in one step, so a reader never
+sees a half-loaded day.  The new
 report is published as one versioned folder, so readers see either the
 previous report or the new one.
 """
@@ -22,11 +22,6 @@ from fundlens.session import new_run_dir
 from fundlens.sources.tables import read_table, table_path
 
 
-def completed_snapshot(spark: SparkSession, store: HoldingsStore) -> DataFrame:
-    """The current snapshot, with appended rows only of dates whose load is recorded."""
-    return store.holdings(spark, recorded_only=True)
-
-
 def is_loaded(spark: SparkSession, store: HoldingsStore, dt) -> bool:
     return store.completed_dates(spark).where(F.col("dt") == F.lit(dt)).limit(1).count() > 0
 
@@ -45,8 +40,8 @@ def wait_for_load(spark: SparkSession, store: HoldingsStore, dt,
 
 def refresh_report(spark: SparkSession, store: HoldingsStore, securities: DataFrame,
                    report_root: str) -> DataFrame:
-    """Recompute and publish the report over the completed snapshot."""
-    report = top_changes(completed_snapshot(spark, store), securities)
+    """Recompute and publish the report over the current snapshot."""
+    report = top_changes(store.holdings(spark), securities)
     path = pub.publish(spark, report, report_root)
     return spark.read.schema(REPORT).parquet(path)
 
@@ -68,16 +63,14 @@ def refresh_on_completion_job(spark: SparkSession, tables_dir: str,
 def start_refresh_stream(spark: SparkSession, store: HoldingsStore, securities: DataFrame,
                          report_root: str, checkpoint_dir: str,
                          available_now: bool = True):
-    """Republish the report whenever new load-completion records arrive.
+    """Republish the report whenever the store has changed.
 
-    The completion records (one per loaded date, written after the rows)
-    are read as a file stream; each micro-batch with new records recomputes
-    the report over the completed snapshot and publishes it.  The stream
+    The store's change records are read as a file stream; each micro-batch with
+    new ones, compactions aside, recomputes the report and publishes it.  The stream
     checkpoint remembers which records were handled, so a restart without
     new loads publishes nothing.
     """
-    records = (spark.readStream.schema("dt date, loaded_at timestamp, batch string")
-               .parquet(store.loaded_dates))
+    records = spark.readStream.schema("operation string").json(store.versions).where("operation <> 'compact'")
 
     def on_completion(batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():

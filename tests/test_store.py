@@ -14,7 +14,6 @@ from fundlens.plans import ingest, master, registry
 from fundlens.plans.publish import latest_version
 from fundlens.schemas import FUND_PAGES, HOLDING_FILES, IGNORE_LIST, SECURITIES
 from fundlens.sources.landing import read_landed_files, scan_landed_folder
-from fundlens.streaming.refresh import completed_snapshot
 from tests.conftest import tables_dir
 
 HEADER = "Ticker,Name,Shares,Weight (%),Market Value,Price\n"
@@ -50,15 +49,80 @@ def test_each_load_records_its_dates_and_rejects(spark, tmp_path, tables):
         (9, "unknown_fund"), (8, "unknown_fund")}
 
 
-def test_load_stopped_before_its_record_is_recorded_on_replay(spark, tmp_path, tables, monkeypatch):
-    store, files = ingest.HoldingsStore(root=str(tmp_path)), landed(spark, (1, DAY1, lot("AAA", 5)))
+@pytest.mark.parametrize("step", ["_write_files", "reserve_ids", "write", "change"])
+def test_load_stopped_at_any_step_shows_nothing(spark, tmp_path, tables, monkeypatch, step):
+    store, files = ingest.HoldingsStore(root=str(tmp_path)), landed(spark, (1, DAY1, lot("AAA", 5)), (9, DAY1, lot("AAA", 5)))
+
+    def stopped(*args, **kwargs):
+        raise InterruptedError
     with monkeypatch.context() as patch:
-        patch.setattr(ingest.HoldingsStore, "loaded_dates", property(lambda self: "no-such-scheme://x"))
-        with pytest.raises(Exception):
+        patch.setattr(ingest.HoldingsStore, step, stopped)
+        with pytest.raises(InterruptedError):
             ingest.load_holdings(spark, store, files, *tables)
-    assert store.holdings(spark).count() == 1 and completed_snapshot(spark, store).count() == 0
-    assert ingest.load_holdings(spark, store, files, *tables).count() == 0
-    assert completed_snapshot(spark, store).count() == 1
+    for table in (store.holdings(spark), store.completed_dates(spark), store.rejected_files(spark)):
+        assert table.isEmpty()
+    assert ingest.load_holdings(spark, store, files, *tables).count() == 1
+    assert store.holdings(spark).count() == store.completed_dates(spark).count() == store.rejected_files(spark).count() == 1
+
+
+def test_earliest_landed_file_counts_whichever_load_brings_it(spark, tmp_path, tables):
+    store = ingest.HoldingsStore(root=str(tmp_path))
+    files = landed(spark, (1, DAY1, lot("AAA", 5)), (1, DAY1, lot("AAA", 6) + lot("BBB", 7)), (1, DAY1, lot("AAA", 8)))
+    early, middle, late = (files.where(F.col("file_id") == i) for i in range(3))
+    for batch, part, want in (("b", middle, {6, 7}), ("c", late, {6, 7}), ("a", early, {5, 7}), ("a", early, {5, 7})):
+        ingest.load_holdings(spark, store, part, *tables, batch=batch)
+        assert {int(r.num_shares) for r in store.holdings(spark).collect()} == want
+    assert {int(r.num_shares) for r in store.holdings(spark, version=1).collect()} == {6, 7}
+    assert {int(r.num_shares) for r in store.holdings_of_batches(spark, lambda b: b > "b").collect()} == {8}
+    ids = {r.num_shares: r.holding_id for r in store.holdings(spark).collect()}
+    before = store.version(spark).number
+    for _ in range(2):
+        store.withdraw(spark, ["a", "unknown"])
+        assert {int(r.num_shares) for r in store.holdings(spark).collect()} == {6, 7}
+        assert store.version(spark).number == before + 1
+    assert {r.num_shares: r.holding_id for r in store.holdings(spark).collect()}[Decimal(7)] == ids[Decimal(7)]
+    store.withdraw(spark, ["b", "c"])
+    assert store.holdings(spark).isEmpty() and store.completed_dates(spark).isEmpty()
+    assert store.holdings(spark, version=before).count() == 2
+
+
+def test_a_change_is_worked_out_again_if_another_writer_was_first(spark, tmp_path, tables, monkeypatch):
+    store, other = (ingest.HoldingsStore(root=str(tmp_path)) for _ in range(2))
+    mine, theirs = (landed(spark, (1, DAY1, lot("AAA", 5)), (1, DAY1, lot("AAA", 6) + lot("BBB", 7))).where(
+        F.col("file_id") == i) for i in range(2))
+    write = ingest.HoldingsStore.write
+
+    def overtaken(self, *args):
+        monkeypatch.setattr(ingest.HoldingsStore, "write", write)
+        ingest.load_holdings(spark, other, theirs, *tables, batch="theirs")
+        return write(self, *args)
+    monkeypatch.setattr(ingest.HoldingsStore, "write", overtaken)
+    assert ingest.load_holdings(spark, store, mine, *tables, batch="mine").count() == 1
+    rows = store.holdings(spark).collect()
+    assert {int(r.num_shares) for r in rows} == {5, 7} and len({r.holding_id for r in rows}) == 2
+    assert {r.batch for r in store.completed_dates(spark).collect()} == {"mine", "theirs"}
+
+
+def test_compaction_keeps_rows_and_bounds_files(spark, tmp_path, tables):
+    base = str(tmp_path / "base")
+    first = ingest.HoldingsStore(root=str(tmp_path / "first"))
+    ingest.load_holdings(spark, first, landed(spark, (1, DAY1, lot("AAA", 1)), (1, DAY2, lot("AAA", 1))), *tables)
+    first.holdings(spark).coalesce(1).write.parquet(base)
+    store = ingest.HoldingsStore(root=str(tmp_path / "store"), base=base)
+    files = landed(spark, (1, DAY1, lot("BBB", 2)), (2, DAY1, lot("AAA", 3)), (2, DAY1, lot("BBB", 4)))
+    for i in range(2):
+        ingest.load_holdings(spark, store, files.where(F.col("file_id") == i), *tables, batch=str(i))
+    rows, old = sorted(map(tuple, store.holdings(spark).collect())), store.version(spark)
+    compacted = store.compact(spark)
+    assert {r.dt: r.files for r in store.day_files(spark, old).collect()} == {DAY1: 3, DAY2: 1}
+    assert {r.dt: r.files for r in store.day_files(spark, compacted).collect()} == {DAY1: 1, DAY2: 1}
+    assert str(DAY2) not in compacted.parts and store.compact(spark) == compacted
+    assert sorted(map(tuple, store.holdings(spark).collect())) == rows
+    assert sorted(map(tuple, store.holdings(spark, old.number).collect())) == rows
+    ingest.load_holdings(spark, store, files, *tables, batch="later")
+    assert store.holdings(spark).count() == len(rows) + 1
+    store.withdraw(spark, ["0", "1", "later"])
+    assert store.holdings(spark).count() == 2
 
 
 def test_rows_loaded_after_a_correction_are_seen(spark, tmp_path, tables):
@@ -68,16 +132,7 @@ def test_rows_loaded_after_a_correction_are_seen(spark, tmp_path, tables):
     later = landed(spark, (2, DAY1, lot("BBB", 7)))
     assert ingest.load_holdings(spark, store, later, *tables).count() == 1
     assert ingest.load_holdings(spark, store, later, *tables).count() == 0
-    want = {(1, 10, DAY1): Decimal("11.00"), (2, 11, DAY1): Decimal("7.00")}
-    assert shares(store.holdings(spark)) == want
-    assert shares(completed_snapshot(spark, store)) == want
-
-
-def test_load_reads_back_only_its_own_dates(spark, tmp_path, tables):
-    store = ingest.HoldingsStore(root=str(tmp_path))
-    added = ingest.load_holdings(spark, store, landed(spark, (1, DAY1, lot("AAA", 10))), *tables)
-    plan = added._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(dt" in plan or "PartitionFilters: [dt" in plan
+    assert shares(store.holdings(spark)) == {(1, 10, DAY1): Decimal("11.00"), (2, 11, DAY1): Decimal("7.00")}
 
 
 def test_number_too_large_to_store_rejects_the_file(spark, tables):
