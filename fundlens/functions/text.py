@@ -7,6 +7,9 @@ code generation with no Python in the loop.
 
 from __future__ import annotations
 
+import json
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -125,19 +128,18 @@ def url_path(url: Column) -> Column:
     return F.regexp_replace(no_origin, r"(?s)\?.*$", "")
 
 
-# HTML's named entities for characters that may stand in a link.
-_NAMED_ENTITIES = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'"}
-_ENTITY = r"&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|amp|lt|gt|quot|apos);"
+# Characters by the names that HTML gives them, as JSON.
+_NAMED_ENTITIES = json.dumps({name[:-1]: char for name, char in html5.items() if name.endswith(";")})
+_ENTITY = r"&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|[A-Za-z][A-Za-z0-9]{1,31});"
 
 
 def _entity_char(entity: Column) -> Column:
-    """The character of one entity; an impossible code stays as it is."""
+    """The character of one entity; an unknown name or impossible code stays as it is."""
     digits = F.regexp_extract(entity, "([0-9A-Fa-f]+);$", 1)
     code = F.conv(digits, 10, 16)
     code = F.lpad(F.when(entity.rlike("^&#[xX]"), digits).otherwise(code), 8, "0")
-    named = F.lit(None).cast("string")
-    for name, char in _NAMED_ENTITIES.items():
-        named = F.when(entity == f"&{name};", char).otherwise(named)
+    names = F.from_json(F.lit(_NAMED_ENTITIES), "map<string,string>")
+    named = F.coalesce(F.try_element_at(names, F.regexp_extract(entity, "^&(.*);$", 1)), entity)
     possible = (F.upper(code) <= "0010FFFF") & ~F.upper(code).between("0000D800", "0000DFFF")
     numeric = F.when(possible, F.decode(F.unhex(code), "UTF-32")).otherwise(entity)
     return F.when(entity.startswith("&#"), numeric).otherwise(named)
@@ -150,15 +152,21 @@ def decode_entities(c: Column) -> Column:
         plain, F.when(entity.isNull(), "").otherwise(_entity_char(entity)))), "")
 
 
-_ANCHOR = r"(?is)<a\b[^>]*>.*?</a>"
-_ANCHOR_TEXT = r"(?is)^<a\b[^>]*>(.*)</a>$"
-_HREF = r"""(?is)^<a\b[^>]*?\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))"""
+# The parts of a page.  Quoted values may hold ">" and "<"; comments and scripts
+# hold no tags.  Possessive quantifiers keep long pages from using up the stack.
+_VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+|(?=>))"""
+_ATTRIBUTE = rf"[^\s/>=][^\s/>=]*+(?:\s*+=\s*+{_VALUE})?+"
+_REST_OF_TAG = rf"(?:[\s/]*+{_ATTRIBUTE})*+[\s/]*+>"
+_NO_TAG = rf"<!--.*?(?:-->|\z)|<(?:script|style|textarea|title)(?=[\s/>]){_REST_OF_TAG}.*?(?:</(?:script|style|textarea|title)(?=[\s/>])|\z)"
+_TAG = rf"</?[a-z][^\s/>]*+{_REST_OF_TAG}"
+# An anchor ends where it is closed or another begins.
+_ANCHOR = rf"<a(?=[\s/>]){_REST_OF_TAG}(?:[^<]++|(?!</?a[\s/>])(?:{_NO_TAG}|{_TAG}|<))*+"
+_HREF = rf"""(?is)^<a(?:[\s/]*+(?!href[\s/>=]){_ATTRIBUTE})*+[\s/]*+href\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s>"'][^\s>]*))"""
 
 
 def anchor_text(anchor: Column) -> Column:
-    inner = F.regexp_extract(anchor, _ANCHOR_TEXT, 1)
-    no_tags = F.regexp_replace(inner, r"(?s)<[^>]*>", "")
-    return F.regexp_replace(no_tags, r"(?U)\s+", " ")
+    """The visible text of an anchor, white space read as single spaces."""
+    return F.regexp_replace(F.regexp_replace(anchor, f"(?is){_NO_TAG}|{_TAG}", ""), r"(?U)\s+", " ")
 
 
 def anchor_href(anchor: Column) -> Column:
@@ -171,10 +179,11 @@ def anchor_href(anchor: Column) -> Column:
 def first_link_with_text(html: Column, text: str) -> Column:
     """href of the first anchor with an href whose visible text contains ``text``.
 
-    NULL when the page has no such anchor.
+    Links in comments, scripts and attribute values are none.  NULL when the page
+    has no such anchor.
     """
-    anchors = F.regexp_extract_all(html, F.lit(_ANCHOR), 0)
-    hits = F.filter(anchors, lambda a: a.rlike(_HREF) & anchor_text(a).contains(text))
+    parts = F.regexp_extract_all(html, F.lit(f"(?is){_NO_TAG}|{_ANCHOR}|{_TAG}"), 0)
+    hits = F.filter(parts, lambda a: a.rlike(_HREF) & anchor_text(a).contains(text))
     return anchor_href(F.get(hits, 0))
 
 

@@ -168,8 +168,16 @@ def test_second_upsert_on_one_store_changes_nothing(spark, tmp_path):
     ('<a data-href="/wrong" href="/right.csv">Download Holdings</a>', "/right.csv"),
     ('<a href="/a?x=1&#43;2&amp;y=3">Download Holdings</a>', "/a?x=1+2&y=3"),
     ('<a href="/a?x=&#38;lt;&#x2F;">Download Holdings</a>', "/a?x=&lt;/"),
+    ('<a title="a > b" href="/x.csv">Download Holdings</a>', "/x.csv"),
+    ("<!-- <a href='/old.csv'>Download Holdings</a> --><a href='/x.csv'>Download Holdings</a>", "/x.csv"),
+    ('<a-b href="/no.csv">Download Holdings</a-b><A\nHREF = /x.csv >Download <b title="</a>">Holdings</b></A>', "/x.csv"),
+    ('<script>"<a href=/no>Holdings</a>"</script><img alt="<a href=/no>Holdings</a>"><a href="/x">Holdings</a>', "/x"),
+    ('<a name=top><a href="/other">Facts<a title=\'href="/no"\' href="/x">Holdings', "/x"),
+    ('<a href="/caf&eacute;&nosuch;&amp;copy=1&copy=2">Download Holdings</a>', "/café&nosuch;&copy=1&copy=2"),
+    ("<p>" + "<i a='>'>x</i> " * 50_000 + '<a href="/x">' + "<b>y</b>" * 50_000 + "Holdings</a>", "/x"),
+    ("<a " + "x='1' " * 50_000 + 'href="/x">Holdings</a>', "/x"),
 ])
-def test_links_keep_their_meaning(spark, anchor, link):
+def test_links_are_found_as_browsers_do(spark, anchor, link):
     df = spark.createDataFrame([(anchor,)], "html string")
     found = df.select(T.decode_entities(T.first_link_with_text(F.col("html"), "Holdings"))).first()[0]
     assert found == link
