@@ -122,7 +122,8 @@ def _connect(tile: pa.Table, sketches: np.ndarray, most: float, alike) -> pa.Tab
 def _sketch_linker(most: float):
     def link(tile: pa.Table) -> pa.Table:
         sketches = pc.list_flatten(tile.column("odd").combine_chunks()).to_numpy().view(np.uint64)
-        return _connect(tile, sketches.reshape(len(tile), -1), most, lambda i, j: True)
+        loose = tile.column("loose").to_pylist()
+        return _connect(tile, sketches.reshape(len(tile), -1), most, lambda i, j: loose[i] or loose[j])
     return link
 
 
@@ -182,14 +183,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     similar = keep(shared.join(odd.toDF("a", "odd_a"), "a").join(odd.toDF("b", "odd_b"), "b")
                    .where(apart <= float(differing_bits(FAMILY_SIMILARITY, samples))).select("a", "b"), "similar")
 
-    # Those in the bucket that are like neither may still be like each other.
-    others = keep(met.where("lo < doc_id and doc_id < hi")
-                  .join(similar.toDF("lo", "doc_id"), ["lo", "doc_id"], "left_anti")
-                  .join(similar.toDF("doc_id", "hi"), ["doc_id", "hi"], "left_anti")
-                  .select("bucket", "doc_id"), "others")
-    crowded = others.groupBy("bucket").count().where("count > 1")
-    alike = (tiles(others.join(crowded, "bucket", "left_semi").join(odd, "doc_id"),
-                   ["bucket"], "doc_id", F.lit(1), TILE_SKETCHES)
+    # Those in the bucket that are like neither may still be like any other document there.
+    loose = keep(met.where("lo < doc_id and doc_id < hi")
+                 .join(similar.toDF("lo", "doc_id"), ["lo", "doc_id"], "left_anti")
+                 .join(similar.toDF("doc_id", "hi"), ["doc_id", "hi"], "left_anti")
+                 .select("bucket", "doc_id", F.lit(True).alias("loose")), "loose")
+    around = (met.select("bucket", "doc_id").join(loose.select("bucket").distinct(), "bucket", "left_semi")
+              .join(loose, ["bucket", "doc_id"], "left").withColumn("loose", F.col("loose").isNotNull()))
+    alike = (tiles(around.join(odd, "doc_id"), ["bucket"], "doc_id", F.lit(1), TILE_SKETCHES)
              .groupBy("bucket", "tile_a", "tile_b").applyInArrow(_sketch_linker(most), "a long, b long"))
     families = connected_components(similar.union(alike)).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
 
