@@ -3,8 +3,8 @@
 Card numbers, phone numbers, social security numbers, IP addresses and dates
 go through a keyed Feistel network over their own kind of value: the result
 is again a valid value of that format, no two values share a pseudonym, and a
-value gets the same one in every document.  Long numbers whose last digit is
-not a card's check digit are no cards and stay.  E-mail addresses and secrets,
+value gets the same one in every document.  Long numbers are cards only if their
+beginning, length and check digit are right; others stay.  E-mail addresses and secrets,
 which have no such range, get keyed digests.  All of it is Spark SQL.
 """
 
@@ -15,18 +15,23 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.llm.tables import read
+from fundlens.llm.tables import keep, read
 
-EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
-SECRET = r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![\p{L}\p{N}])"
+#: A domain has at most 127 labels of 63 characters; without these bounds, long texts would exhaust the stack.
+EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+){0,125}\.[A-Za-z]{2,63}"
+SECRET = r"(?<![\p{L}\p{N}])[0-9a-fA-F]{32,}+(?![\p{L}\p{N}])"
 ADDRESS = r"(?<![\p{N}.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\p{N}|\.\p{N})"
 DAY, MONTH, YEAR = r"(?:0?[1-9]|[12]\d|3[01])", r"(?:0?[1-9]|1[0-2])", r"(?:19|20)\d\d"
 DATE = r"(?<![\p{N}-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\p{N}-])" \
        rf"|(?<!\p{{N}}|\p{{N}}[./])(?:{DAY}\.{MONTH}\.{YEAR}|{DAY}/{MONTH}/{YEAR}|{MONTH}/{DAY}/{YEAR})(?!\p{{N}}|[./]\p{{N}})"
-SOCIAL = r"(?<![\p{N}-])\d{3}-\d\d-\d{4}(?![\p{N}-])"
+#: No such number begins with 000, 666 or 9, or has a part of zeros only.
+SOCIAL = r"(?<![\p{N}-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\p{N}-])"
 #: Groups of four may go on, as when a year stands before a card number.
 CARD = r"(?<!\p{N})(?:\d{13,19}|\d{4}([ -])(?:\d{6}\1\d{4,5}" \
        r"|\d{4}\1\d{4}(?:(?:\1\d{4}(?!\p{N}))+(?:\1\d{3}(?![ -]?\p{N}))?|\1\d{1,7})))(?!\p{N})"
+#: Beginnings and lengths of the numbers that card networks give out.
+ISSUED = r"^(?:4(?:\d{12}|\d{15}|\d{18})|(?:5[1-5]\d\d|222[1-9]|22[3-9]\d|2[3-6]\d\d|27[01]\d|2720)\d{12}|3[47]\d{13}" \
+         r"|3(?:0[0-5]|[689]\d)\d{11}|(?:6011|65\d\d|64[4-9]\d|35[2-8]\d)\d{12,15}|62\d{14,17})$"
 PHONE = r"(?<![\p{N}+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\p{N})" \
         r"|(?<![\p{N}+])\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\p{N})"
 PRIVATE = "|".join([EMAIL, SECRET, ADDRESS, DATE, SOCIAL, CARD, PHONE])
@@ -100,12 +105,13 @@ def _card(value: Column, key: Column) -> Column:
     join = lambda parts: F.call_function("array_join", parts, gap)
 
     def valid(part: Column) -> Column:
-        return _let(F.array_join(part, ""), lambda digits: F.length(digits).between(13, 19) & (
+        return _let(F.array_join(part, ""), lambda digits: digits.rlike(ISSUED) & (
             check_digit(F.substr(digits, F.lit(1), F.length(digits) - 1)) == _number(F.substring(digits, -1, 1))))
 
     def renumber(digits: Column) -> Column:
-        body = F.substr(digits, F.lit(1), F.length(digits) - 1)
-        return _let(permute_digits(body, key, "card"), lambda new: F.concat(new, check_digit(new).cast("string")))
+        issuer, own = F.substring(digits, 1, 4), F.substr(digits, F.lit(5), F.length(digits) - 5)
+        new = F.concat(issuer, permute_digits(own, key, "card"))
+        return _let(new, lambda new: F.concat(new, check_digit(new).cast("string")))
 
     def step(state: Column, i: Column) -> Column:
         def go_on(card: Column) -> Column:
@@ -121,6 +127,17 @@ def _card(value: Column, key: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.size(groups)), start, step, lambda state: join(state.done))
 
 
+def _social(value: Column, key: Column) -> Column:
+    """Another possible number: areas 1 to 899 without 666, groups from 1, serial numbers from 1."""
+    part = F.split(value, "-")
+    area, group, serial = (_number(part[i]) for i in range(3))
+    pair = feistel(area - F.when(area > 666, 2).otherwise(1), (group - 1) * 9999 + serial - 1,
+                   F.lit(898).cast("bigint"), F.lit(99 * 9999).cast("bigint"), key, "social")
+    digits = lambda n, width: F.lpad(n.cast("string"), width, "0")
+    return _let(pair, lambda p: F.concat_ws("-", digits(p.high + F.when(p.high >= 665, 2).otherwise(1), 3),
+                                            digits(F.floor(p.low / 9999) + 1, 2), digits(p.low % 9999 + 1, 4)))
+
+
 def _phone(value: Column, key: Column) -> Column:
     def renumber(digits: Column) -> Column:
         country = F.greatest(F.length(digits) - 10, F.lit(0))
@@ -179,7 +196,9 @@ def _email(value: Column, key: Column) -> Column:
 
 
 def _secret(value: Column, key: Column) -> Column:
-    new = F.substr(F.sha2(F.concat_ws("|", key, F.lit("secret"), F.lower(value)), 512), F.lit(1), F.length(value))
+    blocks = F.transform(F.sequence(F.lit(0), F.floor(F.length(value) / 128).cast("int")), lambda n: F.sha2(
+        F.concat_ws("|", key, F.lit("secret"), n, F.lower(value)), 512))
+    new = F.substr(F.array_join(blocks, ""), F.lit(1), F.length(value))
     return F.when(value == F.upper(value), F.upper(new)).otherwise(new)
 
 
@@ -189,19 +208,17 @@ def pseudonym(value: Column, key: Column) -> Column:
     return (F.when(value.contains("@"), _email(value, key))
             .when(whole(ADDRESS), _address(value, key))
             .when(whole(DATE), _date(value, key))
-            .when(whole(SOCIAL), _refill(value, permute_digits(F.regexp_replace(value, "-", ""), key, "social")))
+            .when(whole(SOCIAL), _social(value, key))
             .when(whole(CARD), _card(value, key))
             .when(whole(SECRET), _secret(value, key))
             .otherwise(_phone(value, key)))
 
 
-def pseudonymize(text: Column, key: str) -> Column:
+def pseudonymize(text: Column, key: Column) -> Column:
     """``text`` with all personal data replaced, and nothing else changed."""
-    secret = F.lit(key)
-
     def replace(found: Column) -> Column:
         parts = F.zip_with(F.split(text, PRIVATE, -1), found, lambda plain, value: F.concat(
-            plain, F.when(value.isNull(), "").otherwise(pseudonym(value, secret))))
+            plain, F.when(value.isNull(), "").otherwise(pseudonym(value, key))))
         return F.when(F.size(found) > 0, F.array_join(parts, "")).otherwise(text)
     return _let(F.regexp_extract_all(text, F.lit(PRIVATE), 0), replace)
 
@@ -217,8 +234,15 @@ def pseudonymize_documents(docs: DataFrame, key: str) -> DataFrame:
     ``docs`` needs ``text``.  Equal values get equal pseudonyms in all documents
     and all runs with the same ``key``.  Null and empty texts stay as they are.
     A column ``n_chars``, if there, is counted anew.
+
+    The key is written to a table in the shared folder and read from there, so
+    that query plans and event logs don't show it.  Whoever can read that folder
+    can read the key.
     """
-    docs = docs.withColumn("text", pseudonymize(F.col("text"), key))
+    held = keep(docs.sparkSession.createDataFrame([(key,)], "key string"), "pseudonym-key")
+    columns = docs.columns
+    docs = docs.withColumn("pseudonym key", held.scalar())
+    docs = docs.withColumn("text", pseudonymize(F.col("text"), F.col("pseudonym key"))).select(columns)
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) \
         if "n_chars" in docs.columns else docs
 

@@ -196,9 +196,9 @@ def test_pseudonyms_keep_formats(spark):
     values = {"card 4111 1111 1111 1111.": r"card \d{4} \d{4} \d{4} \d{4}\.", "n 4111111111111111": r"n \d{16}",
               "+1 (017) 555-7713!": r"\+1 \(\d{3}\) \d{3}-\d{4}!", "on 1984-02-29": r"on \d{4}-\d\d-\d\d",
               "ip 10.0.255.1": r"ip (\d{1,3}\.){3}\d{1,3}", "éa.34@mail.example.com": r"user-\w+@mail-\w+\.invalid",
-              'k = "' + "0A1B" * 10 + '"': r'k = "[0-9A-F]{40}"', "ssn 123-45-6789": r"ssn \d{3}-\d\d-\d{4}"}
+              'k = "' + "0A1B" * 10 + '"': r'k = "[0-9A-F]{40}"', "k " + "0a1B" * 100: r"k [0-9a-f]{400}", "ssn 123-45-6789": r"ssn \d{3}-\d\d-\d{4}"}
     clean = ["version 3.0 of 2024, 1,234.56 and 12:30", "", None, "a@b", "1.2.3.4.5", "order 4111111111111112",
-             "at 1700000000000 ms", "part 4111-1111-1111-1112"]
+             "at 1700000000000 ms", "part 4111-1111-1111-1112", "1990 1991 1992 1993 1994", "900-12-3456 000-12-3456 123-00-4567"]
     texts = [*values, *clean, *values]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = [r.text for r in pseudonyms.pseudonymize_documents(df, "key").orderBy("doc_id").collect()]
@@ -208,6 +208,29 @@ def test_pseudonyms_keep_formats(spark):
     assert luhn(got[0]) % 10 == 0 and luhn(got[1]) % 10 == 0
 
 
+def test_pseudonyms_of_social_security_numbers_are_possible_ones(spark):
+    # Made-up numbers around the ones that are never given out.
+    numbers = [f"{area:03}-{group:02}-{serial:04}" for area in (1, 665, 667, 899) for group in (1, 99) for serial in range(1, 9999, 97)]
+    df = spark.createDataFrame([(n,) for n in numbers], "text string")
+    got = [r.text for r in pseudonyms.pseudonymize_documents(df, "key").collect()]
+    assert len(set(got)) == len(numbers)
+    assert all(re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", n) for n in got)
+
+
+def test_long_texts_like_personal_data_do_not_end_the_session(spark):
+    # Made-up texts of up to 1 MB for every pattern.
+    texts = ["a@" + "b." * 500_000 + "com", "a." * 500_000 + "@", "0a" * 500_000, "1." * 500_000, "12-" * 300_000,
+             "+1 " + "23 " * 300_000, "7" * 1_000_000, "(555) " * 150_000, "1/2/" * 250_000]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    got = {r.doc_id: r.n for r in pseudonyms.pseudonymize_documents(df, "key").select("doc_id", F.length("text").alias("n")).collect()}
+    assert got == {i: len(t) for i, t in enumerate(texts)}
+
+
+def test_plans_do_not_show_the_key(spark):
+    df = pseudonyms.pseudonymize_documents(spark.createDataFrame([("a@example.com",)], "text string"), "the-key-itself")
+    assert df.first().text.startswith("user-") and "the-key-itself" not in df._jdf.queryExecution().toString()
+
+
 def test_cards_next_to_other_numbers(spark):
     # Made-up card numbers after a year, before a security code, and two in a row.
     texts = ["2024 4111 1111 1111 1111", "4111 1111 1111 1111 123", "4111 1111 1111 1111 5500 0000 0000 0004"]
