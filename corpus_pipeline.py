@@ -25,8 +25,14 @@ LEAST_SCORE = 0.2
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without letters or in none of the labelled languages."""
-    named = language_of(F.col("text"), fit(docs))
+    """Drop documents without letters or in none of the labelled languages.
+
+    If no document is labelled, all those with letters stay.
+    """
+    model = fit(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    named = language_of(F.col("text"), model)
     return docs.where((named.lang_pred != UNKNOWN) & (named.score >= LEAST_SCORE))
 
 
