@@ -4,6 +4,7 @@ import collections
 import math
 import os
 
+import corpus_pipeline
 import numpy as np
 import pytest
 import sentencepiece
@@ -134,3 +135,10 @@ def test_empty_tables(spark):
                                      os.path.join(folder, "piece_bpe_32k.model")).isEmpty()
     vectors = spark.createDataFrame([], "vec_id long, label int, embedding array<float>")
     assert negatives.hard_negatives(vectors).isEmpty()
+
+
+def test_pipeline_keeps_unlabelled_texts(spark):
+    # A corpus made up for the test, in which no document has a language.
+    docs = spark.createDataFrame([(0, "A plain text.", None), (1, None, None), (2, "12 + 34", None), (3, "Ein Text", None)],
+                                 "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.identify_language(spark, docs, "").collect()} == {0, 3}
