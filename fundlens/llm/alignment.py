@@ -37,8 +37,8 @@ PARTITION_STRIDE = 1 << 32
 BORDER = regex.compile(r"(?<=\P{White_Space}) (?=\P{White_Space})")
 #: A space at either end of a text or beside other white space.
 UNEVEN = re.compile(r"\A | \Z|\s | \s")
-#: Parts kept at most; then the store starts anew, which changes no result.
-KEPT_PARTS = 40_000
+#: Parts kept at most; then only those of the present block stay, which changes no result.
+KEPT_PARTS = 60_000
 BLOCKS = ("block long, doc_id array<long>, figures array<long>, groups array<string>, n_parts array<int>, "
           "parts array<int>, n_links array<int>, links array<int>, pairs array<long>, docs array<int>")
 ALIGNED = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
@@ -124,7 +124,7 @@ class Aligner:
         split = [[] if not t else BORDER.split(t) if UNEVEN.search(t) else t.split(" ") for t in texts]
         number = {part: k for k, part in enumerate(dict.fromkeys(chain.from_iterable(split)))}
         if len(self.known) > KEPT_PARTS:
-            self.known = {}
+            self.known = {part: self.known[part] for part in number if part in self.known}
         self.learn([part for part in number if part not in self.known])
         found = [self.known[part] for part in number]
         if None in found:
