@@ -146,6 +146,30 @@ def test_repetition_matches_python(spark, docs, empty):
     assert quality.repetition_quality(empty).count() == 0
 
 
+def repeats_marks(text):
+    """Whether over a fifth of a text lies in three marks in a row that it holds twice."""
+    marks = [c.isascii() and not c.isalnum() and c not in "\r\n" for c in text]
+    places = {}
+    for i in range(len(text) - 2):
+        if all(marks[i:i + 3]) and text[i:i + 3].strip(" \t\n\v\f\r"):
+            places.setdefault(text[i:i + 3], []).append(i)
+    covered = {i + k for found in places.values() if len(found) > 1 for i in found for k in range(3)}
+    return len(covered) > 0.2 * len(text)
+
+
+def test_recurring_marks_are_rejected(spark):
+    # Made-up texts: menus, words with symbols, shouting, and ordinary prose and tables.
+    word = [f"wörd{i}x" for i in range(60)]
+    texts = [" | ".join(word), "&&& ".join(word), "!! ".join(word), ", ".join(word), ".\n\n".join(word),
+             " ".join(word) + " (see: [a], [b])", "a" * 50 + " | " + " ".join(word), "\n\n\n\n ".join(word)]
+    texts += [r.text or "" for r in read(spark, tables_dir("sf0.001"), "documents").select("text").collect()]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    strict = {r.doc_id: r.kept for r in quality.repetition_quality(table).collect()}
+    lenient = {r.doc_id: r.kept for r in quality.repetition_quality(table, mark_limit=1.0).collect()}
+    assert strict == {i: lenient[i] and not repeats_marks(t) for i, t in enumerate(texts)}
+    assert [strict[i] for i in range(8)] == [False] * 3 + [True] * 5
+
+
 def test_repetition_within_few_long_passages_is_rejected(spark):
     passage = " ".join(f"p{i}" for i in range(50))
     rows = [(1, passage + " " + " ".join(f"q{i}" for i in range(500))), (2, f"{passage}\n{passage}\nend")]
