@@ -5,15 +5,17 @@ that: the page with the smallest id becomes a response record, and the others
 revisit records that refer to it and carry no payload.
 
 Spark's text writer and reader do the file work: a record ends with two blank
-lines, which is the writer's line separator, and begins with the version line,
-which is the reader's.  The reader can miss a separator whose beginning may also
-stand just before it; the version line is none of those, and stands nowhere
-else in an archive.  Archives are compressed with gzip.
+lines, which is the writer's line separator, and begins with the version line and
+a field that names the archive, which are the reader's.  That name is drawn anew
+for each archive, so no payload can hold it, and every payload is stored as it is.
+The files are not compressed: any WARC reader can start at a record's offset, and
+Spark reads large files in parts.
 """
 
 from __future__ import annotations
 
 import datetime
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,8 @@ from pyspark.sql import functions as F
 from fundlens.llm.tables import keep, read
 from fundlens.session import new_run_dir
 
-VERSION, GAP = "WARC/1.1\r\n", "\r\n\r\n"
+LINE, GAP = "\r\n", "\r\n\r\n"
+VERSION, ARCHIVE = "WARC/1.1", "X-Archive: "
 BASE32_FROM, BASE32_TO = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
@@ -44,27 +47,24 @@ def find_revisits(headers: DataFrame, least_bytes: int = 0) -> DataFrame:
             .where("page_id > refers_to").select("page_id", "refers_to").distinct())
 
 
-def _record(written: str) -> Column:
+def _record(archive: str, written: str) -> Column:
     """The record of a row, without the blank lines that end it."""
-    payload, revisit = F.coalesce("html", F.lit("")), F.col("refers_to").isNotNull()
-    # A payload that makes a version line, also with the line end after it, is stored in base 64.
-    unsafe = F.concat(payload, F.lit(GAP)).contains(VERSION)
-    stored = F.when(revisit, "").when(unsafe, F.base64(payload.cast("binary"))).otherwise(payload)
-    http = F.concat(
-        F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), "payload_bytes",
-        F.when(unsafe & ~revisit, "\r\nContent-Transfer-Encoding: base64").otherwise(""), F.lit(GAP))
+    revisit = F.col("refers_to").isNotNull()
+    stored = F.when(revisit, "").otherwise(F.coalesce("html", F.lit("")))
+    http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
+                    "payload_bytes", F.lit(GAP))
     name = lambda page: F.concat(F.lit("<urn:page:"), page.cast("string"), F.lit(">"))
     url = F.regexp_replace(F.regexp_replace("url", "\r", "%0D"), "\n", "%0A")
-    url = F.regexp_replace(url, r"(WARC/1\.1 *)\z", "$1 ")  # no version line; the reader takes the blank away
     header = F.concat_ws(
-        "\r\n", F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response")),
+        LINE, F.lit(VERSION), F.lit(ARCHIVE + archive),
+        F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response")),
         F.concat(F.lit("WARC-Record-ID: "), name(F.col("page_id"))), F.lit(f"WARC-Date: {written}"),
         F.concat(F.lit("WARC-Target-URI: "), url), F.concat(F.lit("WARC-Payload-Digest: sha1:"), "payload_digest"),
         F.concat(F.lit("WARC-Refers-To: "), name(F.col("refers_to"))),
         F.when(revisit, "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
         F.lit("Content-Type: application/http; msgtype=response"),
         F.concat(F.lit("Content-Length: "), (F.octet_length(http) + F.octet_length(stored)).cast("string")))
-    return F.concat(F.lit(VERSION), header, F.lit(GAP), http, stored)
+    return F.concat(header, F.lit(GAP), http, stored)
 
 
 def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
@@ -80,8 +80,8 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
                          F.octet_length(payload).cast("long").alias("payload_bytes")).where("page_id is not null")
     revisits = keep(find_revisits(pages.drop("url", "html"), least_bytes), "revisits")
     written = datetime.datetime.now(datetime.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    (pages.join(revisits, "page_id", "left").select(_record(written))
-     .write.option("lineSep", GAP).option("compression", "gzip").text(folder))
+    (pages.join(revisits, "page_id", "left").select(_record(uuid.uuid4().hex, written))
+     .write.option("lineSep", GAP).option("compression", "none").text(folder))
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,7 +92,10 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     revisits).  Size and digest are those of the payload read, or for a revisit,
     of the payload it refers to.
     """
-    raw = spark.read.option("lineSep", VERSION).text(folder).where("value != ''")  # before a file's first record
+    # The second line of any file names the archive; an empty archive has none.
+    named = spark.read.option("lineSep", LINE).text(folder).where(F.col("value").startswith(ARCHIVE)).first()
+    start = LINE.join([VERSION, named.value if named else ARCHIVE, ""])
+    raw = spark.read.option("lineSep", start).text(folder).where("value != ''")  # before a file's first record
     cut = raw.select(F.split("value", GAP, 3).alias("part"))
     header, http = F.col("part")[0], F.col("part")[1]
 
@@ -103,13 +106,12 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     body = F.substr(F.col("part")[2].cast("binary"), F.lit(1), size.cast("int"))
     records = cut.select(
         field(header, "WARC-Record-ID", "<urn:page:(-?[0-9]+)>").cast("long").alias("page_id"),
-        F.regexp_replace(field(header, "WARC-Target-URI", "(.*?)"), r"(WARC/1\.1 *) \z", "$1").alias("url"),
+        field(header, "WARC-Target-URI", "(.*?)").alias("url"),
         field(header, "WARC-Type", "(.*?)").alias("record_type"),
         field(header, "WARC-Refers-To", "<urn:page:(-?[0-9]+)>").cast("long").alias("refers_to"),
         field(header, "WARC-Payload-Digest", "sha1:(.*?)").alias("digest"),
         field(http, "Content-Length", r"(\d+)").cast("long").alias("full"),
-        F.when(http.contains("Content-Transfer-Encoding: base64"), F.unbase64(body.cast("string")))
-        .otherwise(body).alias("payload"))
+        body.alias("payload"))
     response = F.col("record_type") == "response"
     return records.select(
         "page_id", "url", F.when(response, F.octet_length("payload").cast("long")).otherwise(F.col("full"))

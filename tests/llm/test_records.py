@@ -94,8 +94,41 @@ def test_archives_round_trip(spark, tmp_path):
         assert got[i].html == ((html or "") if first == i else None)
 
 
-@pytest.mark.parametrize("buffer", [61, 64, 65536])
-def test_archives_lose_no_page_at_the_end_of_a_buffer(spark, buffer):
+def _walk(data: bytes):
+    """The headers and payloads of an archive's records, found by their lengths alone."""
+    at = 0
+    while at < len(data):
+        header, _, rest = data[at:].partition(b"\r\n\r\n")
+        version, *lines = header.decode().split("\r\n")
+        assert version == "WARC/1.1"
+        fields = dict(line.split(": ", 1) for line in lines)
+        size = int(fields["Content-Length"])
+        assert rest[size:size + 4] == b"\r\n\r\n"
+        yield fields, rest[:size].partition(b"\r\n\r\n")[2]
+        at += len(header) + 8 + size
+
+
+def test_any_reader_finds_records_by_their_length(spark, tmp_path):
+    # Made-up pages; some hold whole records of another archive.
+    other = "WARC/1.1\r\nX-Archive: 0\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
+    html = {1: other, 2: other * 2, 3: "é\r\n\r\n", 4: "", 5: other, 6: "\0\n"}
+    df = spark.createDataFrame([(i, "http://a.example/", h) for i, h in html.items()], "page_id long, url string, html string")
+    archives.write_archives(df.repartition(2), str(tmp_path / "warc"))
+    found = [record for f in (tmp_path / "warc").glob("part-*") for record in _walk(f.read_bytes())]
+    payloads = {int(f["WARC-Record-ID"][10:-1]): (f["WARC-Type"], p.decode()) for f, p in found}
+    assert len(found) == 6 and payloads == {i: ("response", h) for i, h in html.items()} | {5: ("revisit", "")}
+    for f, payload in found:
+        if f["WARC-Type"] == "response":
+            assert f["WARC-Payload-Digest"] == "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode()
+
+
+def test_empty_archives(spark, tmp_path):
+    archives.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), str(tmp_path / "warc"))
+    assert archives.read_archives(spark, str(tmp_path / "warc")).count() == 0
+
+
+@pytest.mark.parametrize("buffer, part", [(61, 1 << 27), (64, 1 << 27), (65536, 1 << 27), (65536, 4999), (4096, 777)])
+def test_archives_lose_no_page_at_the_end_of_a_buffer(spark, buffer, part):
     # Made-up pages: copies, line ends before the next record, and version lines.
     html = ["same", "", "x\r\n", "WARC/1.1\r\nx", "WARC/1.1", "WARC/1.1\r\n"]
     pages = {i: (f"http://a.example/{'y' * (i % 67)}{' WARC/1.1' * (i % 5 == 0)}{' ' * (i % 3)}", html[i % 6] + str(i) * (i % 6 == 2) + "\r\n" * (i % 6 == 2))
@@ -104,10 +137,13 @@ def test_archives_lose_no_page_at_the_end_of_a_buffer(spark, buffer):
     folder = new_run_dir(spark, "archives")
     archives.write_archives(df, folder)
     spark.conf.set("io.file.buffer.size", buffer)
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", part)
     try:
         got = archives.read_archives(spark, folder).collect()
     finally:
         spark.conf.unset("io.file.buffer.size")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
     assert {r.page_id: r.url for r in got} == {i: url for i, (url, _) in pages.items()} and len(got) == len(pages)
     assert all(r.html == pages[r.page_id][1] for r in got if r.record_type == "response")
 
