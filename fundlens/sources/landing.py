@@ -145,6 +145,13 @@ def _empty_files(spark, folder: str) -> DataFrame:
     return found.select("path", F.timestamp_millis("landed_ms").cast("timestamp_ntz").alias("landed_at"))
 
 
+def empty_file_records(spark, folder: str) -> DataFrame:
+    """Landed files without any content, as file records with an empty body."""
+    return _empty_files(spark, folder).select(
+        F.xxhash64("path", F.col("landed_at").cast("timestamp")).alias("file_id"), "path", "landed_at",
+        F.lit("").alias("body"))
+
+
 def _as_file_records(raw: DataFrame) -> DataFrame:
     path = F.col("_metadata.file_path")
     landed = F.col("_metadata.file_modification_time")
@@ -162,18 +169,15 @@ def read_landed_files(spark, folder: str) -> DataFrame:
     same parser as the stored landing table.
     """
     raw = spark.read.option("recursiveFileLookup", True).text(folder, wholetext=True)
-    empty = _empty_files(spark, folder).select(
-        F.xxhash64("path", F.col("landed_at").cast("timestamp")).alias("file_id"), "path", "landed_at",
-        F.lit("").alias("body"))
-    return _as_file_records(raw).unionByName(empty)
+    return _as_file_records(raw).unionByName(empty_file_records(spark, folder))
 
 
 def stream_landed_files(spark, folder: str, max_files_per_trigger: int | None = None,
                         archive_dir: str | None = None) -> DataFrame:
     """The landed CSV files under ``folder`` as a stream of file records.
 
-    A file stream doesn't report empty files; :func:`read_landed_files` does.
-    It skips paths it has already seen, so landing folders
+    A file stream gives no record of an empty file; :func:`empty_file_records`
+    finds those.  It skips paths it has already seen, so landing folders
     should be per day (``dt=YYYY-MM-DD/``) rather than reusing file names.
     """
     reader = spark.readStream.option("recursiveFileLookup", True)

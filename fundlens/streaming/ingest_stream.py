@@ -10,6 +10,8 @@ in arrival order and each micro-batch runs the daily load
 * a micro-batch replayed after a failure appends nothing, because the
   load only appends keys the snapshot does not have yet; it records its
   rejected files and loaded dates again, which readers tolerate;
+* an empty CSV file gives the stream no record, so each micro-batch compares the
+  landing folder with the files rejected so far, and rejects it too;
 * processed landing files can be moved to an archive folder;
 * the earliest landed file wins a key: within a micro-batch by landing
   time, and across micro-batches because the file source takes landing
@@ -27,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fundlens.plans.ingest import HoldingsStore, load_holdings
 from fundlens.schemas import HOLDING_FILES
-from fundlens.sources.landing import stream_landed_files
+from fundlens.sources.landing import empty_file_records, stream_landed_files
 
 
 def start_incremental_ingest(spark: SparkSession, landing_dir: str, store: HoldingsStore,
@@ -53,6 +55,10 @@ def start_incremental_ingest(spark: SparkSession, landing_dir: str, store: Holdi
         landed = reader.parquet(landing_dir)
 
     def load_batch(batch, batch_id: int) -> None:
+        if raw_csv:
+            rejected = store.rejected_files(spark).select("file_id")
+            batch = batch.unionByName(
+                empty_file_records(spark, landing_dir).join(rejected, "file_id", "left_anti"))
         load_holdings(spark, store, batch, securities, ignore, batch=f"{batch_id:08d}")
 
     writer = (landed.writeStream.foreachBatch(load_batch)

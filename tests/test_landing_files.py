@@ -54,6 +54,25 @@ def test_stream_over_raw_csv_loads_new_keys(spark, tmp_path):
     assert total.count() == total.select("etf_id", "stock_id", "dt").distinct().count()
 
 
+def test_stream_rejects_empty_files_once(spark, tmp_path):
+    d = tables_dir("sf0.001")
+    store = ingest.HoldingsStore(root=str(tmp_path / "store"), base=table_path(d, "holdings"))
+    secs, ignore = read_table(spark, d, "securities"), read_table(spark, d, "ignore_list").limit(0)
+    root = tmp_path / "landing"
+    # Made-up files: two broken downloads, landed one after the other.
+    for day in ("2026-01-05", "2026-01-06"):
+        (root / f"dt={day}").mkdir(parents=True)
+        (root / f"dt={day}" / "1.csv").touch()
+        run_incremental_ingest(spark, str(root), store, secs, ignore, str(tmp_path / "ckpt"), raw_csv=True)
+    loads = store.version(spark).notes.values()
+    recorded = [spark.read.parquet(os.path.join(store.root, f)).count() for load in loads for f in load["files"]]
+    assert recorded == [1, 1]
+    rejected = sorted((r.etf_id, str(r.dt), r.reason) for r in store.rejected_files(spark).collect())
+    want = ingest.validate_files(read_landed_files(spark, str(root)), secs)
+    assert rejected == sorted((r.etf_id, str(r.dt), r.reason) for r in want.collect())
+    assert [r[:2] for r in rejected] == [(1, "2026-01-05"), (1, "2026-01-06")]
+
+
 def test_split_reading_matches_whole_files(spark, tmp_path):
     from fundlens.sources.landing import scan_landed_folder, scan_lines
 
