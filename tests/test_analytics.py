@@ -105,6 +105,24 @@ def test_look_through_matches_python(spark):
         assert math.isclose(got[k], v, rel_tol=1e-9, abs_tol=1e-15)
 
 
+def test_look_through_keeps_only_funds_between_steps(spark, monkeypatch):
+    import datetime as dt
+    from decimal import Decimal
+
+    from fundlens.operators import analytics
+    from fundlens.schemas import HOLDINGS
+
+    # Made-up chain: fund 1 holds 2, 2 holds 3 and so on; the last one holds 200 securities.
+    day, half = dt.date(2026, 1, 2), Decimal("0.5")
+    edges = [(f, f + 1) for f in range(1, 6)] + [(6, s) for s in range(100, 300)]
+    holdings = spark.createDataFrame([(i, f, s, day, half, half, half, half) for i, (f, s) in enumerate(edges)], HOLDINGS)
+    kept, keep = [], analytics.checkpoint
+    monkeypatch.setattr(analytics, "checkpoint", lambda df: kept.append(keep(df)) or kept[-1])
+    got = {(r.etf_id, r.stock_id): r.exposure for r in analytics.look_through_exposure(holdings, day).collect()}
+    assert got == {(f, s): 0.5 ** (7 - f) for f in range(1, 7) for s in range(100, 300)}
+    assert sum(df.count() for df in kept) == 5 + 4 + 3 + 2 + 1
+
+
 @pytest.mark.parametrize("max_len", [1, 2, 3, 4, 5, 6, 7])
 def test_look_through_cycles_every_length(spark, max_len):
     import datetime as dt
