@@ -3,10 +3,18 @@
 from __future__ import annotations
 
 import datetime as _dt
+from decimal import Decimal
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Funds and positions in one block of funds, about; two blocks are compared at a time.
+BLOCK_FUNDS, BLOCK_POSITIONS = 1000, 200_000
+#: Shared positions that are summed at once.
+STRIP = 2_000_000
+
 
 def position_intervals(holdings: DataFrame) -> DataFrame:
     """Periods in which a position's share count stays the same.
@@ -46,25 +54,64 @@ def security_price_bars(holdings: DataFrame) -> DataFrame:
                  F.max_by("price", "dt").alias("close"), F.count("*").alias("n_days")))
 
 
+def _best_overlaps(k: int):
+    """Compare two blocks of funds; for each fund, the ``k`` largest overlaps and those equal to the last."""
+    def run(rows: pa.Table) -> pa.Table:
+        block, etf_id, stock_id, weight = (rows.column(c).to_numpy() for c in ("block", "etf_id", "stock_id", "weight"))
+        first, second = (np.flatnonzero(block == rows.column(c)[0].as_py()) for c in ("block_a", "block_b"))
+        second = second[np.argsort(stock_id[second], kind="stable")]
+        (funds, fund), (others, other) = (np.unique(etf_id[x], return_inverse=True) for x in (first, second))
+        begin, end = (np.searchsorted(stock_id[second], stock_id[first], side) for side in ("left", "right"))
+        # Sums that 64 bits can't hold are made with Python's integers.
+        fits = int(np.abs(weight).max()) * len(weight) ** 2 < 1 << 63
+        overlap = np.zeros(len(funds) * len(others), np.int64 if fits else object)
+        total, at = np.cumsum(end - begin), 0
+        while at < len(first):
+            stop = max(at + 1, int(np.searchsorted(total, (total[at - 1] if at else 0) + STRIP, "right")))
+            size = (end - begin)[at:stop]
+            left = np.repeat(np.arange(at, stop), size)
+            right = np.arange(len(left)) + np.repeat(begin[at:stop] - np.cumsum(size) + size, size)
+            np.add.at(overlap, fund[left] * len(others) + other[right],
+                      np.minimum(weight[first[left]], weight[second[right]]).astype(overlap.dtype))
+            at = stop
+        overlap = overlap.reshape(len(funds), len(others))
+        overlap[funds[:, None] == others] = 0
+        found = [_largest(overlap, funds, others, k)]
+        if not np.array_equal(funds, others):
+            found.append(_largest(overlap.T, others, funds, k))
+        ids, other_ids, units = map(np.concatenate, zip(*found))
+        units = pa.array(list(map(Decimal, units.tolist())), pa.decimal128(28, 0))
+        return pa.table([pa.array(ids), pa.array(other_ids), units], ["etf_id", "other_etf_id", "units"])
+    return run
+
+
+def _largest(overlap: np.ndarray, funds: np.ndarray, others: np.ndarray, k: int):
+    last = max(overlap.shape[1] - k, 0)
+    least = np.partition(overlap, last, axis=1)[:, last]
+    row, column = np.nonzero((overlap > 0) & (overlap >= least[:, None]))
+    return funds[row], others[column], overlap[row, column]
+
+
 def similar_funds(holdings: DataFrame, latest: _dt.date | None, k: int = 5) -> DataFrame:
     """The ``k`` other funds whose portfolios on ``latest`` overlap most with each fund's.
 
     The overlap of two funds is the sum, over what both hold, of the smaller
-    weight.  Pairs are summed once and then listed from both sides.  Their
-    number is bounded by the funds squared, not by the history.
+    weight.  All pairs are compared, two blocks of funds at a time, and only each
+    fund's best of a block are kept: a task's memory depends on the size of a
+    block, not on the number of pairs.
     """
-    held = holdings.where(F.col("dt") == F.lit(latest)).select(
-        "stock_id", "etf_id", F.coalesce("weight", F.lit(0)).cast("decimal(18,6)").alias("weight"))
-    other = held.select("stock_id", F.col("etf_id").alias("other_etf_id"), F.col("weight").alias("other_weight"))
-    pairs = (held.join(other, "stock_id").where("etf_id < other_etf_id").groupBy("etf_id", "other_etf_id")
-             .agg(F.sum(F.least("weight", "other_weight")).cast("decimal(28,6)").alias("overlap"))
-             .where("overlap > 0"))
-    sides = F.explode(F.array(F.struct(F.col("etf_id").alias("a"), F.col("other_etf_id").alias("b")),
-                              F.struct(F.col("other_etf_id").alias("a"), F.col("etf_id").alias("b"))))
-    ranked = pairs.select(sides.alias("side"), "overlap").select(
-        F.col("side.a").alias("etf_id"), F.col("side.b").alias("other_etf_id"), "overlap")
-    best = Window.partitionBy("etf_id").orderBy(F.desc("overlap"))
-    return ranked.withColumn("rank", F.rank().over(best)).where(F.col("rank") <= k)
+    held = holdings.where((F.col("dt") == F.lit(latest)) & F.col("etf_id").isNotNull() & F.col("stock_id").isNotNull()).select(
+        "etf_id", "stock_id", (F.coalesce("weight", F.lit(0)).cast("decimal(18,6)") * 1_000_000).cast("long").alias("weight"))
+    size = held.groupBy("etf_id").count().agg(F.count("*").alias("funds"), F.sum("count").alias("positions")).first()
+    blocks = 1 + max(size.funds // BLOCK_FUNDS, (size.positions or 0) // BLOCK_POSITIONS)
+    other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    dealt = held.withColumn("block", F.pmod(F.xxhash64("etf_id"), F.lit(blocks)).cast("int")).withColumn("other", other).select(
+        "*", F.least("block", "other").alias("block_a"), F.greatest("block", "other").alias("block_b")).drop("other")
+    pairs = dealt.groupBy("block_a", "block_b").applyInArrow(
+        _best_overlaps(k), "etf_id long, other_etf_id long, units decimal(28,0)")
+    best = Window.partitionBy("etf_id").orderBy(F.desc("units"))
+    return pairs.withColumn("rank", F.rank().over(best)).where(F.col("rank") <= k).select(
+        "etf_id", "other_etf_id", (F.col("units") * F.lit(Decimal("0.000001"))).cast("decimal(28,6)").alias("overlap"), "rank")
 
 
 def trades_net_of_flows(holdings: DataFrame) -> DataFrame:
