@@ -36,11 +36,13 @@ BLOCK_BYTES = 500_000
 PARTITION_STRIDE = 1 << 32
 BORDER = regex.compile(r"(?<=\P{White_Space}) (?=\P{White_Space})")
 #: A space at either end of a text or beside other white space.
-UNEVEN = re.compile(r"\A | \Z|\s | \s")
+UNEVEN = re.compile(r" (?:(?<=\A )|(?<=\s )|(?=\s|\Z))")
 #: Parts kept at most; then only those of the present block stay, which changes no result.
 KEPT_PARTS = 60_000
-BLOCKS = ("block long, doc_id array<long>, figures array<long>, groups array<string>, n_parts array<int>, "
-          "parts array<int>, n_links array<int>, links array<int>, pairs array<long>, docs array<int>")
+#: Texts that a worker gets at once; they hold several blocks.
+BATCH_TEXTS = 2_500
+BLOCKS = ("block long, doc_id array<long>, figures array<long>, groups array<string>, sizes array<int>, "
+          "packed array<binary>, pairs array<long>, docs array<int>")
 ALIGNED = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
            "groups string")
 
@@ -88,8 +90,13 @@ class Aligner:
         """Align parts, each taken with the space before it."""
         if not parts:
             return
+        # Parts without white space at their ends can stand side by side; others are encoded alone.
+        alone = [p for p in parts if p != p.strip()]
+        if alone:
+            parts = [p for p in parts if p == p.strip()] + alone
+        together = " ".join(parts[:len(parts) - len(alone)])
         b_ids = self.words.b.encode(parts, num_threads=1)
-        a_ids = list(map(self.words.a.encode_ordinary, map(" ".__add__, parts)))
+        a_ids = map(self.words.a.encode_ordinary, map(" ".__add__, [together, *alone] if together else alone))
         a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (a_ids, b_ids))
         text = np.frombuffer((" " + " ".join(parts)).encode(), np.uint8)
         if not all(np.array_equal(self._joined(side, ids), text) for side, ids in enumerate((a, b))):
@@ -101,12 +108,16 @@ class Aligner:
             return
         a_end, b_end = (np.cumsum(self.bytes[side][1][ids]) for side, ids in enumerate((a, b)))
         # Between two neighbouring ends of either side lies one link.
-        ends = np.union1d(a_end, b_end)
+        is_end = np.zeros(len(text) + 1, bool)
+        is_end[a_end] = is_end[b_end] = True
+        ends = np.flatnonzero(is_end)
         i, j = np.searchsorted(a_end, ends), np.searchsorted(b_end, ends)
         pairs = (a[i] * len(self.words.b_bytes) + b[j]).tobytes()
         closed = np.flatnonzero((a_end[i] == ends) & (b_end[j] == ends))
-        n_a, n_b = list(map(len, a_ids)), list(map(len, b_ids))
-        last = np.searchsorted(i[closed], np.cumsum(n_a) - 1)  # each part's last group
+        n_b = list(map(len, b_ids))
+        last_a = np.searchsorted(a_end, b_end[np.cumsum(n_b) - 1])  # each part's last token of A
+        n_a = np.diff(last_a, prepend=-1).tolist()
+        last = np.searchsorted(i[closed], last_a)  # and its last group
         # Groups in order, in each first A and then B; a mark after each token tells what follows.
         a_mark, b_mark = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
         a_mark[i[closed]], b_mark[j[closed]] = 1, 2
@@ -130,23 +141,31 @@ class Aligner:
         if None in found:
             split = [[] if any(self.known[part] is None for part in s) else s for s in split]
             found = [f or ("", 0, 0, 0, b"") for f in found]
-        numbers = [list(map(number.__getitem__, s)) for s in split]
-        parts, n_parts = np.fromiter(chain.from_iterable(numbers), np.int64), np.array(list(map(len, split)), np.int64)
+        parts = np.fromiter(map(number.__getitem__, chain.from_iterable(split)), np.int64)
+        n_parts = np.array(list(map(len, split)), np.int64)
         names, *sizes, linked = zip(*found) if found else ((),) * 5
         n_links = np.array(list(map(len, linked)), np.int64) // 8
         pairs, links = np.unique(np.frombuffer(b"".join(linked), np.int64), return_inverse=True)
         # Each document counts once for a pair.
-        owner, part = np.divmod(np.unique(np.repeat(np.arange(len(texts)), n_parts) * len(found) + parts),
+        owner, part = np.divmod(_distinct(np.repeat(np.arange(len(texts)), n_parts) * len(found) + parts),
                                 max(len(found), 1))
         held = links[_places(np.cumsum(n_links) - n_links, n_links, part)]
-        held = np.unique(np.repeat(owner, n_links[part]) * len(pairs) + held)
+        held = _distinct(np.repeat(owner, n_links[part]) * len(pairs) + held)
         docs = np.bincount(held % max(len(pairs), 1), minlength=len(pairs))
-        groups = [";".join(map(names.__getitem__, n)) for n in numbers]
+        named, end = list(map(names.__getitem__, parts.tolist())), np.cumsum(n_parts)
+        groups = [";".join(named[i:j]) for i, j in zip((end - n_parts).tolist(), end.tolist())]
         if digest:
             groups = [g and hashlib.sha256(g.encode()).hexdigest() for g in groups]
         figures = [_sums(np.array(x, np.int64)[parts], n_parts) for x in (*sizes, n_links)]
-        return {"figures": np.stack(figures, axis=1).reshape(-1), "groups": groups, "n_parts": n_parts, "parts": parts,
-                "n_links": n_links, "links": links, "pairs": pairs}, docs
+        numbers = [x.astype(np.int32) for x in (n_parts, parts, n_links, links)]
+        return {"figures": np.stack(figures, axis=1).reshape(-1), "groups": groups, "sizes": list(map(len, numbers)),
+                "packed": [pa.compress(x.tobytes(), "zstd", asbytes=True) for x in numbers], "pairs": pairs}, docs
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Distinct values in order; sorting numbers is faster here than hashing them."""
+    values = np.sort(values)
+    return values[np.diff(values, prepend=-1) != 0]
 
 
 def _sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -163,8 +182,9 @@ def _places(begin: np.ndarray, length: np.ndarray, chosen: np.ndarray) -> np.nda
 
 def _blocks(byte_path: str, piece_path: str, digest: bool):
     schema = pa.schema([("block", pa.int64()), ("doc_id", pa.list_(pa.int64()))] + [
-        (name, pa.list_({"groups": pa.string(), "pairs": pa.int64(), "figures": pa.int64()}.get(name, pa.int32())))
-        for name in ("figures", "groups", "n_parts", "parts", "n_links", "links", "pairs", "docs")])
+        (name, pa.list_({"groups": pa.string(), "packed": pa.binary(), "pairs": pa.int64(),
+                         "figures": pa.int64()}.get(name, pa.int32())))
+        for name in ("figures", "groups", "sizes", "packed", "pairs", "docs")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Vocabularies(byte_path, piece_path)
@@ -197,24 +217,24 @@ def _one_list(values, kind: pa.ListType) -> pa.Array:
 
 def _scores(n_b: int, same: dict[int, int], best: dict[int, int]):
     """Sum up each document's links by the corpus-wide counts of their pairs."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        top = np.zeros(max(best, default=0) + 1, np.int64)
-        top[list(best)] = list(best.values())
-        for batch in batches:
-            for row in range(batch.num_rows):
-                doc_id, groups, answers, *numbers = (batch.column(c)[row].values for c in (
-                    "doc_id", "groups", "answers", "figures", "n_parts", "parts", "n_links", "links", "pairs"))
-                figures, n_parts, parts, n_links, links, pairs = (
-                    x.to_numpy(zero_copy_only=False).astype(np.int64) for x in numbers)
-                count = np.fromiter(map(same.get, pairs.tolist(), repeat(0)), np.int64)
-                if answers is not None:
-                    place, found = (answers.field(k).to_numpy() for k in (0, 1))
-                    count[place] = found
-                is_best = count == top[np.minimum(pairs // n_b, len(top) - 1)]
-                scores = [_sums(_sums(x[links], n_links)[parts], n_parts) for x in (is_best, count)]
-                yield pa.RecordBatch.from_arrays(
-                    [doc_id, *map(pa.array, figures.reshape(-1, 4).T), *map(pa.array, scores), groups],
-                    ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
+    top = np.zeros(max(best, default=0) + 1, np.int64)
+    top[list(best)] = list(best.values())
+
+    def run(block: pa.Table) -> pa.Table:
+        doc_id, groups, answers, sizes, packed, *numbers = (block.column(c).chunk(0)[0].values for c in (
+            "doc_id", "groups", "answers", "sizes", "packed", "figures", "pairs"))
+        figures, pairs = (x.to_numpy(zero_copy_only=False) for x in numbers)
+        n_parts, parts, n_links, links = (
+            np.frombuffer(pa.decompress(x, 4 * n, "zstd"), np.int32).astype(np.int64)
+            for x, n in zip(packed.to_pylist(), sizes.to_pylist()))
+        count = np.fromiter(map(same.get, pairs.tolist(), repeat(0)), np.int64)
+        if answers is not None:
+            place, found = (answers.field(k).to_numpy() for k in (0, 1))
+            count[place] = found
+        is_best = count == top[np.minimum(pairs // n_b, len(top) - 1)]
+        scores = [_sums(_sums(x[links], n_links)[parts], n_parts) for x in (is_best, count)]
+        return pa.table([doc_id, *map(pa.array, figures.reshape(-1, 4).T), *map(pa.array, scores), groups],
+                        ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
     return run
 
 
@@ -240,7 +260,13 @@ def align_documents(docs: DataFrame, byte_path: str, piece_path: str, digest: bo
     The driver gets one number for each id of A at most, twice.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    blocks = keep(docs.mapInArrow(_blocks(byte_path, piece_path, digest), BLOCKS), "aligned-blocks")
+    conf, setting = docs.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = conf.get(setting)
+    conf.set(setting, BATCH_TEXTS)
+    try:
+        blocks = keep(docs.mapInArrow(_blocks(byte_path, piece_path, digest), BLOCKS), "aligned-blocks")
+    finally:
+        conf.set(setting, before)
     n_b = sentencepiece.SentencePieceProcessor(model_file=piece_path).get_piece_size()
     held = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "docs")).alias("place", "held")).select(
         "block", "place", "held.pairs", "held.docs")
@@ -252,8 +278,9 @@ def align_documents(docs: DataFrame, byte_path: str, piece_path: str, digest: bo
         best[pair // n_b] = max(count, best.get(pair // n_b, 0))
     answers = asked.join(counts, "pairs").groupBy("block").agg(
         F.collect_list(F.struct("place", "count")).alias("answers"))
+    # Each block is a group of its own, so a task holds one at a time, however many it gets.
     return (blocks.where("block is not null").drop("docs").join(answers, "block", "left")
-            .mapInArrow(_scores(n_b, same, best), ALIGNED))
+            .groupBy("block").applyInArrow(_scores(n_b, same, best), ALIGNED))
 
 
 def align_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:

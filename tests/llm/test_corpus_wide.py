@@ -98,6 +98,25 @@ def test_alignment_matches_a_walk_over_both_token_lists(docs):
     assert collections.Counter(map(tuple, got.collect())) == collections.Counter(rows)
 
 
+def test_alignment_encodes_new_parts_together():
+    folder = os.environ["TOKENIZER_DIR"]
+    aligner = alignment.Aligner(alignment.Vocabularies(
+        os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")))
+    parts, whole = [*(f"word{i}," for i in range(50)), "x\n", " \ty"], aligner.words.a
+    calls = []
+
+    class Counted:
+        def encode_ordinary(self, text):
+            calls.append(text)
+            return whole.encode_ordinary(text)
+
+    aligner.words.a = Counted()
+    aligner.learn(parts)
+    assert len(calls) == 3  # the words at once, and each part with white space at an end
+    for part in parts:
+        assert aligner.known[part][1] == len(whole.encode_ordinary(" " + part))
+
+
 def mine(rows):
     """Hard negatives by scoring all pairs; ``rows`` are id, label and integer vector."""
     found = []
