@@ -125,6 +125,15 @@ def test_compaction_keeps_rows_and_bounds_files(spark, tmp_path, tables):
     assert store.holdings(spark).count() == 2
 
 
+def test_a_load_looks_up_only_its_own_funds_and_days(spark, tmp_path, tables):
+    store = ingest.HoldingsStore(root=str(tmp_path))
+    files = landed(spark, *[(fund, day, lot("AAA", 1)) for fund in (1, 2) for day in (DAY1, DAY2)])
+    ingest.load_holdings(spark, store, files, *tables)
+    late = spark.createDataFrame([(1, DAY2), (2, DAY1)], "etf_id long, dt date")
+    held = store._held(spark, store.version(spark), late, [DAY1, DAY2]).collect()
+    assert {(r.etf_id, r.dt) for r in held} == {(1, DAY2), (2, DAY1)}
+
+
 def test_rows_loaded_after_a_correction_are_seen(spark, tmp_path, tables):
     store = ingest.HoldingsStore(root=str(tmp_path))
     ingest.load_holdings(spark, store, landed(spark, (1, DAY1, lot("AAA", 10))), *tables)
