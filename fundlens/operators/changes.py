@@ -80,16 +80,18 @@ def position_deltas(holdings: DataFrame, latest, previous) -> DataFrame:
                     .alias("market_val_change")))
 
 
-def position_change_history(holdings: DataFrame) -> DataFrame:
+def position_change_history(holdings: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
     """Change of every position on every date against the previous date.
 
     The previous date is global: the latest table date below ``dt``.  A
     per-position lag is kept only when it is exactly that date, so a fund
     that skipped the previous date shows its positions as new.  The date
-    calendar has one row per snapshot day; it is joined by broadcast.
+    calendar has one row per snapshot day; it is joined by broadcast.  Give it
+    (``dt`` and ``prev_dt``) where ``holdings`` is only a part of the table.
     """
-    calendar = (holdings.where(F.col("dt").isNotNull()).select("dt").distinct()
-                .withColumn("prev_dt", F.lag("dt").over(Window.orderBy("dt"))))
+    if calendar is None:
+        calendar = (holdings.where(F.col("dt").isNotNull()).select("dt").distinct()
+                    .withColumn("prev_dt", F.lag("dt").over(Window.orderBy("dt"))))
     w = Window.partitionBy(*POSITION).orderBy("dt")
     lagged = holdings.select(
         *POSITION, "dt", "num_shares", "market_value",

@@ -17,7 +17,7 @@ from fundlens.operators import changes as ch
 from fundlens.operators.keys import number_rows
 from fundlens.plans import publish as pub
 from fundlens.schemas import REPORT
-from fundlens.session import checkpoint, new_run_dir
+from fundlens.session import checkpoint, new_run_dir, stored
 from fundlens.sources.tables import read_table
 
 REPORT_COLUMNS = [f.name for f in REPORT.fields]
@@ -103,15 +103,22 @@ def top_changes(holdings: DataFrame, securities: DataFrame, k: int = 5,
 
 
 def ranked_history(holdings: DataFrame, securities: DataFrame, k: int = 5,
-                   nulls_first: bool = True) -> DataFrame:
+                   nulls_first: bool = True, calendar: DataFrame | None = None,
+                   reports: DataFrame | None = None) -> DataFrame:
     """The report's rows on every snapshot date, still with fund and security ids.
 
-    The change history is checkpointed once: the ranked rows and the
-    per-fund counts of NULL and zero changes both read it, and without the
-    checkpoint each would shuffle the whole table for the lag again.
+    The change history is stored once: the ranked rows and the per-fund counts
+    of NULL and zero changes both read it, and otherwise each would shuffle the
+    whole table for the lag again.  Few positions change, so the ranking reads
+    little of it.  ``reports`` (``dt``, ``etf_id``) names the only reports wanted;
+    ``holdings`` then needs their rows on these days and the days before, and
+    ``calendar`` the days of the whole table.
     """
-    history = checkpoint(ch.position_change_history(holdings).select(
-        "etf_id", "stock_id", "dt", "shares_change", "market_val_change"))
+    changes = ch.position_change_history(holdings, calendar).select(
+        "etf_id", "stock_id", "dt", "shares_change", "market_val_change")
+    if reports is not None:
+        changes = changes.join(F.broadcast(reports), ["dt", "etf_id"], "left_semi")
+    history = stored(changes)
     with_fund = history.join(ch.fund_labels(securities), "etf_id", "left")
     return ch.top_k_per_fund(with_fund, k=k, group=["dt", "etf"], nulls_first=nulls_first)
 

@@ -1,11 +1,13 @@
 """Jobs over many loads against one load of the same files."""
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from fundlens.plans import history, ingest, loads, replay, report
+from fundlens.schemas import HOLDING_FILES, HOLDINGS, IGNORE_LIST, SECURITIES
 from fundlens.sources.tables import read_table, table_path
 from tests.conftest import tables_dir
 
@@ -73,6 +75,32 @@ def test_history_equals_a_full_run_after_every_load(spark, tmp_path):
     assert any(isinstance(r[-1], dt.date) for r in want) and any(r[-1] is None for r in want)
 
 
+def test_late_files_renew_only_their_own_reports(spark, tmp_path, monkeypatch):
+    """The holdings and files are made up for the test: two funds with one security on six days."""
+    days = [dt.date(2026, 1, d) for d in range(1, 7)]
+    stored = [(10 * f + d.day, f, 10, d, Decimal(d.day), None, Decimal(1), None) for f in (1, 2) for d in days]
+    spark.createDataFrame(stored, HOLDINGS).write.parquet(str(tmp_path / "base"))
+    securities = spark.createDataFrame([(i, s, s, "X", None, None) for i, s in [(1, "F"), (2, "G"), (10, "A"), (11, "B")]], SECURITIES)
+    store = ingest.HoldingsStore(root=str(tmp_path / "store"), base=str(tmp_path / "base"))
+    kept = history.report_history(store)
+    history.update_history(spark, kept, store, securities, None)
+    body = 'Ticker,Name,Shares,Weight (%),Market Value,Price\nB,Some Name,"5",1.5,100,10\n'
+    files = [(f, f"dt={d}/{f}.csv", dt.datetime(2026, 1, 9), body) for f, d in ((1, days[1]), (2, days[4]))]
+    ingest.load_holdings(spark, store, spark.createDataFrame(files, HOLDING_FILES), securities,
+                         spark.createDataFrame([], IGNORE_LIST))
+    read, ranked = set(), history.ranked_history
+
+    def watched(holdings, *args, **kwargs):
+        read.update((r.etf_id, r.dt) for r in holdings.collect())
+        return ranked(holdings, *args, **kwargs)
+    monkeypatch.setattr(history, "ranked_history", watched)
+    history.update_history(spark, kept, store, securities, days[5])
+    assert read == {*((1, d) for d in days[:3]), *((2, d) for d in days[3:])}
+    found = {(r.dt, r.etf_id, r.stock_id, r.shares_change) for r in kept.read(spark, kept.version(spark)).collect()}
+    want = report.ranked_history(store.holdings(spark), securities).collect()
+    assert found == {(r.dt, r.etf_id, r.stock_id, r.shares_change) for r in want} and len(found) == 10
+
+
 def test_a_repeated_day_reports_only_what_had_landed(spark, tmp_path):
     d = tables_dir("sf0.001")
     store, files, securities, ignore = replay.store_and_inputs(spark, d, str(tmp_path), "replay")
